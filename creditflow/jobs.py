@@ -10,11 +10,13 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
 from creditflow.plans import lending as _lending
 from creditflow.plans import ledger as _ledger
+from creditflow.plans import loan_tape as _tape
 from creditflow.sources.tables import TableSource
 
 AS_OF = dt.date(2025, 12, 31)
@@ -25,16 +27,21 @@ _SQL_DIR = os.path.join(os.path.dirname(__file__), "plans", "sql")
 
 def reference_sql(name: str) -> str | None:
     """SQL text that states the result of job ``name`` independently of the
-    Spark plan (plain joins and filters), when one is kept beside the plans."""
+    Spark plan (plain joins and filters), when one is kept beside the plans.
+
+    ``@other`` inside the text stands for the SQL of job ``other``.
+    """
     path = os.path.join(_SQL_DIR, f"{name}.sql")
     if not os.path.exists(path):
         return None
     with open(path, encoding="utf-8") as fh:
-        return fh.read()
+        text = fh.read()
+    return re.sub(r"@([a-z_0-9]+)", lambda m: reference_sql(m.group(1)), text)
 
 
 def reference_sql_names() -> list[str]:
-    return sorted(f[:-4] for f in os.listdir(_SQL_DIR) if f.endswith(".sql"))
+    return sorted(f[:-4] for f in os.listdir(_SQL_DIR)
+                  if f.endswith(".sql") and not f.startswith("_"))
 
 
 # --------------------------------------------------------------- lending
@@ -42,3 +49,121 @@ def reference_sql_names() -> list[str]:
 def lending_panel(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     t = TableSource(spark, root)
     return _lending.lending_panel(t.loans, t.ledger, as_of)
+
+
+def _panel(t: TableSource, as_of) -> DataFrame:
+    return _lending.lending_panel(t.loans, t.ledger, as_of)
+
+
+def lending_provisions(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    t = TableSource(spark, root)
+    return _lending.lending_provisions(_panel(t, as_of)).select(
+        "loan_id", "period", "dpd", "balance", "risk_class", "provision_rate", "provision",
+        "dpd_band")
+
+
+def _write_offs(t: TableSource, as_of) -> DataFrame:
+    return _lending.sticky_write_offs(_lending.lending_provisions(_panel(t, as_of)))
+
+
+def sticky_write_offs(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    t = TableSource(spark, root)
+    return _write_offs(t, as_of).select(
+        "loan_id", "period", "dpd", "balance", "write_off_period", "written_off",
+        "write_off_month", "provision_after", "cured")
+
+
+def write_off_recoveries(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    t = TableSource(spark, root)
+    return _lending.write_off_recoveries(_write_offs(t, as_of))
+
+
+def contract_vintages(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    t = TableSource(spark, root)
+    return _lending.contract_vintages(t.loans, _panel(t, as_of), as_of)
+
+
+def cumulative_default(spark: SparkSession, root: str, period: int = PERIOD,
+                       as_of=AS_OF) -> DataFrame:
+    t = TableSource(spark, root)
+    return _lending.cumulative_default(t.loans, _panel(t, as_of), period)
+
+
+def vintage_matrix(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    t = TableSource(spark, root)
+    return _lending.vintage_matrix(t.loans, _panel(t, as_of))
+
+
+def portfolio_evolution(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    t = TableSource(spark, root)
+    return _lending.portfolio_evolution(_lending.lending_provisions(_panel(t, as_of)))
+
+
+def delinquency_summary(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    t = TableSource(spark, root)
+    return _lending.delinquency_summary(_panel(t, as_of))
+
+
+def lending_dpd_buckets(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    t = TableSource(spark, root)
+    return _lending.lending_dpd_buckets(_panel(t, as_of))
+
+
+def finished_loans(spark: SparkSession, root: str) -> DataFrame:
+    t = TableSource(spark, root)
+    return _ledger.finished_loans(t.ledger, t.loans)
+
+
+def check_finish_dates(spark: SparkSession, root: str) -> DataFrame:
+    t = TableSource(spark, root)
+    return _ledger.check_finish_dates(t.ledger, t.loans)
+
+
+def _normalized(t: TableSource, keep_raw: bool = False) -> DataFrame:
+    return _ledger.normalize_ledger(t.ledger, t.loans, t.fx_daily, keep_raw=keep_raw)
+
+
+def normalize_ledger(spark: SparkSession, root: str) -> DataFrame:
+    return _normalized(TableSource(spark, root))
+
+
+def fix_final_instalment(spark: SparkSession, root: str) -> DataFrame:
+    t = TableSource(spark, root)
+    return _ledger.fix_final_instalment(_normalized(t, True)).select(
+        "loan_id", "instalment_no", "principal_fixed", "instalment_fixed", "fixed")
+
+
+def mortgage_tape_schedule(spark: SparkSession, root: str) -> DataFrame:
+    t = TableSource(spark, root)
+    return _tape.tape_schedule(_ledger.fix_final_instalment(_normalized(t, True)))
+
+
+def mortgage_tape_payments(spark: SparkSession, root: str, period: int = PERIOD) -> DataFrame:
+    t = TableSource(spark, root)
+    return _tape.tape_payments(_normalized(t, True), period)
+
+
+def check_schedules(spark: SparkSession, root: str) -> DataFrame:
+    t = TableSource(spark, root)
+    fixed = _ledger.fix_final_instalment(_normalized(t, True))
+    return _tape.check_schedules(fixed, t.loans, t.ledger)
+
+
+def split_tape_population(spark: SparkSession, root: str) -> DataFrame:
+    return _ledger.split_tape_population(TableSource(spark, root).ledger)
+
+
+def tape_individual_checks(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    t = TableSource(spark, root)
+    return _tape.individual_checks(_normalized(t, True), t.loans, as_of).drop("_interest_open")
+
+
+def tape_aggregate_checks(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    t = TableSource(spark, root)
+    checks = _tape.individual_checks(_normalized(t, True), t.loans, as_of)
+    return _tape.aggregate_checks(checks, t.loans)
+
+
+def tape_write_offs(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    t = TableSource(spark, root)
+    return _tape.tape_write_offs(t.watch_lists, t.loans, t.ledger, _panel(t, as_of))
