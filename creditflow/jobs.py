@@ -17,6 +17,17 @@ from pyspark.sql import DataFrame, SparkSession
 from creditflow.plans import lending as _lending
 from creditflow.plans import ledger as _ledger
 from creditflow.plans import loan_tape as _tape
+from creditflow.plans import cash as _cash
+from creditflow.plans import companies as _companies
+from creditflow.plans import deals as _deals
+from creditflow.plans import factoring as _fac
+from creditflow.plans import factoring_tape as _ftape
+from creditflow.plans import funding as _funding
+from creditflow.plans import quality as _quality
+from creditflow.plans import reports as _reports
+from creditflow.operators import fx as _fx
+from creditflow.sources import sinks as _sinks
+from creditflow.session import work_path
 from creditflow.sources.tables import TableSource
 
 AS_OF = dt.date(2025, 12, 31)
@@ -167,3 +178,233 @@ def tape_aggregate_checks(spark: SparkSession, root: str, as_of=AS_OF) -> DataFr
 def tape_write_offs(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     t = TableSource(spark, root)
     return _tape.tape_write_offs(t.watch_lists, t.loans, t.ledger, _panel(t, as_of))
+
+
+def tape_upsert(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Upsert the ledger (newest load per loan) and write it as a table."""
+    t = TableSource(spark, root)
+    path = out or work_path(spark, "tape_ledger")
+    _ledger.tape_upsert(t.ledger).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select(
+        "loan_id", "instalment_no", "loaded_at", "due_on", "paid_on", "principal_due",
+        "capital_paid", "status")
+
+
+def ledger_load_replace(spark: SparkSession, root: str, out: str | None = None,
+                        load_day=None) -> DataFrame:
+    """Load ledger loads into a history partitioned by load day.  With
+    ``load_day`` only that day's partition is replaced; without it every load
+    day of the input replaces its own partition, which equals loading each day
+    once."""
+    from pyspark.sql import functions as F
+    from creditflow.functions.dates import local_date
+    t = TableSource(spark, root)
+    path = out or work_path(spark, "ledger_history")
+    rows = t.ledger.withColumn("load_day", local_date("loaded_at"))
+    if load_day is not None:
+        rows = rows.where(F.col("load_day") == F.lit(load_day))
+    rows = rows.dropDuplicates(["loan_id", "instalment_no", "loaded_at"])
+    _sinks.replace_partitions(rows, path, "load_day")
+    return spark.read.parquet(path).select("loan_id", "instalment_no", "loaded_at", "capital_paid")
+
+
+# -------------------------------------------------------------- factoring
+
+def operations_base(spark: SparkSession, root: str) -> DataFrame:
+    t = TableSource(spark, root)
+    return _fac.operations_base(t.requests, t.deals)
+
+
+def resolve_clones(spark: SparkSession, root: str) -> DataFrame:
+    t = TableSource(spark, root)
+    return _fac.resolve_clones(t.requests, t.deals)
+
+
+def decompose_payments(spark: SparkSession, root: str) -> DataFrame:
+    t = TableSource(spark, root)
+    return _fac.decompose_payments(t.payments).select(
+        "payment_id", "header_id", "paid_on", "total_paid", "converted_amount", "guarantee",
+        "interest", "capital", "payment_format")
+
+
+def extract_notices(spark: SparkSession, root: str) -> DataFrame:
+    return _fac.extract_notices(TableSource(spark, root).notices)
+
+
+def latest_notified_due_date(spark: SparkSession, root: str) -> DataFrame:
+    return _fac.latest_notified_due_date(TableSource(spark, root).notices)
+
+
+def accrue_interest(spark: SparkSession, root: str) -> DataFrame:
+    return _ftape.accrued_interest(TableSource(spark, root).requests)
+
+
+def imply_dates(spark: SparkSession, root: str) -> DataFrame:
+    return _ftape.imply_dates(TableSource(spark, root).requests)
+
+
+def factoring_waterfall(spark: SparkSession, root: str) -> DataFrame:
+    return _ftape.factoring_waterfall(TableSource(spark, root).requests).drop(
+        "due_date", "financing_total")
+
+
+def factoring_tape_schedule(spark: SparkSession, root: str) -> DataFrame:
+    return _ftape.tape_schedule(_ftape.factoring_waterfall(TableSource(spark, root).requests))
+
+
+def factoring_tape_payments(spark: SparkSession, root: str, period: int = PERIOD) -> DataFrame:
+    t = TableSource(spark, root)
+    return _ftape.tape_payments(t.payments, t.payment_headers, t.requests, t.fx_daily, period)
+
+
+def annual_kpis(spark: SparkSession, root: str) -> DataFrame:
+    return _reports.annual_kpis(TableSource(spark, root).requests)
+
+
+def flag_new_recurrent(spark: SparkSession, root: str) -> DataFrame:
+    return _reports.new_recurrent_sellers(TableSource(spark, root).requests)
+
+
+def top_exposures(spark: SparkSession, root: str, period: int = PERIOD, k: int = 10) -> DataFrame:
+    return _reports.top_exposures(TableSource(spark, root).requests, period, k)
+
+
+def top_debtors_per_month(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    return _reports.top_debtors_per_month(TableSource(spark, root).requests, k)
+
+
+def origination_report(spark: SparkSession, root: str) -> DataFrame:
+    return _reports.origination_report(TableSource(spark, root).requests)
+
+
+def currency_mix(spark: SparkSession, root: str) -> DataFrame:
+    return _reports.currency_mix(_reports.origination_report(TableSource(spark, root).requests))
+
+
+def monthly_stock(spark: SparkSession, root: str) -> DataFrame:
+    t = TableSource(spark, root)
+    return _reports.monthly_stock(t.requests, t.payment_headers, t.payments)
+
+
+def funding_mix(spark: SparkSession, root: str) -> DataFrame:
+    t = TableSource(spark, root)
+    return _funding.funding_mix(t.bids, t.requests)
+
+
+def disbursement_register(spark: SparkSession, root: str) -> DataFrame:
+    from pyspark.sql import functions as F
+    from creditflow.functions.dates import period_of
+    t = TableSource(spark, root)
+    ops = _fac.operations_base(t.requests, t.deals)
+    ops = _fx.with_monthly_rate(ops, period_of("disbursed_on"), _fx.monthly_rates(t.fx_daily), "_rate")
+    pen = F.when(F.col("disbursed_on").isNotNull(),
+                 _fx.to_pen(F.col("financed"), F.col("currency"), F.col("_rate")))
+    return ops.select("code", "channel", "disbursed_on", "currency", "financed",
+                      pen.alias("financed_pen"))
+
+
+# ---------------------------------------------------------------- deals, companies
+
+def parse_rates(spark: SparkSession, root: str) -> DataFrame:
+    return _deals.parse_rates(TableSource(spark, root).deals)
+
+
+def clean_tax_ids(spark: SparkSession, root: str) -> DataFrame:
+    return _deals.clean_tax_ids(TableSource(spark, root).deals)
+
+
+def invoice_lists(spark: SparkSession, root: str) -> DataFrame:
+    return _deals.invoice_lists(TableSource(spark, root).deals)
+
+
+def drop_superseded_deals(spark: SparkSession, root: str, stage: str = "closed") -> DataFrame:
+    return _deals.drop_superseded_deals(TableSource(spark, root).deals, stage)
+
+
+def latest_company(spark: SparkSession, root: str) -> DataFrame:
+    return _companies.latest_company(TableSource(spark, root).companies).select(
+        "tax_id", "name", "department", "updated_at")
+
+
+def month_end_fx(spark: SparkSession, root: str) -> DataFrame:
+    return _fx.month_end_fx(TableSource(spark, root).fx_daily)
+
+
+# ------------------------------------------------------------------ cash
+
+def parse_cash_amounts(spark: SparkSession, root: str) -> DataFrame:
+    return _cash.parse_cash_amounts(TableSource(spark, root).cash_rows)
+
+
+def parse_cash_dates(spark: SparkSession, root: str) -> DataFrame:
+    return _cash.parse_cash_dates(TableSource(spark, root).cash_rows)
+
+
+def cash_book(spark: SparkSession, root: str) -> DataFrame:
+    t = TableSource(spark, root)
+    return _cash.cash_book(t.cash_rows, t.fx_daily)
+
+
+# --------------------------------------------------------------- quality
+
+def check_currency_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    t = TableSource(spark, root)
+    return _quality.check_currency_mismatch(t.requests, t.deals)
+
+
+def check_malformed_ids(spark: SparkSession, root: str) -> DataFrame:
+    return _quality.check_malformed_ids(TableSource(spark, root).deals)
+
+
+def check_month_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    t = TableSource(spark, root)
+    return _quality.check_month_mismatch(t.requests, t.deals)
+
+
+def check_stale_stage(spark: SparkSession, root: str, as_of=AS_OF, days: int = 14) -> DataFrame:
+    return _quality.check_stale_stage(TableSource(spark, root).deals, as_of, days)
+
+
+def check_missing_inheritance(spark: SparkSession, root: str) -> DataFrame:
+    t = TableSource(spark, root)
+    return _quality.check_missing_inheritance(t.requests, t.deals)
+
+
+def check_clone_amounts(spark: SparkSession, root: str, tolerance: float = 10) -> DataFrame:
+    return _quality.check_clone_amounts(TableSource(spark, root).requests, tolerance)
+
+
+def check_required_dates(spark: SparkSession, root: str) -> DataFrame:
+    return _quality.check_required_dates(TableSource(spark, root).requests)
+
+
+def check_duplicate_payments(spark: SparkSession, root: str) -> DataFrame:
+    return _quality.check_duplicate_payments(TableSource(spark, root).payments)
+
+
+def check_orphan_ledger(spark: SparkSession, root: str) -> DataFrame:
+    t = TableSource(spark, root)
+    return _quality.check_orphans(t.ledger, t.loans, t.payment_headers, t.requests)
+
+
+def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    t = TableSource(spark, root)
+    checks = {
+        "check_currency_mismatch": _quality.check_currency_mismatch(t.requests, t.deals),
+        "check_malformed_ids": _quality.check_malformed_ids(t.deals),
+        "check_month_mismatch": _quality.check_month_mismatch(t.requests, t.deals),
+        "check_stale_stage": _quality.check_stale_stage(t.deals),
+        "check_missing_inheritance": _quality.check_missing_inheritance(t.requests, t.deals),
+        "check_clone_amounts": _quality.check_clone_amounts(t.requests),
+        "check_required_dates": _quality.check_required_dates(t.requests),
+        "check_duplicate_payments": _quality.check_duplicate_payments(t.payments),
+        "check_orphan_ledger": _quality.check_orphans(t.ledger, t.loans, t.payment_headers,
+                                                     t.requests),
+        "check_finish_dates": _ledger.check_finish_dates(t.ledger, t.loans),
+    }
+    return _quality.quality_report(checks, errors=("check_required_dates", "check_orphan_ledger"))
+
+
+def reconcile_platform_crm(spark: SparkSession, root: str) -> DataFrame:
+    t = TableSource(spark, root)
+    return _quality.reconcile_platform_crm(t.requests, t.deals)

@@ -61,3 +61,10 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def data_dir(path: str) -> str:
     """Normalise a folder path given by the caller."""
     return os.path.abspath(path) if "://" not in path else path
+
+
+def work_path(spark: SparkSession, name: str) -> str:
+    """Location for a table a job writes, under the session's warehouse
+    folder (shared storage on a cluster)."""
+    base = spark.conf.get("spark.sql.warehouse.dir")
+    return f"{base.rstrip('/')}/creditflow/{name}"
