@@ -40,14 +40,18 @@ def reference_sql(name: str) -> str | None:
     """SQL text that states the result of job ``name`` independently of the
     Spark plan (plain joins and filters), when one is kept beside the plans.
 
-    ``@other`` inside the text stands for the SQL of job ``other``.
+    ``@other`` inside the text stands for the SQL of job ``other``;
+    ``@_part{expr}`` for a shared fragment applied to ``expr``.
     """
     path = os.path.join(_SQL_DIR, f"{name}.sql")
     if not os.path.exists(path):
         return None
     with open(path, encoding="utf-8") as fh:
         text = fh.read()
-    return re.sub(r"@([a-z_0-9]+)", lambda m: reference_sql(m.group(1)), text)
+    def expand(m):
+        part = reference_sql(m.group(1))
+        return part.replace("$X", m.group(3)) if m.group(3) is not None else part
+    return re.sub(r"@([a-z_0-9]+)(\{([^{}]*)\})?", expand, text)
 
 
 def reference_sql_names() -> list[str]:
