@@ -412,3 +412,39 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
 def reconcile_platform_crm(spark: SparkSession, root: str) -> DataFrame:
     t = TableSource(spark, root)
     return _quality.reconcile_platform_crm(t.requests, t.deals)
+
+
+# ------------------------------------------------------- factoring panels
+
+def _online(t: TableSource, as_of) -> DataFrame:
+    from creditflow.plans import factoring_panel as _fp
+    return _fp.online_panel(t.requests, t.payment_headers, t.payments, t.notices, t.watch_lists,
+                            t.fx_daily, None, as_of)
+
+
+def online_factoring_panel(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    return _online(TableSource(spark, root), as_of)
+
+
+def offline_factoring_panel(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    from creditflow.plans import factoring_panel as _fp
+    t = TableSource(spark, root)
+    return _fp.offline_panel(t.deals, t.watch_lists, t.fx_daily, None, as_of)
+
+
+def repurchase_panel(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    from creditflow.plans import factoring_panel as _fp
+    t = TableSource(spark, root)
+    return _fp.repurchase_panel(t.deals, t.watch_lists, t.fx_daily, as_of)
+
+
+def _unified(t: TableSource, as_of) -> DataFrame:
+    from creditflow.plans import factoring_panel as _fp
+    online = _online(t, as_of)
+    offline = _fp.offline_panel(t.deals, t.watch_lists, t.fx_daily, None, as_of)
+    rep = _fp.repurchase_panel(t.deals, t.watch_lists, t.fx_daily, as_of)
+    return _fp.unified_panel(online, offline, rep)
+
+
+def unified_factoring_panel(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    return _unified(TableSource(spark, root), as_of)

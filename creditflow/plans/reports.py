@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from creditflow.functions.common import MONEY, norm_text
 from creditflow.functions.dates import local_date, period_of
 from creditflow.operators.calendar import month_spine, month_starts
-from creditflow.operators.windows import flag_new_recurrent, top_per_group
+from creditflow.operators.windows import number_within_buckets, top_per_group
 from creditflow.plans.factoring import financed_amount, live_requests, with_parties
 
 
@@ -60,8 +60,10 @@ def annual_kpis(requests: DataFrame) -> DataFrame:
 def new_recurrent_sellers(requests: DataFrame) -> DataFrame:
     """Each seller's operations numbered by disbursement; the first is new."""
     r = disbursed(requests)
-    out = flag_new_recurrent(r, "seller_tax_id", [F.col("disbursed_at"), F.col("code")])
-    return out.select("code", "seller_tax_id", F.col("seq").cast("int").alias("seq"), "kind")
+    out = number_within_buckets(r, "seller_tax_id", [F.col("disbursed_at"), F.col("code")],
+                                F.to_date("disbursed_at"))
+    kind = F.when(F.col("seq") == 1, "new").otherwise("recurrent")
+    return out.select("code", "seller_tax_id", F.col("seq").cast("int").alias("seq"), kind.alias("kind"))
 
 
 def _debtor_month_sums(requests: DataFrame) -> DataFrame:
