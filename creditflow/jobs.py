@@ -27,7 +27,7 @@ from creditflow.plans import quality as _quality
 from creditflow.plans import reports as _reports
 from creditflow.operators import fx as _fx
 from creditflow.sources import sinks as _sinks
-from creditflow.session import work_path
+from creditflow.session import cut_lineage, work_path
 from creditflow.sources.tables import TableSource
 
 AS_OF = dt.date(2025, 12, 31)
@@ -448,3 +448,87 @@ def _unified(t: TableSource, as_of) -> DataFrame:
 
 def unified_factoring_panel(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     return _unified(TableSource(spark, root), as_of)
+
+
+# ------------------------------------------------------------ month closes
+
+def _period_cut(period: int) -> dt.date:
+    y, m = divmod(period, 100)
+    nxt = dt.date(y + (m == 12), m % 12 + 1, 1)
+    return nxt - dt.timedelta(days=1)
+
+
+def factoring_month_close(spark: SparkSession, root: str, period: int = PERIOD,
+                          history_path: str | None = None, out: str | None = None) -> DataFrame:
+    """Close ``period``: unified panel, gate on required dates, restate
+    identities and append the month to the frozen history.  Without a stored
+    history the earlier months of the current panel stand for it.  The
+    snapshot is written (as a new version) only when the gate passes."""
+    from creditflow.plans import snapshots as _snap
+    t = TableSource(spark, root)
+    # The live panel feeds the history stand-in, the new month and the
+    # restatements: materialise it once in the shared checkpoint folder.
+    live = cut_lineage(_unified(t, _period_cut(period)))
+    history = spark.read.parquet(history_path) if history_path else live.where(f"period < {period}")
+    snap = _snap.close_factoring_month(history, live, period)
+    violations = _snap.gate(_quality.check_required_dates(t.requests))
+    path = out or work_path(spark, f"factoring_snapshot/close_{period}")
+    if _snap.write_snapshot(snap, path, violations):
+        return spark.read.parquet(path)
+    return snap
+
+
+def _with_commercial_owner(t: TableSource, panel: DataFrame) -> DataFrame:
+    from pyspark.sql import functions as F
+    ex = t.requests.select("code", "executive")
+    owner = (t.deals.where(F.col("auction_code").isNotNull())
+             .groupBy(F.trim("auction_code").alias("code"))
+             .agg(F.min_by("owner_id", "deal_id").alias("owner_id")))
+    return panel.join(ex, "code", "left").join(owner, "code", "left")
+
+
+# Fixed column layout of the commission snapshot.
+COMMISSION_LAYOUT = [
+    ("period", "int"), ("cut", "date"), ("code", "string"), ("channel", "string"),
+    ("product", "string"), ("executive", "string"), ("owner_id", "string"),
+    ("debtor_tax_id", "string"), ("debtor_name", "string"), ("seller_tax_id", "string"),
+    ("seller_name", "string"), ("currency", "string"), ("disbursed_on", "date"),
+    ("disbursement_period", "int"), ("due_date", "date"), ("term_days", "int"), ("rate", "double"),
+    ("financed", "decimal(18,2)"), ("financed_pen", "decimal(18,2)"), ("balance", "decimal(18,2)"),
+    ("balance_pen", "decimal(18,2)"), ("status", "string"), ("dpd", "int"), ("dpd_band", "string"),
+    ("disbursed_count", "int"), ("disbursed_amount", "decimal(18,2)"),
+    ("disbursed_amount_pen", "decimal(18,2)"), ("new_debtors", "int"), ("recurrent_debtors", "int"),
+    ("new_sellers", "int"), ("recurrent_sellers", "int"), ("par30", "decimal(18,2)"),
+    ("par30_pen", "decimal(18,2)"), ("judicial", "boolean"), ("exchange_rate", "decimal(12,6)"),
+]
+
+
+def commission_snapshot(spark: SparkSession, root: str, period: int = PERIOD,
+                        history_path: str | None = None) -> DataFrame:
+    from creditflow.plans import snapshots as _snap
+    t = TableSource(spark, root)
+    live = cut_lineage(_with_commercial_owner(t, _unified(t, _period_cut(period))))
+    history = spark.read.parquet(history_path) if history_path else live.where(f"period < {period}")
+    return _snap.commission_snapshot(history, live, period, COMMISSION_LAYOUT)
+
+
+def lending_month_close(spark: SparkSession, root: str, period: int = PERIOD,
+                        history_path: str | None = None) -> DataFrame:
+    """Close ``period`` of the instalment book: panel, provisions, sticky
+    write-offs and recoveries; earlier months stay as in the history."""
+    from creditflow.plans import snapshots as _snap
+    t = TableSource(spark, root)
+    rows = cut_lineage(_lending_close_rows(t, _period_cut(period)))
+    history = spark.read.parquet(history_path) if history_path else rows.where(f"period < {period}")
+    return _snap.replace_period(history, rows, period, mode="truncate")
+
+
+def _lending_close_rows(t: TableSource, as_of) -> DataFrame:
+    from pyspark.sql import functions as F
+    wo = _lending.sticky_write_offs(_lending.lending_provisions(_panel(t, as_of)))
+    rec = _lending.write_off_recoveries(wo).select(
+        "loan_id", "period", "balance_at_write_off", "recovered_to_date", "monthly_recovery")
+    out = wo.join(rec, ["loan_id", "period"], "left")
+    lo = t.loans.select("loan_id", "contract_id", "currency", "loan_type",
+                        F.col("disbursed_on").alias("loan_disbursed_on"))
+    return out.join(lo, "loan_id", "left")

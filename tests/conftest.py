@@ -15,7 +15,8 @@ def data_root(scale: str = "sf0.01") -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    s = build_session("local[4]", "creditflow-tests", shuffle_partitions=8)
+    s = build_session("local[4]", "creditflow-tests", shuffle_partitions=8,
+                      extra={"spark.driver.memory": "8g"})
     yield s
     s.stop()
 
