@@ -532,3 +532,81 @@ def _lending_close_rows(t: TableSource, as_of) -> DataFrame:
     lo = t.loans.select("loan_id", "contract_id", "currency", "loan_type",
                         F.col("disbursed_on").alias("loan_disbursed_on"))
     return out.join(lo, "loan_id", "left")
+
+
+# ------------------------------------------------------------ factoring tape
+
+def investor_fees(spark: SparkSession, root: str) -> DataFrame:
+    t = TableSource(spark, root)
+    return _ftape.investor_fees(t.requests, t.fx_daily)
+
+
+def factoring_tape_loans(spark: SparkSession, root: str, period: int = PERIOD) -> DataFrame:
+    t = TableSource(spark, root)
+    return _ftape.tape_loans(t.requests, t.payment_headers, t.payments, t.fx_daily, period)
+
+
+# Column layouts of the published factoring tape.
+FACTORING_TAPE_LAYOUTS = {
+    "loans": [("code", "string"), ("product", "string"), ("currency", "string"), ("status", "string"),
+              ("start_on", "date"), ("maturity_on", "date"), ("closed_on", "date"), ("days", "int"),
+              ("rate", "double"), ("principal_pen", "decimal(18,2)"), ("fees_pen", "decimal(18,2)"),
+              ("commission_pen", "decimal(18,2)"), ("warranty_pen", "decimal(18,2)"),
+              ("interest_pen", "decimal(18,2)"), ("collateral_pen", "decimal(18,2)"),
+              ("outstanding_principal_pen", "decimal(18,2)"),
+              ("outstanding_interest_pen", "decimal(18,2)"), ("dpd", "int"), ("zone", "string"),
+              ("debtor_tax_id", "string")],
+    "schedule": [("code", "string"), ("due_date", "date"), ("principal", "decimal(18,2)"),
+                 ("interest", "decimal(18,2)"), ("warranty", "decimal(18,2)"),
+                 ("fee", "decimal(18,2)"), ("amount", "decimal(18,2)"), ("paid_date", "date")],
+    "payments": [("payment_id", "bigint"), ("code", "string"), ("paid_on", "date"),
+                 ("capital", "decimal(18,2)"), ("interest", "decimal(18,2)"),
+                 ("guarantee", "decimal(18,2)"), ("amount", "decimal(18,2)"),
+                 ("amount_pen", "decimal(18,2)")],
+}
+
+
+def _factoring_tape_tables(t: TableSource, period: int) -> dict[str, DataFrame]:
+    from pyspark.sql import functions as F
+    from creditflow.plans import factoring_panel as _fp
+    loans = _ftape.tape_loans(t.requests, t.payment_headers, t.payments, t.fx_daily, period)
+    loans = cut_lineage(loans)
+    zones = _companies.assign_zone(loans.select("code", "debtor_tax_id"), "debtor_tax_id",
+                                   [_companies.latest_company(t.companies)]).select("code", "zone")
+    loans = loans.join(zones, "code", "left")
+    payments = _ftape.tape_payments(t.payments, t.payment_headers, t.requests, t.fx_daily, period)
+    payments = payments.join(loans.select("code"), "code", "left_semi")
+    schedule = _ftape.tape_schedule(_ftape.factoring_waterfall(t.requests)).join(
+        loans.select("code", F.col("closed_on").alias("paid_date")), "code")
+    panel = _fp.online_panel(t.requests, t.payment_headers, t.payments, t.notices, t.watch_lists,
+                             t.fx_daily, None, _period_cut(period))
+    tape_panel = panel.join(loans.select("code"), "code", "left_semi")
+    buckets = _lending.lending_dpd_buckets(tape_panel)
+    default = (tape_panel.groupBy("disbursement_period").agg(
+        F.sum("disbursed_amount_pen").alias("originated"),
+        F.sum(F.when(F.col("period") == period, F.col("par30_pen")).otherwise(0)).alias("par30"))
+        .select(F.col("disbursement_period").alias("cohort"), F.col("originated").cast("decimal(18,2)"),
+                F.col("par30").cast("decimal(18,2)"),
+                F.try_divide(F.col("par30").cast("double"), F.col("originated").cast("double")).alias("ratio")))
+    wl = t.watch_lists.where((F.col("list_type") == "write_off") & F.col("code").isNotNull())
+    write_offs = (wl.select("entry_id", "code", "period").join(
+        panel.select("code", "period", "balance_pen"), ["code", "period"], "left")
+        .join(payments.select("code", "paid_on", "amount_pen"), "code", "left")
+        .groupBy("entry_id", "code", "period", "balance_pen")
+        .agg(F.sum(F.when(F.col("paid_on") >= F.make_date(F.floor(F.col("period") / 100).cast("int"),
+                                                          (F.col("period") % 100).cast("int"), F.lit(1)),
+                          F.col("amount_pen")).otherwise(0)).cast("decimal(18,2)").alias("recovered_pen")))
+    controls = _ftape.tape_controls(loans, payments)
+    return {"loans": loans, "schedule": schedule, "payments": payments, "write_offs": write_offs,
+            "dpd_buckets": buckets, "cumulative_default": default, "controls": controls}
+
+
+def factoring_loan_tape(spark: SparkSession, root: str, period: int = PERIOD,
+                        out: str | None = None) -> DataFrame:
+    """Build and publish the factoring loan tape for ``period``; returns the
+    control totals read back from the published bundle."""
+    t = TableSource(spark, root)
+    tables = _factoring_tape_tables(t, period)
+    path = out or work_path(spark, f"factoring_tape/{period}")
+    paths = _sinks.publish_bundle(tables, FACTORING_TAPE_LAYOUTS, path)
+    return spark.read.parquet(paths["controls"])

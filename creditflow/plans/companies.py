@@ -16,3 +16,83 @@ def latest_company(companies: DataFrame) -> DataFrame:
                                              F.col("department").desc_nulls_last(),
                                              F.col("name").desc())
     return c.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+
+
+# Sector groups: (keywords, group); the first rule with a keyword contained
+# in the unaccented, lower-cased sector text wins.
+SECTOR_RULES = [
+    (["comerciante", "comercio"], "comercio"),
+    (["manufactura"], "manufactura"),
+    (["construccion"], "construccion"),
+    (["dependiente"], "dependiente"),
+    (["extraccion de petroleo y minerales"], "extraccion de petroleo y minerales"),
+    (["otros servicios"], "otros_servicios"),
+    (["agricultura"], "agricultura (produccion agricola)"),
+    (["electricidad y agua"], "electricidad y agua"),
+    (["administracion publica y defensa"], "administracion publica y defensa"),
+]
+NO_SECTOR = "no_hay_informacion"
+# Whole sector texts that mean "no information".
+NO_SECTOR_TEXT = ["0", "sin detalle", ""]
+
+
+def sector_group(*detail_cols) -> F.Column:
+    """Sector group from the last non-null of several detail columns."""
+    text = F.coalesce(*[F.col(c) for c in reversed(detail_cols)])
+    t = F.lower(unaccent(F.trim(text)))
+    expr = F.when(t.isNull() | t.isin(*NO_SECTOR_TEXT), F.lit(NO_SECTOR))
+    for words, group in SECTOR_RULES:
+        cond = None
+        for w in words:
+            cond = t.contains(w) if cond is None else (cond | t.contains(w))
+        expr = expr.when(cond, F.lit(group))
+    return expr.otherwise(F.lit(NO_SECTOR))
+
+
+def classify_sector(companies: DataFrame) -> DataFrame:
+    """Sector group of each company's current row."""
+    c = latest_company(companies)
+    return c.select("tax_id", "name", "sector", sector_group("sector").alias("sector_group"))
+
+
+# Districts of the Lima department that form Metropolitan Lima.
+LIMA_METRO_DISTRICTS = [
+    "san isidro", "la molina", "santiago de surco", "miraflores", "san borja", "barranco",
+    "cercado de lima", "breña", "la victoria", "rimac", "san luis", "lima", "san juan de lurigancho",
+    "santa anita", "ate", "el agustino", "chaclacayo", "cieneguilla", "lurigancho chosica",
+    "jesus maria", "lince", "surquillo", "pueblo libre", "san miguel", "magdalena del mar",
+    "los olivos", "carabayllo", "comas", "independencia", "san martin de porres", "santa rosa",
+    "puente piedra", "ancon", "san juan de miraflores", "villa maria del triunfo", "pucusana",
+    "villa el salvador", "chorrillos", "san bartolo", "punta hermosa", "punta negra", "santa maria",
+    "santa maria del mar", "lurin", "pachacamac",
+]
+# Districts of the constitutional province of Callao.
+CALLAO_DISTRICTS = ["callao", "bellavista", "la perla", "carmen de la legua", "mi peru", "ventanilla",
+                    "la punta"]
+
+
+def zone_of(department: F.Column, district: F.Column) -> F.Column:
+    """Commercial zone: Metropolitan Lima, Callao, the rest of Lima, else the
+    department itself."""
+    dep = F.lower(F.trim(department))
+    dis = F.lower(F.trim(district))
+    return (F.when((dep == "lima") & dis.isin(*LIMA_METRO_DISTRICTS), "LIMA METROPOLITANA")
+            .when((dep == "lima") & dis.isin(*CALLAO_DISTRICTS), "CALLAO")
+            .when(dep == "callao", "CALLAO")
+            .when(dep == "lima", "LIMA PROVINCIA")
+            .otherwise(department))
+
+
+def assign_zone(parties: DataFrame, key: str, sources: list[DataFrame]) -> DataFrame:
+    """Zone of each party: every location field is taken from the first
+    source (in rank order) that has it; sources hold ``tax_id``,
+    ``department``, ``province`` and ``district``, one row per tax id."""
+    out = parties
+    fields = ["department", "province", "district"]
+    for i, s in enumerate(sources):
+        out = out.join(s.select(F.col("tax_id").alias(key), *[F.col(f).alias(f"_{f}{i}") for f in fields]),
+                       key, "left")
+    for f in fields:
+        out = out.withColumn(f, F.coalesce(*[F.col(f"_{f}{i}") for i in range(len(sources))]))
+    out = out.drop(*[f"_{f}{i}" for f in fields for i in range(len(sources))])
+    return out.withColumn("zone", zone_of(F.col("department"), F.col("district")))

@@ -89,3 +89,105 @@ def tape_payments(payments: DataFrame, headers: DataFrame, requests: DataFrame,
     j = with_monthly_rate(j, period_of("paid_on"), monthly_rates(fx_daily), "_rate")
     return j.select("payment_id", "code", "paid_on", "capital", "interest", "guarantee", "amount",
                     to_pen(F.col("amount"), F.col("_op_currency"), F.col("_rate")).alias("amount_pen"))
+
+
+# Income tax withheld on the investors' success fee, as a share of the fee.
+SUCCESS_FEE_WITHHOLDING = 0.5
+
+
+def investor_fees(requests: DataFrame, fx_daily: DataFrame | None = None) -> DataFrame:
+    """Success fee and withheld tax per live operation.
+
+    The success fee is the financing cost kept above the investors' return
+    (principal compounded at the investor rate over the term), floored at 0;
+    half of it is withheld as income tax.  With ``fx_daily`` PEN amounts use
+    the rate of the month the investors are paid (the due month).
+    """
+    r = live_requests(requests).where(F.col("disbursed_at").isNotNull() & F.col("due_date").isNotNull())
+    r = r.select("code", "currency", "due_date", "financing_total", "financing_cost",
+                 term_days().alias("days"), "investor_rate")
+    investor_return = accrue_interest("financing_total", "investor_rate", "days")
+    fee = F.greatest(F.col("financing_cost") - investor_return, F.lit(0)).cast(MONEY)
+    r = r.select("*", fee.alias("success_fee"))
+    r = r.select("*", money(F.col("success_fee") * SUCCESS_FEE_WITHHOLDING).alias("withheld_tax"))
+    if fx_daily is None:
+        return r.select("code", "currency", "success_fee", "withheld_tax")
+    r = with_monthly_rate(r, period_of("due_date"), monthly_rates(fx_daily), "_rate")
+    return r.select("code", "currency", "success_fee", "withheld_tax",
+                    to_pen(F.col("success_fee"), F.col("currency"), F.col("_rate")).alias("success_fee_pen"),
+                    to_pen(F.col("withheld_tax"), F.col("currency"), F.col("_rate")).alias("withheld_tax_pen"))
+
+
+def tape_loans(requests: DataFrame, headers: DataFrame, payments: DataFrame, fx_daily: DataFrame,
+               period: int) -> DataFrame:
+    """State of each live operation disbursed by ``period``.
+
+    CLOSED when a finished payment header's last payment falls in or before
+    the period, else CURRENT.  Principal, fees, warranty, interest and
+    collateral (the net invoice) are in PEN at the disbursement month's rate;
+    outstanding principal and interest only for CURRENT.  Maturity is the
+    start plus the days implied by the financing cost; DPD is the period's
+    month-end minus maturity, floored at 0, and 0 when CLOSED.
+    """
+    from creditflow.functions.dates import period_cut
+    from creditflow.functions.common import norm_text
+    w = factoring_waterfall(requests)
+    base = live_requests(requests).select(
+        "code", "request_id", "product", "currency", "company_tax_id", "third_party_tax_id",
+        local_date("disbursed_at").alias("start_on"), "invoice_net", "advance", "commission",
+        "interest_rate")
+    base = base.where(F.col("start_on").isNotNull() & (period_of("start_on") <= period))
+    implied = imply_dates(requests).select("code", F.col("implied_on").alias("implied_maturity"))
+    j = base.join(w.select("code", "days", "cost", "fee", "warranty", "financing_total", "due_date"), "code")
+    j = j.join(implied, "code", "left")
+    cut = period_cut(F.lit(period))
+    pays = tape_payments(payments, headers, requests, fx_daily, period).select("code", "paid_on", "capital")
+    fin = headers.where(norm_text("status") == "finished").select("request_id").distinct()
+    paid = pays.groupBy("code").agg(F.max("paid_on").alias("closed_on"),
+                                    F.sum("capital").alias("_capital"))
+    j = j.join(paid, "code", "left").join(fin.withColumn("_fin", F.lit(True)), "request_id", "left")
+    status = F.when(F.coalesce(F.col("_fin"), F.lit(False)) & F.col("closed_on").isNotNull(),
+                    "CLOSED").otherwise("CURRENT")
+    j = j.withColumn("status", status)
+    maturity = F.coalesce(F.col("implied_maturity"), F.col("due_date"))
+    dpd = F.when(F.col("status") == "CLOSED", F.lit(0)).otherwise(
+        F.greatest(F.datediff(cut, maturity), F.lit(0)))
+    j = with_monthly_rate(j, period_of("start_on"), monthly_rates(fx_daily), "_rate")
+
+    def pen(c):
+        return to_pen(F.col(c).cast(MONEY), F.col("currency"), F.col("_rate"))
+    current = F.col("status") == "CURRENT"
+    outstanding = F.greatest(F.col("financing_total") - F.coalesce("_capital", F.lit(0)), F.lit(0)).cast(MONEY)
+    return j.select(
+        "code", "product", "currency", "status", "start_on", maturity.alias("maturity_on"),
+        F.when(~current, F.col("closed_on")).alias("closed_on"), "days",
+        F.col("interest_rate").alias("rate"), pen("financing_total").alias("principal_pen"),
+        pen("fee").alias("fees_pen"), pen("commission").alias("commission_pen"),
+        pen("warranty").alias("warranty_pen"), pen("cost").alias("interest_pen"),
+        pen("invoice_net").alias("collateral_pen"),
+        F.when(current, to_pen(outstanding, F.col("currency"), F.col("_rate"))).otherwise(F.lit(0))
+         .cast(MONEY).alias("outstanding_principal_pen"),
+        F.when(current, pen("cost")).otherwise(F.lit(0)).cast(MONEY).alias("outstanding_interest_pen"),
+        dpd.cast("int").alias("dpd"),
+        F.when(F.col("product") == "confirming", F.col("company_tax_id"))
+         .otherwise(F.col("third_party_tax_id")).alias("debtor_tax_id"))
+
+
+def tape_controls(loans: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per-loan checks (total paid, payment count) and the bundle's control
+    totals as metric rows, both computed from the final tables."""
+    paid = payments.groupBy("code").agg(F.sum("amount_pen").alias("_paid"), F.count("*").alias("_n"))
+    j = loans.join(paid, "code", "left")
+    one = j.agg(
+        F.count("*").cast("double").alias("loans"),
+        F.countDistinct("debtor_tax_id").cast("double").alias("customers"),
+        F.count(F.when(F.col("status") == "CLOSED", 1)).cast("double").alias("closed"),
+        F.count(F.when(F.col("dpd") > 90, 1)).cast("double").alias("over_90"),
+        F.coalesce(F.sum("_paid"), F.lit(0)).cast("double").alias("repaid"),
+        F.coalesce(F.sum("principal_pen"), F.lit(0)).cast("double").alias("principal_issued"),
+        F.coalesce(F.sum("outstanding_principal_pen"), F.lit(0)).cast("double").alias("principal_remaining"),
+        F.coalesce(F.sum("outstanding_interest_pen"), F.lit(0)).cast("double").alias("interest_remaining"),
+        F.lit(0.0).alias("discounts"), F.lit(0.0).alias("fees"))
+    metrics = ["loans", "customers", "closed", "over_90", "repaid", "principal_issued",
+               "principal_remaining", "interest_remaining", "discounts", "fees"]
+    return one.unpivot([], metrics, "metric", "value")
