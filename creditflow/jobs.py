@@ -610,3 +610,129 @@ def factoring_loan_tape(spark: SparkSession, root: str, period: int = PERIOD,
     path = out or work_path(spark, f"factoring_tape/{period}")
     paths = _sinks.publish_bundle(tables, FACTORING_TAPE_LAYOUTS, path)
     return spark.read.parquet(paths["controls"])
+
+
+# ------------------------------------------------------------ mortgage tape
+
+def mortgage_panel(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    t = TableSource(spark, root)
+    return _tape.mortgage_panel(t.loans, t.ledger, t.fx_daily, as_of)
+
+
+def mortgage_tape_loans(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    t = TableSource(spark, root)
+    return _tape.mortgage_tape_loans(t.loans, _normalized(t, True), as_of)
+
+
+def _tape_generations(t: TableSource, as_of):
+    """Baseline tape from the earliest ledger load, and the loans of later
+    loads split into refreshed and new."""
+    from pyspark.sql import functions as F
+    from creditflow.functions.dates import local_date
+    ledger = t.ledger
+    first_day = ledger.agg(F.min(local_date("loaded_at")).alias("_d"))
+    base_rows = _ledger_rows_on(ledger, first_day, True)
+    pop = _ledger.split_tape_population(ledger)
+    base = _tape.mortgage_tape_loans(
+        t.loans, _ledger.normalize_ledger(base_rows, t.loans, t.fx_daily, keep_raw=True), as_of)
+    fresh = _tape.mortgage_tape_loans(t.loans, _normalized(t, True), as_of)
+    refreshed = fresh.join(pop.where("population = 'refreshed'"), "loan_id", "left_semi")
+    new = fresh.join(pop.where("population = 'new'"), "loan_id", "left_semi")
+    return base, refreshed, new
+
+
+def _ledger_rows_on(ledger: DataFrame, first_day: DataFrame, on_first: bool) -> DataFrame:
+    from pyspark.sql import functions as F
+    from creditflow.functions.dates import local_date
+    from creditflow.operators.relational import with_scalars
+    tagged = with_scalars(ledger, first_day)
+    cond = local_date("loaded_at") == F.col("_d")
+    return tagged.where(cond if on_first else ~cond).drop("_d")
+
+
+def assemble_mortgage_tape(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    t = TableSource(spark, root)
+    base, refreshed, new = _tape_generations(t, as_of)
+    return _tape.assemble_mortgage_tape(base, refreshed, new)
+
+
+def allocate_recoveries(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """Recoveries of written-off contracts, spread over their loans.  The
+    recoveries are what the ledger collected on or after each write-off:
+    instalment payments count as collection, penalty payments as legal."""
+    from pyspark.sql import functions as F
+    from creditflow.functions.dates import period_start
+    t = TableSource(spark, root)
+    wl = (t.watch_lists.where((F.col("list_type") == "write_off") & F.col("contract_id").isNotNull())
+          .groupBy("contract_id").agg(F.min(period_start("period")).alias("_wo_on")))
+    cur = _ledger.current_ledger(t.ledger, t.loans).join(F.broadcast(wl), "contract_id")
+    after = cur.where(F.col("paid_on") >= F.col("_wo_on"))
+    coll = after.groupBy("contract_id").agg(F.sum(F.coalesce("total_paid", F.lit(0)) - F.coalesce(
+        "penalty_paid", F.lit(0))).alias("amount")).withColumn("source", F.lit("collection"))
+    legal = after.groupBy("contract_id").agg(F.sum(F.coalesce("penalty_paid", F.lit(0))).alias("amount")
+                                             ).withColumn("source", F.lit("legal"))
+    return _tape.allocate_recoveries(t.loans, coll.unionByName(legal))
+
+
+# Column layouts of the published mortgage tape.
+MORTGAGE_TAPE_LAYOUTS = {
+    "loans": [("loan_id", "bigint"), ("contract_id", "string"), ("customer_id", "string"),
+              ("currency", "string"), ("loan_type", "string"), ("status", "string"),
+              ("disbursed_on", "date"), ("maturity_on", "date"), ("closed_on", "date"),
+              ("principal", "decimal(18,2)"), ("net_principal", "decimal(18,2)"),
+              ("fees", "decimal(18,2)"), ("fee_share", "double"), ("total_amount", "decimal(18,2)"),
+              ("interest_outstanding", "decimal(18,2)"), ("principal_overdue", "decimal(18,2)"),
+              ("monthly_rate", "double"), ("collateral_usd", "double"), ("ltv", "double"),
+              ("credit_situation_final", "string"), ("dpd", "int"), ("zone", "string")],
+    "schedule": [("loan_id", "bigint"), ("instalment_no", "int"), ("due_date", "date"),
+                 ("amount", "decimal(18,2)"), ("principal_amount", "decimal(18,2)"),
+                 ("interest_amount", "decimal(18,2)"), ("fee_amount", "decimal(18,2)")],
+    "payments": [("loan_id", "bigint"), ("instalment_no", "int"), ("date", "date"),
+                 ("amount", "decimal(18,2)"), ("principal_amount", "decimal(18,2)"),
+                 ("interest_amount", "decimal(18,2)"), ("fee_amount", "decimal(18,2)"),
+                 ("penalty_amount", "decimal(18,2)"), ("renewed_amount", "decimal(18,2)")],
+}
+
+
+def _mortgage_tape_tables(t: TableSource, period: int) -> dict[str, DataFrame]:
+    as_of = _period_cut(period)
+    normalized = cut_lineage(_normalized(t, True))
+    base, refreshed, new = _tape_generations(t, as_of)
+    loans = _tape.assemble_mortgage_tape(base, refreshed, new)
+    checks = _tape.individual_checks(normalized, t.loans, as_of)
+    loans = loans.join(checks.select("loan_id", "dpd"), "loan_id", "left")
+    fixed = _ledger.fix_final_instalment(normalized)
+    panel = _lending.lending_panel(t.loans, t.ledger, as_of)
+    return {
+        "loans": loans,
+        "schedule": _tape.tape_schedule(fixed),
+        "payments": _tape.tape_payments(normalized, period),
+        "write_offs": _tape.tape_write_offs(t.watch_lists, t.loans, t.ledger, panel),
+        "vintages": _lending.vintage_matrix(t.loans, panel),
+        "evolution": _lending.portfolio_evolution(_lending.lending_provisions(panel)),
+        "individual_checks": checks.drop("_interest_open"),
+        "aggregate_checks": _tape.aggregate_checks(checks, t.loans),
+    }
+
+
+def mortgage_loan_tape(spark: SparkSession, root: str, period: int = PERIOD,
+                       out: str | None = None) -> DataFrame:
+    """Build and publish the instalment-loan tape for ``period``; returns the
+    control totals read back from the published bundle."""
+    t = TableSource(spark, root)
+    path = out or work_path(spark, f"mortgage_tape/{period}")
+    paths = _sinks.publish_bundle(_mortgage_tape_tables(t, period), MORTGAGE_TAPE_LAYOUTS, path)
+    return spark.read.parquet(paths["aggregate_checks"])
+
+
+def publish_tape_bundle(spark: SparkSession, root: str, period: int = PERIOD,
+                        out: str | None = None) -> DataFrame:
+    """Publish the loans, schedule and payments of the instalment tape in
+    their fixed layouts (absent fields as typed nulls); returns the published
+    loans table."""
+    t = TableSource(spark, root)
+    tables = _mortgage_tape_tables(t, period)
+    path = out or work_path(spark, f"tape_bundle/{period}")
+    paths = _sinks.publish_bundle({k: tables[k] for k in MORTGAGE_TAPE_LAYOUTS},
+                                  MORTGAGE_TAPE_LAYOUTS, path)
+    return spark.read.parquet(paths["loans"])

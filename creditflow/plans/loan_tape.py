@@ -130,3 +130,139 @@ def tape_write_offs(watch_lists: DataFrame, loans: DataFrame, ledger: DataFrame,
     out = cand.join(rec, ["entry_id", "loan_id"], "left")
     return out.select("entry_id", "loan_id", "write_off_on", "balance",
                       F.coalesce("_rec", F.lit(0)).cast(MONEY).alias("recovered"))
+
+
+# Loan types whose schedule ends with a balloon payment of the remaining
+# balance (all but the fully amortising mortgage).
+BALLOON_LOAN_TYPES = ["personal", "sme", "vehicle", "working_capital"]
+# Collateral assumed when none is recorded: principal over the 20% down
+# payment ratio, in USD at a fixed conversion rate.
+COLLATERAL_DOWN_PAYMENT = 0.2
+COLLATERAL_USD_RATE = 3.535
+# Conversion rate used for the loan-to-value ratio.
+LTV_USD_RATE = 3.6
+
+
+def mortgage_panel(loans: DataFrame, ledger: DataFrame, fx_daily: DataFrame,
+                   as_of=DEFAULT_AS_OF, loan_types: list[str] | None = ("mortgage",)) -> DataFrame:
+    """Mortgage-backed loans by month-end: payments to date in PEN at each
+    payment month's rate, the scheduled balance of the latest instalment due
+    by the cut, and financed minus capital paid, in PEN at the cut's rate.
+
+    The current ledger already keeps, per loan, only its newest load, so a
+    closed (final) ledger load wins over older open ones.
+    """
+    from creditflow.operators.calendar import expand_active_months
+    from creditflow.operators.fx import monthly_rates, to_pen, with_monthly_rate
+    from creditflow.operators.running import cumulative_at_cuts
+    a = _date_lit(as_of)
+    lo = loans if loan_types is None else loans.where(F.col("loan_type").isin(*loan_types))
+    rates = monthly_rates(fx_daily)
+    skel = expand_active_months(lo.select("loan_id", "currency", "principal", "disbursed_on",
+                                          "finished_on", period_of("disbursed_on").alias("_first")),
+                                "disbursed_on", "finished_on", a)
+    cur = current_ledger(ledger, lo).join(lo.select("loan_id", period_of("disbursed_on").alias("_first")),
+                                          "loan_id")
+    cur = with_monthly_rate(cur, period_of("paid_on"), rates, "_pay_rate")
+    pays = cur.where(F.col("paid_on").isNotNull()).select(
+        "loan_id", F.greatest(period_of("paid_on"), F.col("_first")).alias("period"),
+        zero_if_null("capital_paid").alias("capital_paid"),
+        to_pen(zero_if_null("total_paid"), F.col("currency"), F.col("_pay_rate")).alias("paid_pen"))
+    dues = cur.select("loan_id", F.greatest(period_of("due_on"), F.col("_first")).alias("period"),
+                      "due_on", "instalment_no", "scheduled_balance")
+    p = cumulative_at_cuts(skel, pays, ["loan_id"], sums=["capital_paid", "paid_pen"])
+    p = cumulative_at_cuts(p, dues, ["loan_id"], latest=["scheduled_balance"],
+                           order="instalment_no")
+    p = with_monthly_rate(p, "period", rates, "_cut_rate")
+    balance = F.greatest(F.col("principal") - F.col("capital_paid"), F.lit(0)).cast(MONEY)
+    finished = F.coalesce(period_of("finished_on") <= F.col("period"), F.lit(False))
+    p = p.select("loan_id", "period", "cut", "currency",
+                 F.col("capital_paid").cast(MONEY).alias("capital_paid_cum"),
+                 F.col("paid_pen").cast(MONEY).alias("paid_pen_cum"),
+                 F.col("scheduled_balance").alias("scheduled_balance"),
+                 F.when(finished, F.lit(0)).otherwise(balance).cast(MONEY).alias("balance"),
+                 F.when(finished, "finished").otherwise("open").alias("status"), "_cut_rate")
+    return p.select("*", to_pen(F.col("balance"), F.col("currency"), F.col("_cut_rate"))
+                    .alias("balance_pen")).drop("_cut_rate")
+
+
+def mortgage_tape_loans(loans: DataFrame, normalized: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Tape loans: status by precedence (RENEWED, RESTRUCTURED, CLOSED when
+    fully paid by the cut, else CURRENT), maturity (last due date), closure
+    (last payment by the cut), principal (received plus fees), total
+    (instalments plus a final balloon for balloon loan types) and, only for
+    CURRENT loans, unpaid interest and overdue principal."""
+    a = _date_lit(as_of)
+    paid = F.col("paid_on") <= a
+    agg = normalized.groupBy("loan_id").agg(
+        F.max("due_on").alias("maturity_on"),
+        F.max(F.when(paid, F.col("paid_on"))).alias("_last_paid"),
+        F.sum("instalment").alias("_instalments"),
+        F.max_by(F.struct("balance", "principal"), "instalment_no").alias("_last"),
+        F.bool_and(F.coalesce(paid, F.lit(False))).alias("_all_paid"),
+        F.sum(F.when(~F.coalesce(paid, F.lit(False)), zero_if_null("interest"))).alias("_unpaid_interest"),
+        F.sum(F.when(~F.coalesce(paid, F.lit(False)) & (F.col("due_on") <= a), zero_if_null("principal")))
+         .alias("_overdue_principal"))
+    j = loans.join(agg, "loan_id")
+    status = (F.when(F.col("renewed_id").isNotNull(), "RENEWED")
+              .when(F.col("restructured_id").isNotNull(), "RESTRUCTURED")
+              .when(F.col("_all_paid"), "CLOSED").otherwise("CURRENT"))
+    balloon = F.when(F.col("loan_type").isin(*BALLOON_LOAN_TYPES),
+                     F.greatest(F.col("_last.balance") - F.col("_last.principal"), F.lit(0))).otherwise(0)
+    current = status == "CURRENT"
+    return j.select(
+        "loan_id", "contract_id", "customer_id", "currency", "loan_type", "credit_situation",
+        status.alias("status"), "disbursed_on", "maturity_on",
+        F.when(~current, F.col("_last_paid")).alias("closed_on"),
+        (F.col("received") + F.col("fees")).cast(MONEY).alias("principal"), "fees",
+        (F.col("_instalments") + balloon).cast(MONEY).alias("total_amount"),
+        F.when(current, zero_if_null("_unpaid_interest")).otherwise(F.lit(0)).cast(MONEY).alias("interest_outstanding"),
+        F.when(current, zero_if_null("_overdue_principal")).otherwise(F.lit(0)).cast(MONEY).alias("principal_overdue"),
+        "monthly_rate")
+
+
+def assemble_mortgage_tape(baseline: DataFrame, refreshed: DataFrame, new: DataFrame,
+                           collateral: DataFrame | None = None) -> DataFrame:
+    """Upsert refreshed loans into the baseline tape, append new ones, and
+    derive fee share, net principal, collateral, loan-to-value and credit
+    situation."""
+    upserted = baseline.join(refreshed.select("loan_id"), "loan_id", "left_anti").unionByName(
+        refreshed, allowMissingColumns=True)
+    upserted = upserted.join(new.select("loan_id"), "loan_id", "left_anti").unionByName(
+        new, allowMissingColumns=True)
+    t = upserted
+    if collateral is not None:
+        t = t.join(collateral, "loan_id", "left")
+    else:
+        t = t.withColumn("collateral_usd", F.lit(None).cast("double"))
+    missing = F.col("principal").cast("double") / COLLATERAL_DOWN_PAYMENT / COLLATERAL_USD_RATE
+    t = t.withColumn("collateral_usd", F.coalesce(F.col("collateral_usd"), missing))
+    contract = Window.partitionBy("contract_id")
+    t = t.withColumn("_first_month", F.min(F.trunc("disbursed_on", "MM")).over(contract))
+    in_first = F.trunc("disbursed_on", "MM") == F.col("_first_month")
+    lent_first = F.sum(F.when(in_first, F.col("principal"))).over(contract)
+    situation = F.coalesce(F.col("credit_situation"),
+                           F.when(F.col("loan_type") == "mortgage", "secured").otherwise("unsecured"))
+    return t.select(
+        "*", F.try_divide(F.col("fees").cast("double"), F.col("principal").cast("double")).alias("fee_share"),
+        (F.col("principal") - F.col("fees")).cast(MONEY).alias("net_principal"),
+        F.try_divide(lent_first.cast("double") / LTV_USD_RATE, F.col("collateral_usd")).alias("ltv"),
+        situation.alias("credit_situation_final")).drop("_first_month")
+
+
+def allocate_recoveries(loans: DataFrame, recoveries: DataFrame) -> DataFrame:
+    """Spread recoveries over a contract's loans by amount lent: collection
+    recoveries over the loans of the contract's latest disbursement date,
+    legal recoveries over all its loans.  ``recoveries`` has ``contract_id``,
+    ``source`` ('collection' or 'legal') and ``amount``; each share is
+    rounded to cents."""
+    rec = recoveries.groupBy("contract_id", "source").agg(F.sum("amount").alias("amount"))
+    latest = F.max("disbursed_on").over(Window.partitionBy("contract_id"))
+    lo = loans.select("loan_id", "contract_id", "principal", "disbursed_on",
+                      (F.col("disbursed_on") == latest).alias("_newest"))
+    j = lo.join(rec, "contract_id")
+    j = j.where((F.col("source") == "legal") | F.col("_newest"))
+    w = Window.partitionBy("contract_id", "source")
+    share = F.try_divide(F.col("principal").cast("double"), F.sum("principal").over(w).cast("double"))
+    return j.select("loan_id", "contract_id", "source", "principal",
+                    money(F.col("amount").cast("double") * share).alias("allocated"))
