@@ -736,3 +736,63 @@ def publish_tape_bundle(spark: SparkSession, root: str, period: int = PERIOD,
     paths = _sinks.publish_bundle({k: tables[k] for k in MORTGAGE_TAPE_LAYOUTS},
                                   MORTGAGE_TAPE_LAYOUTS, path)
     return spark.read.parquet(paths["loans"])
+
+
+# ------------------------------------------------------------------ reports
+
+def debtor_concentration(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    return _reports.concentration(_online(TableSource(spark, root), as_of))
+
+
+def exposure_by_segment(spark: SparkSession, root: str) -> DataFrame:
+    t = TableSource(spark, root)
+    return _reports.exposure_by_segment(t.requests, t.companies)
+
+
+def classify_sector(spark: SparkSession, root: str) -> DataFrame:
+    return _companies.classify_sector(TableSource(spark, root).companies)
+
+
+def assign_zone(spark: SparkSession, root: str) -> DataFrame:
+    """Zone of each live operation's debtor from the company master."""
+    from pyspark.sql import functions as F
+    t = TableSource(spark, root)
+    ops = _reports.disbursed(t.requests).select("code", "debtor_tax_id")
+    comp = _companies.latest_company(t.companies)
+    return _companies.assign_zone(ops, "debtor_tax_id", [comp]).select(
+        "code", "debtor_tax_id", "department", "province", "district", "zone")
+
+
+def funding_attribution(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    t = TableSource(spark, root)
+    mix = _funding.funding_mix(t.bids, t.requests)
+    panel = _unified(t, as_of).select("code", "channel", "period", "currency", "financed", "balance")
+    return _funding.funding_attribution(panel, mix, t.deals)
+
+
+def debtor_position(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    t = TableSource(spark, root)
+    return _reports.debtor_position(t.requests, t.bids, t.payments, t.payment_headers, as_of)
+
+
+def financing_cost_invoices(spark: SparkSession, root: str) -> DataFrame:
+    t = TableSource(spark, root)
+    return _fac.financing_cost_invoices(t.requests, t.deals)
+
+
+def operation_profitability(spark: SparkSession, root: str) -> DataFrame:
+    return _reports.operation_profitability(TableSource(spark, root).requests)
+
+
+def profitability_totals(spark: SparkSession, root: str) -> DataFrame:
+    return _reports.profitability_totals(_reports.operation_profitability(TableSource(spark, root).requests))
+
+
+def tax_disbursement_report(spark: SparkSession, root: str, year: int = 2024) -> DataFrame:
+    t = TableSource(spark, root)
+    return _fac.tax_disbursement_report(t.requests, t.deals, year)
+
+
+def effective_due_date(spark: SparkSession, root: str, period: int = PERIOD) -> DataFrame:
+    t = TableSource(spark, root)
+    return _fac.effective_due_date(t.requests, t.deals, t.notices, period)

@@ -182,3 +182,103 @@ def latest_notified_due_date(notices: DataFrame) -> DataFrame:
     n = extract_notices(notices).where(F.col("code").isNotNull() & F.col("notified_on").isNotNull())
     return n.groupBy("code").agg(F.max("notified_on").alias("notified_on"),
                                  F.count("*").alias("notices"))
+
+
+# From this period notified payment dates replace the original due date.
+NOTICE_POLICY_PERIOD = 202405
+
+
+def _first_deal(deals: DataFrame, cols: list[str]) -> DataFrame:
+    """Per operation code, columns of its deal with the smallest id."""
+    d = deals.where(F.col("auction_code").isNotNull())
+    g = d.groupBy(F.trim("auction_code").alias("code")).agg(
+        F.min_by(F.struct(*[F.col(c) for c in cols]), "deal_id").alias("_d"))
+    return g.select("code", *[F.col(f"_d.{c}").alias(c) for c in cols])
+
+
+def effective_due_date(requests: DataFrame, deals: DataFrame, notices: DataFrame,
+                       period: int = 202512) -> DataFrame:
+    """Due date that applies to each live operation at ``period``.
+
+    First match: the CRM-confirmed date when the operation's invoices share
+    one due date (a single invoice); the confirmed date when it is later than
+    the original; the latest notified payment date (from the notice policy
+    period); the original due date.
+    """
+    live = live_requests(requests).select("code", "invoice_count", F.col("due_date").alias("original"))
+    conf = _first_deal(deals, ["confirmed_due_date"])
+    notified = latest_notified_due_date(notices).select("code", F.col("notified_on"))
+    j = live.join(conf, "code", "left").join(notified, "code", "left")
+    c = F.col("confirmed_due_date")
+    single = F.coalesce(F.col("invoice_count") <= 1, F.lit(False))
+    use_notice = F.lit(period >= NOTICE_POLICY_PERIOD) & F.col("notified_on").isNotNull()
+    source = (F.when(c.isNotNull() & single, "confirmed_single_invoice")
+              .when(c.isNotNull() & (c > F.col("original")), "confirmed_later")
+              .when(use_notice, "notified").otherwise("original"))
+    due = (F.when(source.startswith("confirmed"), c).when(source == "notified", F.col("notified_on"))
+           .otherwise(F.col("original")))
+    return j.select("code", F.col("original").alias("due_date_original"), "confirmed_due_date",
+                    "notified_on", due.alias("due_date"), source.alias("source"),
+                    (~due.eqNullSafe(F.col("original"))).alias("changed"))
+
+
+def financing_cost_invoices(requests: DataFrame, deals: DataFrame,
+                            receipts: DataFrame | None = None) -> DataFrame:
+    """Financing cost of each operation with its disbursement date, the
+    investor rate and, when receipts are given, its interest invoice.
+    Platform operations come first; CRM operations only for codes the
+    platform does not have (their cost accrues at the CRM rate over the
+    term in whole 30-day months)."""
+    from creditflow.functions.finance import accrue_interest
+    from creditflow.functions.numbers import parse_rate
+    ops = operations_base(requests, deals)
+    plat = live_requests(requests).select("code", "financing_cost", "investor_rate", "interest_rate")
+    crm = _first_deal(deals, ["rate_text", "financed", "disbursed_on", "due_date"])
+    crm = crm.select("code", accrue_interest("financed", parse_rate("rate_text"),
+                                             F.datediff("due_date", "disbursed_on"), whole_months=True)
+                     .alias("_crm_cost"), parse_rate("rate_text").alias("_crm_rate"))
+    j = ops.join(plat, "code", "left").join(crm, "code", "left")
+    out = j.select("code", "channel", "disbursed_on", "currency",
+                   F.when(F.col("channel") == "platform", F.col("financing_cost"))
+                    .otherwise(F.col("_crm_cost")).cast(MONEY).alias("financing_cost"),
+                   F.when(F.col("channel") == "platform", F.col("interest_rate"))
+                    .otherwise(F.col("_crm_rate")).alias("rate"),
+                   "investor_rate")
+    if receipts is not None:
+        inv = (receipts.where(norm_text("concept") == "interest").groupBy("code")
+               .agg(F.min_by("receipt_code", "issued_at").alias("interest_invoice")))
+        return out.join(inv, "code", "left")
+    return out.withColumn("interest_invoice", F.lit(None).cast("string"))
+
+
+def tax_disbursement_report(requests: DataFrame, deals: DataFrame, year: int,
+                            receipts: DataFrame | None = None) -> DataFrame:
+    """Disbursements of one year with parties, invoice list, operation type
+    and commission invoice; platform rows first, then CRM-only rows."""
+    from creditflow.plans.deals import invoice_lists
+    ops = operations_base(requests, deals).where(F.year("disbursed_on") == year)
+    names = live_requests(requests).select(
+        "code", F.when(F.col("product") == "confirming", F.col("company_name"))
+        .otherwise(F.col("third_party_name")).alias("debtor_name"),
+        F.when(F.col("product") == "confirming", F.col("third_party_name"))
+        .otherwise(F.col("company_name")).alias("seller_name"), "product")
+    crm = _first_deal(deals, ["debtor_name", "seller_name", "product", "operation_type"])
+    inv = invoice_lists(deals).select(F.trim("code").alias("code"), "invoices")
+    j = ops.join(names, "code", "left").join(crm.select(
+        "code", F.col("debtor_name").alias("_dn"), F.col("seller_name").alias("_sn"),
+        F.col("product").alias("_pr"), F.lower(F.trim("operation_type")).alias("operation_type")),
+        "code", "left").join(inv, "code", "left")
+    out = j.select("code", "channel", "disbursed_on", "debtor_tax_id",
+                   F.coalesce("debtor_name", "_dn").alias("debtor_name"), "seller_tax_id",
+                   F.coalesce("seller_name", "_sn").alias("seller_name"),
+                   F.coalesce("product", "_pr").alias("product"),
+                   F.coalesce("operation_type", F.lit("regular")).alias("operation_type"),
+                   "currency", "financed", "commission", "commission_net", "invoices",
+                   F.when(F.col("channel") == "platform", 0).otherwise(1).alias("channel_order"))
+    if receipts is not None:
+        com = (receipts.where(norm_text("concept") == "commission").groupBy("code")
+               .agg(F.min_by("receipt_code", "issued_at").alias("commission_invoice")))
+        out = out.join(com, "code", "left")
+    else:
+        out = out.withColumn("commission_invoice", F.lit(None).cast("string"))
+    return out

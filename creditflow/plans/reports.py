@@ -117,3 +117,129 @@ def monthly_stock(requests: DataFrame, headers: DataFrame, payments: DataFrame,
     out = spine.join(g, "period", "left")
     return out.select("period", F.coalesce("operations", F.lit(0)).cast("bigint").alias("operations"),
                       F.coalesce("financed", F.lit(0)).cast(MONEY).alias("financed"))
+
+
+def concentration(panel: DataFrame, party: str = "debtor_tax_id", ns=(1, 5, 10, 20)) -> DataFrame:
+    """Balance held by the top 1, 5, 10 and 20 parties in each month, beside
+    the month's total and each share.  Balances are first summed per party
+    and month (pre-aggregated), so only party-month rows are ranked."""
+    sums = (panel.where(F.col("balance") > 0).groupBy("period", party)
+            .agg(F.sum("balance_pen").alias("_b")))
+    k = max(ns)
+    w = Window.partitionBy("period").orderBy(F.col("_b").desc(), F.col(party).asc())
+    ranked = sums.withColumn("_rk", F.row_number().over(w))
+    total = sums.groupBy("period").agg(F.sum("_b").cast(MONEY).alias("total"), F.count("*").alias("parties"))
+    top = ranked.where(F.col("_rk") <= k).groupBy("period").agg(
+        *[F.sum(F.when(F.col("_rk") <= n, F.col("_b")).otherwise(0)).cast(MONEY).alias(f"top{n}") for n in ns])
+    j = total.join(top, "period", "left")
+    return j.select("period", "parties", "total", *[f"top{n}" for n in ns],
+                    *[F.try_divide(F.col(f"top{n}").cast("double"), F.col("total").cast("double"))
+                      .alias(f"share_top{n}") for n in ns])
+
+
+def exposure_by_segment(requests: DataFrame, companies: DataFrame, bureau: DataFrame | None = None) -> DataFrame:
+    """Open exposure (amount financed of disbursed, not yet finished
+    operations) by the debtor's company-ranking band, bureau rating, sector
+    group and economic group, with default labels for the unranked, unrated
+    and ungrouped.  One grouping-sets aggregate: one row per dimension and
+    segment."""
+    from creditflow.functions.finance import RANKING_EDGES
+    from creditflow.plans.companies import latest_company, sector_group
+    open_ops = with_parties(requests.where(F.col("status") == "disbursed"))
+    open_ops = open_ops.select("code", "debtor_tax_id", financed_amount().alias("financed"))
+    comp = latest_company(companies).select(F.col("tax_id").alias("debtor_tax_id"), "ranking",
+                                            "sector", "economic_group")
+    j = open_ops.join(comp, "debtor_tax_id", "left")
+    if bureau is not None:
+        j = j.join(bureau.select(F.col("tax_id").alias("debtor_tax_id"), "rating"), "debtor_tax_id", "left")
+    else:
+        j = j.withColumn("rating", F.lit(None).cast("string"))
+    band = F.when(F.coalesce(F.col("ranking"), F.lit(0)) <= 0, "unranked")
+    prev = 0
+    for e in RANKING_EDGES[1:]:
+        band = band.when(F.col("ranking") <= e, f"{prev + 1}-{e}")
+        prev = e
+    band = band.otherwise(f">{RANKING_EDGES[-1]}")
+    j = j.select("financed", "debtor_tax_id", band.alias("ranking_band"),
+                 F.coalesce("rating", F.lit("unrated")).alias("rating"),
+                 sector_group("sector").alias("sector_group"),
+                 F.coalesce(F.trim("economic_group"), F.lit("no group")).alias("economic_group"))
+    dims = ["ranking_band", "rating", "sector_group", "economic_group"]
+    g = j.groupingSets([[d] for d in dims], *dims).agg(
+        F.sum("financed").cast(MONEY).alias("exposure"), F.countDistinct("debtor_tax_id").alias("debtors"),
+        F.count("*").alias("operations"))
+    dim = None
+    seg = None
+    for d in dims:
+        cond = F.col(d).isNotNull()
+        dim = F.when(cond, F.lit(d)) if dim is None else dim.when(cond, F.lit(d))
+        seg = F.when(cond, F.col(d)) if seg is None else seg.when(cond, F.col(d))
+    return g.select(dim.alias("dimension"), seg.alias("segment"), "exposure", "debtors", "operations")
+
+
+# Funding-cost factor per 30 days used to charge the lender's own cost of
+# funds against an operation, rounded to this many decimals before use.
+FUNDING_COST_MONTHLY = 1.0095
+FUNDING_FACTOR_DECIMALS = 2
+# Disbursements before this date accrue from the auction close.
+AUCTION_CLOSE_ACCRUAL_UNTIL = dt.date(2024, 10, 1)
+
+
+def operation_profitability(requests: DataFrame, discounts: DataFrame | None = None) -> DataFrame:
+    """Projected interest, net interest after discount, result (net interest
+    plus commission), profit after the cost of funds and the all-in monthly
+    rate of each live operation."""
+    r = disbursed(requests)
+    start = F.when(F.col("disbursed_on") < F.lit(AUCTION_CLOSE_ACCRUAL_UNTIL),
+                   F.coalesce(local_date("closed_at"), F.col("disbursed_on"))).otherwise(F.col("disbursed_on"))
+    r = r.select("*", F.datediff("due_date", start).alias("days"))
+    if discounts is not None:
+        r = r.join(discounts.select("code", "discount"), "code", "left")
+    else:
+        r = r.withColumn("discount", F.lit(None).cast("double"))
+    disc = F.coalesce(F.col("discount"), F.lit(0.0))
+    p = F.col("financed").cast("double")
+    d = F.col("days")
+    interest = p * (F.pow(1 + F.col("interest_rate"), d / 30.0) - 1)
+    factor = F.round(F.pow(F.lit(FUNDING_COST_MONTHLY), d / 30.0) - 1, FUNDING_FACTOR_DECIMALS)
+    result = interest * (1 - disc) + F.col("commission").cast("double")
+    profit = result - factor * p * (1 - disc)
+    all_in = F.when(d > 0, F.pow(1 + F.try_divide(F.col("commission").cast("double"), p), 30.0 / d) - 1
+                    + F.col("interest_rate"))
+    from creditflow.functions.common import money
+    return r.select("code", "period", "product", "currency", "financed", "days", "interest_rate",
+                    money(interest).alias("projected_interest"),
+                    money(interest * (1 - disc)).alias("net_interest"), "commission",
+                    money(result).alias("result"), money(profit).alias("profit"),
+                    all_in.alias("all_in_rate"))
+
+
+def profitability_totals(profitability: DataFrame) -> DataFrame:
+    """Totals of the profitability table by month and product."""
+    return profitability.groupBy("period", "product").agg(
+        F.count("*").alias("operations"), F.sum("financed").cast(MONEY).alias("financed"),
+        *[F.sum(c).cast(MONEY).alias(c) for c in ("projected_interest", "net_interest", "commission",
+                                                   "result", "profit")])
+
+
+def debtor_position(requests: DataFrame, bids: DataFrame, payments: DataFrame, headers: DataFrame,
+                    as_of=dt.date(2025, 12, 31)) -> DataFrame:
+    """Unpaid operations: investors' winning bids minus capital repaid, with
+    days past due against the seller's due date and against the debtor's
+    expected payment date (disbursement plus the quoted term)."""
+    from creditflow.plans.factoring import decompose_payments
+    from creditflow.operators.calendar import _date_lit
+    a = _date_lit(as_of)
+    won = (bids.where(norm_text("status") == "won").groupBy("request_id")
+           .agg(F.sum("amount").alias("invested")))
+    d = decompose_payments(payments, variant="tape").where(F.col("paid_on") <= a)
+    repaid = (d.join(headers.select("header_id", "request_id"), "header_id")
+              .groupBy("request_id").agg(F.sum("capital").alias("repaid")))
+    r = disbursed(requests).join(won, "request_id").join(repaid, "request_id", "left")
+    out = r.select("code", "debtor_tax_id", "seller_tax_id", "currency", "invested",
+                   F.coalesce("repaid", F.lit(0)).cast(MONEY).alias("repaid"),
+                   "due_date", F.date_add("disbursed_on", F.coalesce("quoted_term", F.lit(0))).alias("debtor_due_date"))
+    out = out.withColumn("outstanding", (F.col("invested") - F.col("repaid")).cast(MONEY))
+    out = out.where(F.col("outstanding") > 0)
+    return out.select("*", F.greatest(F.datediff(a, "due_date"), F.lit(0)).alias("dpd_seller"),
+                      F.greatest(F.datediff(a, "debtor_due_date"), F.lit(0)).alias("dpd_debtor"))
