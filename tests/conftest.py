@@ -26,11 +26,32 @@ def root():
     return data_root("sf0.01")
 
 
-@pytest.fixture(scope="session")
-def duck(root):
+def duck_views(root: str):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
+    return con
+
+
+@pytest.fixture(scope="session")
+def duck(root):
+    con = duck_views(root)
+    yield con
+    con.close()
+
+
+@pytest.fixture(scope="session")
+def odd_root():
+    """Small copy of the tables with nulls, repeated rows and repeated keys."""
+    path = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd-data folder")
+    return path
+
+
+@pytest.fixture(scope="session")
+def odd_duck(odd_root):
+    con = duck_views(odd_root)
     yield con
     con.close()
