@@ -58,23 +58,33 @@ def lending_panel(loans: DataFrame, ledger: DataFrame, as_of=DEFAULT_AS_OF) -> D
         F.least(latest_cut_on_or_before("paid_on"), F.col("_last")))
     nodate = F.lit(None).cast("date")
     nomoney = F.lit(None).cast(MONEY)
-    pays = ev.where(F.col("paid_on").isNotNull() & (pay_period <= F.col("_last"))).select(
-        "loan_id", pay_period.alias("period"), zero_if_null("capital_paid").alias("cap"),
-        zero_if_null("total_paid").alias("tot"), nodate.alias("due"), nomoney.alias("sb"))
-    dues = ev.where(due_period >= F.col("_first")).select(
-        "loan_id", due_period.alias("period"), nomoney.alias("cap"), nomoney.alias("tot"),
-        F.col("due_on").alias("due"), nomoney.alias("sb"))
-    sched = ev.select(
-        "loan_id", F.col("_first").alias("period"), nomoney.alias("cap"), nomoney.alias("tot"),
-        nodate.alias("due"), F.col("scheduled_balance").alias("sb"))
+
+    def event(cond, period, cap, tot, due, sb):
+        return F.when(cond, F.struct(period.alias("period"), cap.alias("cap"), tot.alias("tot"),
+                                     due.alias("due"), sb.alias("sb")))
+    # One pass over the ledger: each row yields up to three month events
+    # (payment, unpaid-instalment bucket, scheduled balance), so the ledger
+    # is read and shuffled once.
+    events = ev.select("loan_id", F.explode(F.array(
+        event(F.col("paid_on").isNotNull() & (pay_period <= F.col("_last")), pay_period,
+              zero_if_null("capital_paid"), zero_if_null("total_paid"), nodate, nomoney),
+        event(due_period >= F.col("_first"), due_period, nomoney, nomoney, F.col("due_on"), nomoney),
+        event(F.lit(True), F.col("_first"), nomoney, nomoney, nodate, F.col("scheduled_balance")),
+    )).alias("e")).where(F.col("e").isNotNull()).select("loan_id", "e.*")
+    # Still partitioned by loan after the newest-load window: this
+    # aggregation needs no shuffle.
+    monthly = events.groupBy("loan_id", "period").agg(
+        F.sum("cap").alias("cap"), F.sum("tot").alias("tot"), F.min("due").alias("due"),
+        F.max("sb").alias("sb"))
 
     skel = expand_active_months(lo, "disbursed_on", "finished_on", as_of_c)
     skel_rows = skel.select("loan_id", "period", "cut", "_finished", F.lit(1).alias("_panel"))
-    facts = (pays.unionByName(dues).unionByName(sched)
-             .withColumn("cut", F.lit(None).cast("date"))
+    facts = (monthly.withColumn("cut", F.lit(None).cast("date"))
              .withColumn("_finished", F.lit(None).cast("int"))
              .withColumn("_panel", F.lit(0)))
-    both = skel_rows.unionByName(facts, allowMissingColumns=True)
+    # One shuffle of loan-month rows by loan: the grouping below and the
+    # window over the loan's months both reuse it.
+    both = skel_rows.unionByName(facts, allowMissingColumns=True).repartition("loan_id")
     g = both.groupBy("loan_id", "period").agg(
         F.max("_panel").alias("_panel"), F.max("cut").alias("cut"),
         F.max("_finished").alias("_finished"),
