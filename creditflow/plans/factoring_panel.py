@@ -171,7 +171,13 @@ def online_panel(requests: DataFrame, headers: DataFrame, payments: DataFrame, n
     pay = decompose_payments(payments).join(h, "header_id").join(
         ops.select("request_id", "code", F.col("disbursed_on").alias("_start")), "request_id")
     pay = pay.where(F.col("paid_on").isNotNull() & (F.col("paid_on") >= F.col("_start")))
-    closes = (pay.groupBy("code").agg(F.max("paid_on").alias("_last_paid"),
+    # Closing dates need no de-duplication (a maximum ignores copies), so
+    # they come from the raw payments without the shuffle that
+    # de-duplication costs.
+    raw = (payments.select("header_id", local_date("paid_at").alias("paid_on")).join(h, "header_id")
+           .join(ops.select("request_id", "code", F.col("disbursed_on").alias("_start")), "request_id")
+           .where(F.col("paid_on").isNotNull() & (F.col("paid_on") >= F.col("_start"))))
+    closes = (raw.groupBy("code").agg(F.max("paid_on").alias("_last_paid"),
                                       F.max(F.col("_finished").cast("int")).alias("_fin")))
     ops = ops.join(closes, "code", "left").withColumn(
         "_closed_on", F.when(F.col("_fin") == 1, F.col("_last_paid")))
