@@ -1,0 +1,89 @@
+"""Column-level table jobs: recoding, coalescing sources, missing values,
+eligibility rules, schema contracts and money ratios."""
+
+from __future__ import annotations
+
+from itertools import chain
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from creditflow.functions.common import MONEY, as_col, money
+
+
+def recode_values(df: DataFrame, col: str, mapping: dict, out: str | None = None) -> DataFrame:
+    """Dictionary recode; unmapped values pass through unchanged."""
+    m = F.create_map(*chain.from_iterable((F.lit(k), F.lit(v)) for k, v in mapping.items()))
+    return df.withColumn(out or col, F.coalesce(F.try_element_at(m, F.col(col)), F.col(col)))
+
+
+def coalesce_sources(df: DataFrame, target: str, candidates: list[str]) -> DataFrame:
+    """First available value among ranked source columns."""
+    return df.withColumn(target, F.coalesce(*[F.col(c) for c in candidates]))
+
+
+# Text that stands for a missing value in exported spreadsheets.
+MISSING_SENTINELS = ["None", "nan", "NaN", "", " ", "-"]
+
+
+def handle_missing(df: DataFrame, required: list[str] | None = None, how: str = "any",
+                   defaults: dict | None = None, sentinels: list[str] | None = None,
+                   text_cols: list[str] | None = None) -> DataFrame:
+    """Turn sentinel text into NULL, drop rows missing any (or all) required
+    fields, then fill defaults."""
+    out = df
+    marks = sentinels if sentinels is not None else MISSING_SENTINELS
+    for c in text_cols or []:
+        out = out.withColumn(c, F.when(F.col(c).isin(*marks), F.lit(None)).otherwise(F.col(c)))
+    if required:
+        out = out.na.drop(how=how, subset=required)
+    if defaults:
+        out = out.na.fill(defaults)
+    return out
+
+
+def filter_eligible(df: DataFrame, rules: list[Column] | Column, any_of: bool = False) -> DataFrame:
+    """Keep rows meeting all (or any) of the rule predicates, e.g.
+    ``F.col('stage').isin(...)``, ``F.col('name').like('%x%')``,
+    ``F.length('code') > 10``."""
+    rs = rules if isinstance(rules, list) else [rules]
+    cond = rs[0]
+    for r in rs[1:]:
+        cond = (cond | r) if any_of else (cond & r)
+    return df.where(cond)
+
+
+def conform_schema(df: DataFrame, schema: list[tuple[str, str]], renames: dict | None = None) -> DataFrame:
+    """Select, rename, order and cast to a contract; names match ignoring
+    case, absent columns become typed nulls and casts that fail give null."""
+    from creditflow.sources.sinks import conform
+    out = df
+    for old, new in (renames or {}).items():
+        if old in out.columns:
+            out = out.withColumnRenamed(old, new)
+    return conform(out, schema)
+
+
+def add_term_days(df: DataFrame, start: str, due: str, quoted: str, out: str = "term_days") -> DataFrame:
+    """Days from start to due date; the quoted term when that is negative or
+    null."""
+    d = F.datediff(F.col(due), F.col(start))
+    return df.withColumn(out, F.when(d.isNull() | (d < 0), F.col(quoted)).otherwise(d))
+
+
+def add_money_ratios(df: DataFrame, specs: dict[str, tuple]) -> DataFrame:
+    """Guarded ratios and clamps: ``specs`` maps output name to
+    (numerator, denominator, cap, floor); a residue below 1 in absolute value
+    can be zeroed with cap='zero_small'."""
+    out = df
+    for name, (num, den, cap, floor) in specs.items():
+        r = F.try_divide(as_col(num).cast("double"), as_col(den).cast("double")) if den is not None \
+            else as_col(num)
+        if cap == "zero_small":
+            r = F.when(F.abs(r) < 1, F.lit(0)).otherwise(r)
+        elif cap is not None:
+            r = F.least(r, F.lit(cap))
+        if floor is not None:
+            r = F.greatest(r, F.lit(floor))
+        out = out.withColumn(name, r)
+    return out

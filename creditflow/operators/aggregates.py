@@ -1,0 +1,101 @@
+"""Grouped aggregates: measures, distinct counts, conditional sums, latest
+values, ordered first/last, lists, pivots, margins and transposition.
+
+All are single ``groupBy`` passes with partial aggregation before the
+shuffle, so a key holding a large share of the rows is pre-reduced on every
+executor before it reaches its reducer.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from creditflow.functions.common import as_col
+
+_MEASURES = {"sum": F.sum, "min": F.min, "max": F.max, "mean": F.avg, "avg": F.avg,
+             "count": F.count}
+
+
+def group_measures(df: DataFrame, keys: list[str], measures: dict[str, tuple[str, str]]) -> DataFrame:
+    """``measures`` maps output name to (function, column); functions are
+    sum, min, max, mean and count.  No keys gives one global row."""
+    aggs = [_MEASURES[fn](F.col(c) if c != "*" else F.lit(1)).alias(name)
+            for name, (fn, c) in measures.items()]
+    return df.groupBy(*keys).agg(*aggs) if keys else df.agg(*aggs)
+
+
+def count_distinct_by(df: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
+    """Exact distinct counts per key, plus ``<col>_single`` telling whether
+    all non-null values are equal (e.g. all invoices share one due date)."""
+    aggs = []
+    for c in cols:
+        aggs += [F.countDistinct(c).alias(f"{c}_distinct"), (F.countDistinct(c) == 1).alias(f"{c}_single")]
+    return df.groupBy(*keys).agg(*aggs)
+
+
+def distinct_rows(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
+    """Identical rows once (or rows identical on ``cols``)."""
+    return df.dropDuplicates(cols) if cols else df.distinct()
+
+
+def conditional_sums(df: DataFrame, keys: list[str], cases: dict[str, tuple[Column, str | None]]) -> DataFrame:
+    """Several predicates in one pass: ``cases`` maps output name to
+    (condition, column); a column of None counts rows instead of summing."""
+    aggs = []
+    for name, (cond, col) in cases.items():
+        aggs.append(F.count_if(cond).alias(name) if col is None
+                    else F.sum(F.when(cond, F.col(col)).otherwise(F.lit(0))).alias(name))
+    return df.groupBy(*keys).agg(*aggs)
+
+
+def latest_value_by(df: DataFrame, keys: list[str], value: str, order: list[str]) -> DataFrame:
+    """Value at the greatest ``order`` (ties broken by the later columns of
+    ``order``) in each group."""
+    return df.groupBy(*keys).agg(F.max_by(value, F.struct(*[F.col(o) for o in order])).alias(value))
+
+
+def ordered_first_last(df: DataFrame, keys: list[str], order: str, cols: list[str]) -> DataFrame:
+    """First and last non-null value of each column in ``order``: the order
+    is nulled where the value is null, so nulls are never picked."""
+    aggs = []
+    for c in cols:
+        o = F.when(F.col(c).isNotNull(), F.col(order))
+        aggs += [F.min_by(c, o).alias(f"first_{c}"), F.max_by(c, o).alias(f"last_{c}")]
+    return df.groupBy(*keys).agg(*aggs)
+
+
+def list_values(df: DataFrame, keys: list[str], col: str, sep: str = ", ") -> DataFrame:
+    """Sorted distinct values of ``col`` per key joined by ``sep``.  Meant for
+    small per-key lists (an operation's invoices)."""
+    return df.groupBy(*keys).agg(F.array_join(F.array_sort(F.collect_set(col)), sep).alias(col))
+
+
+def pivot_measures(df: DataFrame, index: list[str], column: str, values: list,
+                   measures: dict[str, Column]) -> DataFrame:
+    """Cross-tab: one row per index, one column per (value, measure).  The
+    pivot values are given, so no extra pass is spent discovering them."""
+    return df.groupBy(*index).pivot(column, values).agg(*[m.alias(n) for n, m in measures.items()])
+
+
+def totals_and_shares(df: DataFrame, keys: list[str], category: str, measure: str,
+                      total_label: str = "ALL") -> DataFrame:
+    """Measure per key and category plus a margin row per key (category =
+    ``total_label``), each with its share of the key's total."""
+    g = df.groupBy(*keys, category).agg(F.sum(measure).alias(measure))
+    cube = df.groupBy(*keys).agg(F.sum(measure).alias(measure)).withColumn(category, F.lit(total_label))
+    rows = g.unionByName(cube)
+    total = F.sum(F.when(F.col(category) == total_label, F.col(measure))).over(Window.partitionBy(*keys))
+    return rows.withColumn("share", F.try_divide(F.col(measure).cast("double"), total.cast("double")))
+
+
+def transpose_metrics(df: DataFrame, period: str, metrics: list[str]) -> DataFrame:
+    """Monthly table to metric rows by period columns."""
+    long = df.unpivot(period, metrics, "metric", "value")
+    return long.groupBy("metric").pivot(period).agg(F.first("value"))
+
+
+def sort_report(df: DataFrame, order: list[tuple[str, bool]]) -> DataFrame:
+    """Multi-key sort; each item is (column, ascending)."""
+    return df.orderBy(*[F.col(c).asc_nulls_last() if asc else F.col(c).desc_nulls_last()
+                        for c, asc in order])

@@ -77,13 +77,14 @@ def normalize_ledger(ledger: DataFrame, loans: DataFrame, fx_daily: DataFrame,
     return n.select(*cols)
 
 
-def finished_loans(ledger: DataFrame, loans: DataFrame) -> DataFrame:
+def finished_loans(ledger: DataFrame, loans: DataFrame, mode: str = "all") -> DataFrame:
     """Loans whose every current instalment is paid (a null status is not
-    paid); the finish date is the last payment."""
+    paid), or with ``mode='any'`` whose any instalment is; the finish date is
+    the last payment."""
     cur = current_ledger(ledger, loans)
     paid = F.coalesce(norm_text("status") == "paid", F.lit(False))
     agg = cur.groupBy("loan_id").agg(
-        F.bool_and(paid).alias("_all_paid"),
+        (F.bool_and(paid) if mode == "all" else F.bool_or(paid)).alias("_all_paid"),
         F.max("paid_on").alias("finished_on_ledger"),
         F.countDistinct("instalment_no").cast("int").alias("instalments"))
     return agg.where("_all_paid").drop("_all_paid")

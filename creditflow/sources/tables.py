@@ -56,3 +56,27 @@ class TableSource:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.root, name)
         return self._cache[name]
+
+
+def define_view(spark: SparkSession, name: str, sql: str, params: dict | None = None) -> DataFrame:
+    """Register a named view from parameterised SQL (``:cut`` style markers
+    bound from ``params``), so views can stack on views."""
+    df = spark.sql(sql, args=params or {})
+    df.createOrReplaceTempView(name)
+    return df
+
+
+def extract_documents(df: DataFrame, json_col: str, fields: dict[str, tuple[str, str]]) -> DataFrame:
+    """Turn JSON text into typed columns.  ``fields`` maps output name to
+    (JSON path, type); ``{"$date": epoch_ms}`` values are read with type
+    ``epoch_ms`` and become timestamps.  Invalid documents give nulls."""
+    from pyspark.sql import functions as F
+    cols = []
+    for name, (path, typ) in fields.items():
+        raw = F.get_json_object(F.col(json_col), path)
+        if typ == "epoch_ms":
+            v = F.timestamp_millis(F.when(raw.rlike(r"^-?[0-9]+$"), raw.try_cast("bigint")))
+        else:
+            v = raw.try_cast(typ)
+        cols.append(v.alias(name))
+    return df.select("*", *cols)
