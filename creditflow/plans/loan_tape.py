@@ -237,17 +237,23 @@ def assemble_mortgage_tape(baseline: DataFrame, refreshed: DataFrame, new: DataF
         t = t.withColumn("collateral_usd", F.lit(None).cast("double"))
     missing = F.col("principal").cast("double") / COLLATERAL_DOWN_PAYMENT / COLLATERAL_USD_RATE
     t = t.withColumn("collateral_usd", F.coalesce(F.col("collateral_usd"), missing))
-    contract = Window.partitionBy("contract_id")
-    t = t.withColumn("_first_month", F.min(F.trunc("disbursed_on", "MM")).over(contract))
-    in_first = F.trunc("disbursed_on", "MM") == F.col("_first_month")
-    lent_first = F.sum(F.when(in_first, F.col("principal"))).over(contract)
+    # Per-contract figures come from grouped aggregates joined back rather
+    # than windows: a revolving contract with a large share of all loans is
+    # then pre-aggregated on every executor instead of sorted in one task.
+    month = F.trunc("disbursed_on", "MM")
+    first = t.groupBy("contract_id").agg(F.min(month).alias("_first_month"))
+    t = t.join(first, "contract_id", "left")
+    lent = (t.where(month == F.col("_first_month")).groupBy("contract_id")
+            .agg(F.sum("principal").alias("_lent_first")))
+    t = t.join(lent, "contract_id", "left")
+    lent_first = F.col("_lent_first")
     situation = F.coalesce(F.col("credit_situation"),
                            F.when(F.col("loan_type") == "mortgage", "secured").otherwise("unsecured"))
     return t.select(
         "*", F.try_divide(F.col("fees").cast("double"), F.col("principal").cast("double")).alias("fee_share"),
         (F.col("principal") - F.col("fees")).cast(MONEY).alias("net_principal"),
         F.try_divide(lent_first.cast("double") / LTV_USD_RATE, F.col("collateral_usd")).alias("ltv"),
-        situation.alias("credit_situation_final")).drop("_first_month")
+        situation.alias("credit_situation_final")).drop("_first_month", "_lent_first")
 
 
 def allocate_recoveries(loans: DataFrame, recoveries: DataFrame) -> DataFrame:
@@ -257,12 +263,13 @@ def allocate_recoveries(loans: DataFrame, recoveries: DataFrame) -> DataFrame:
     ``source`` ('collection' or 'legal') and ``amount``; each share is
     rounded to cents."""
     rec = recoveries.groupBy("contract_id", "source").agg(F.sum("amount").alias("amount"))
-    latest = F.max("disbursed_on").over(Window.partitionBy("contract_id"))
-    lo = loans.select("loan_id", "contract_id", "principal", "disbursed_on",
-                      (F.col("disbursed_on") == latest).alias("_newest"))
+    newest = loans.groupBy("contract_id").agg(F.max("disbursed_on").alias("_newest_on"))
+    lo = loans.select("loan_id", "contract_id", "principal", "disbursed_on").join(newest, "contract_id")
+    lo = lo.withColumn("_newest", F.col("disbursed_on") == F.col("_newest_on"))
     j = lo.join(rec, "contract_id")
     j = j.where((F.col("source") == "legal") | F.col("_newest"))
-    w = Window.partitionBy("contract_id", "source")
-    share = F.try_divide(F.col("principal").cast("double"), F.sum("principal").over(w).cast("double"))
+    weights = j.groupBy("contract_id", "source").agg(F.sum("principal").alias("_weight"))
+    j = j.join(weights, ["contract_id", "source"])
+    share = F.try_divide(F.col("principal").cast("double"), F.col("_weight").cast("double"))
     return j.select("loan_id", "contract_id", "source", "principal",
                     money(F.col("amount").cast("double") * share).alias("allocated"))
