@@ -466,9 +466,9 @@ def factoring_month_close(spark: SparkSession, root: str, period: int = PERIOD,
     snapshot is written (as a new version) only when the gate passes."""
     from creditflow.plans import snapshots as _snap
     t = TableSource(spark, root)
-    # The live panel feeds the history stand-in, the new month and the
-    # restatements: materialise it once in the shared checkpoint folder.
-    live = cut_lineage(_unified(t, _period_cut(period)))
+    # The unified panel is materialised once (in the checkpoint folder) and
+    # feeds the history stand-in, the new month and the restatements.
+    live = _unified(t, _period_cut(period))
     history = spark.read.parquet(history_path) if history_path else live.where(f"period < {period}")
     snap = _snap.close_factoring_month(history, live, period)
     violations = _snap.gate(_quality.check_required_dates(t.requests))

@@ -31,6 +31,7 @@ from creditflow.operators.fx import monthly_rates, with_monthly_rate
 from creditflow.operators.relational import union_tagged
 from creditflow.operators.running import cumulative_at_cuts
 from creditflow.operators.windows import first_per_key_flag
+from creditflow.session import cut_lineage
 from creditflow.plans.factoring import (decompose_payments, financed_amount, latest_notified_due_date,
                                         live_requests, parents_of_live, resolve_clones)
 
@@ -287,10 +288,14 @@ def unified_panel(online: DataFrame, offline: DataFrame, repurchased: DataFrame)
     channel are dropped (online and repurchase rows may share a code).  New
     and recurrent debtors and sellers are renumbered over operation-months by
     cut and disbursement date; rows without code or disbursement period go."""
-    others = online.select("code").unionByName(repurchased.select("code")).distinct()
-    off = offline.join(others, "code", "left_anti")
-    u = union_tagged([online, off, repurchased])
+    # The union feeds the duplicate test and two party aggregates; it is
+    # materialised once in the checkpoint folder so the channel panels (and
+    # their payment shuffles) are computed once, not once per consumer.
+    u = cut_lineage(union_tagged([online, offline, repurchased]))
     u = u.where(F.col("code").isNotNull() & F.col("disbursement_period").isNotNull())
+    others = u.where(F.col("channel") != "offline").select("code").distinct()
+    u = u.where(F.col("channel") != "offline").unionByName(
+        u.where(F.col("channel") == "offline").join(others, "code", "left_anti"))
     order = ["period", "disbursed_on", "code", "channel"]
     u = first_per_key_flag(u, "debtor_tax_id", order, "_first_debtor")
     u = first_per_key_flag(u, "seller_tax_id", order, "_first_seller")
