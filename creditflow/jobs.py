@@ -507,7 +507,10 @@ def commission_snapshot(spark: SparkSession, root: str, period: int = PERIOD,
                         history_path: str | None = None) -> DataFrame:
     from creditflow.plans import snapshots as _snap
     t = TableSource(spark, root)
-    live = cut_lineage(_with_commercial_owner(t, _unified(t, _period_cut(period))))
+    # The unified panel is already materialised; the owner joins on top of it
+    # are small, so they are planned twice (history and new month) rather
+    # than written out again.
+    live = _with_commercial_owner(t, _unified(t, _period_cut(period)))
     history = spark.read.parquet(history_path) if history_path else live.where(f"period < {period}")
     return _snap.commission_snapshot(history, live, period, COMMISSION_LAYOUT)
 
@@ -665,7 +668,7 @@ def allocate_recoveries(spark: SparkSession, root: str, as_of=AS_OF) -> DataFram
     t = TableSource(spark, root)
     wl = (t.watch_lists.where((F.col("list_type") == "write_off") & F.col("contract_id").isNotNull())
           .groupBy("contract_id").agg(F.min(period_start("period")).alias("_wo_on")))
-    cur = _ledger.current_ledger(t.ledger, t.loans).join(F.broadcast(wl), "contract_id")
+    cur = _ledger.current_ledger(t.ledger, t.loans).join(wl, "contract_id")
     after = cur.where(F.col("paid_on") >= F.col("_wo_on"))
     coll = after.groupBy("contract_id").agg(F.sum(F.coalesce("total_paid", F.lit(0)) - F.coalesce(
         "penalty_paid", F.lit(0))).alias("amount")).withColumn("source", F.lit("collection"))

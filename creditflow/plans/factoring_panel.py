@@ -66,7 +66,10 @@ def operation_status(panel: DataFrame, watch_lists: DataFrame,
           .groupBy("code").agg(F.min("period").alias("_wo_period")))
     fg = (_lists(watch_lists, "forgiven").where(F.col("code").isNotNull())
           .groupBy("code").agg(F.min("period").alias("_fg_period")))
-    j = panel.join(F.broadcast(wo), "code", "left").join(F.broadcast(fg), "code", "left")
+    # The lists grow with the book, so they carry no broadcast hint: the
+    # planner broadcasts them only while their size estimate (bounded by the
+    # files read) is under the broadcast threshold, else it shuffles.
+    j = panel.join(wo, "code", "left").join(fg, "code", "left")
     closed_now = F.coalesce(F.col("period") == F.col("_closed_period"), F.lit(False))
     repaid = ((F.col("period") >= policy_start)
               & (F.abs(F.col("financed") - F.col("capital_paid")) < 1))
@@ -107,11 +110,11 @@ def flag_judicial(panel: DataFrame, watch_lists: DataFrame, by_period: bool) ->
         clean_tax_id("debtor_tax_id").alias("_case_debtor"), "period")
     if by_period:
         cases = cases.select("_case_debtor", F.col("period").alias("_case_period")).distinct()
-        j = panel.join(F.broadcast(cases), (F.col("debtor_tax_id") == F.col("_case_debtor"))
+        j = panel.join(cases, (F.col("debtor_tax_id") == F.col("_case_debtor"))
                        & (F.col("period") == F.col("_case_period")), "left")
     else:
         cases = cases.select("_case_debtor").distinct()
-        j = panel.join(F.broadcast(cases), F.col("debtor_tax_id") == F.col("_case_debtor"), "left")
+        j = panel.join(cases, F.col("debtor_tax_id") == F.col("_case_debtor"), "left")
     judicial = F.col("_case_debtor").isNotNull() & (F.col("dpd") > JUDICIAL_DPD)
     return j.withColumn("judicial", judicial).drop("_case_debtor", "_case_period")
 

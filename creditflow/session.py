@@ -40,12 +40,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
 
     On a cluster the folder is set by the deployment and must be shared
-    storage.  Only when it is unset (a local run or a test) is a fresh local
-    folder created and registered.
+    storage; a cluster session without it is an error, since a folder local
+    to one machine would not survive the loss of an executor.  Only a local
+    session (a single-machine run or a test) gets a fresh folder of its own.
     """
     sc = spark.sparkContext
     current = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not current:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
         current = tempfile.mkdtemp(prefix="creditflow-ckpt-")
     sc.setCheckpointDir(current)
     return current
