@@ -87,24 +87,35 @@ def operations_base(requests: DataFrame, deals: DataFrame) -> DataFrame:
     return out.withColumn("commission_net", net_of_vat("commission"))
 
 
+def with_disbursement_date(ops: DataFrame, requests: DataFrame, deals: DataFrame,
+                           out: str = "disbursed_on") -> DataFrame:
+    """Add the disbursement date to operation rows (with ``code``,
+    ``parent_code``, ``disbursed_at`` and ``planned_disbursement_at``): the
+    own instant, else the parent's, else the CRM's date of the operation or
+    of its parent, else the planned instants.  The dates are added as
+    columns of ``ops`` itself, so callers keep one copy of their rows."""
+    crm = (deals.where(F.col("auction_code").isNotNull()).groupBy("auction_code")
+           .agg(F.min("disbursed_on").alias("_crm_on")))
+    own = ops.join(crm.withColumnRenamed("auction_code", "code"), "code", "left")
+    parent = requests.select(F.col("code").alias("parent_code"),
+                             F.col("disbursed_at").alias("_p_disbursed_at"),
+                             F.col("planned_disbursement_at").alias("_p_planned"))
+    parent = parent.join(crm.select(F.col("auction_code").alias("parent_code"),
+                                    F.col("_crm_on").alias("_p_crm_on")), "parent_code", "left")
+    j = own.join(parent, "parent_code", "left")
+    on = F.coalesce(local_date("disbursed_at"), local_date("_p_disbursed_at"), F.col("_crm_on"),
+                    F.col("_p_crm_on"), local_date("planned_disbursement_at"), local_date("_p_planned"))
+    return j.withColumn(out, on).drop("_crm_on", "_p_disbursed_at", "_p_planned", "_p_crm_on")
+
+
 def resolve_clones(requests: DataFrame, deals: DataFrame) -> DataFrame:
     """Disbursement date of each live operation, inheriting from the parent
     and from the CRM for split operations; parents of live children are
     removed."""
     live = live_requests(requests).join(parents_of_live(requests), "code", "left_anti")
-    crm = (deals.where(F.col("auction_code").isNotNull()).groupBy("auction_code")
-           .agg(F.min("disbursed_on").alias("crm_on")))
     own = live.select("code", "parent_code", "disbursed_at", "planned_disbursement_at")
-    own = own.join(crm.withColumnRenamed("auction_code", "code"), "code", "left")
-    parent = requests.select(F.col("code").alias("parent_code"),
-                             F.col("disbursed_at").alias("p_disbursed_at"),
-                             F.col("planned_disbursement_at").alias("p_planned"))
-    parent = parent.join(crm.select(F.col("auction_code").alias("parent_code"),
-                                    F.col("crm_on").alias("p_crm_on")), "parent_code", "left")
-    j = own.join(parent, "parent_code", "left")
-    on = F.coalesce(local_date("disbursed_at"), local_date("p_disbursed_at"), F.col("crm_on"),
-                    F.col("p_crm_on"), local_date("planned_disbursement_at"), local_date("p_planned"))
-    return j.select("code", "parent_code", on.alias("disbursed_on"),
+    j = with_disbursement_date(own, requests, deals)
+    return j.select("code", "parent_code", "disbursed_on",
                     F.col("parent_code").isNotNull().alias("is_clone"))
 
 

@@ -33,7 +33,7 @@ from creditflow.operators.running import cumulative_at_cuts
 from creditflow.operators.windows import first_per_key_flag
 from creditflow.session import cut_lineage
 from creditflow.plans.factoring import (decompose_payments, financed_amount, latest_notified_due_date,
-                                        live_requests, parents_of_live, resolve_clones)
+                                        live_requests, parents_of_live, with_disbursement_date)
 
 DEFAULT_AS_OF = dt.date(2025, 12, 31)
 # From this period an operation whose capital is repaid to within one unit
@@ -154,14 +154,11 @@ def online_panel(requests: DataFrame, headers: DataFrame, payments: DataFrame, n
     replaces the original due date.
     """
     a = _date_lit(as_of)
-    if deals is not None:
-        dates = resolve_clones(requests, deals).select("code", "disbursed_on")
-    else:
-        dates = resolve_clones(requests, requests.sparkSession.createDataFrame(
-            [], "auction_code string, disbursed_on date")).select("code", "disbursed_on")
+    if deals is None:
+        deals = requests.sparkSession.createDataFrame([], "auction_code string, disbursed_on date")
     live = live_requests(requests).join(parents_of_live(requests), "code", "left_anti")
     confirming = F.col("product") == "confirming"
-    ops = live.join(dates, "code").where(F.col("disbursed_on").isNotNull()).select(
+    ops = with_disbursement_date(live, requests, deals).where(F.col("disbursed_on").isNotNull()).select(
         "code", "request_id", "product", "currency", "due_date", "disbursed_on",
         clean_tax_id(F.when(confirming, F.col("company_tax_id")).otherwise(F.col("third_party_tax_id"))).alias("debtor_tax_id"),
         F.when(confirming, F.col("company_name")).otherwise(F.col("third_party_name")).alias("debtor_name"),
@@ -175,16 +172,20 @@ def online_panel(requests: DataFrame, headers: DataFrame, payments: DataFrame, n
     pay = decompose_payments(payments).join(h, "header_id").join(
         ops.select("request_id", "code", F.col("disbursed_on").alias("_start")), "request_id")
     pay = pay.where(F.col("paid_on").isNotNull() & (F.col("paid_on") >= F.col("_start")))
-    # Closing dates need no de-duplication (a maximum ignores copies), so
-    # they come from the raw payments without the shuffle that
-    # de-duplication costs.
-    raw = (payments.select("header_id", local_date("paid_at").alias("paid_on")).join(h, "header_id")
-           .join(ops.select("request_id", "code", F.col("disbursed_on").alias("_start")), "request_id")
-           .where(F.col("paid_on").isNotNull() & (F.col("paid_on") >= F.col("_start"))))
-    closes = (raw.groupBy("code").agg(F.max("paid_on").alias("_last_paid"),
-                                      F.max(F.col("_finished").cast("int")).alias("_fin")))
-    ops = ops.join(closes, "code", "left").withColumn(
-        "_closed_on", F.when(F.col("_fin") == 1, F.col("_last_paid")))
+    # The closing date is the last payment on or after disbursement when a
+    # finished header paid on or after it.  Both follow from two maxima per
+    # request (any payment, payments under finished headers) compared with
+    # the start, so they need neither the operations nor de-duplication (a
+    # maximum ignores copies): one partial aggregate over raw payments.
+    raw = (payments.select("header_id", local_date("paid_at").alias("paid_on"))
+           .where(F.col("paid_on").isNotNull()).join(h, "header_id"))
+    closes = raw.groupBy("request_id").agg(
+        F.max("paid_on").alias("_last_any"),
+        F.max(F.when(F.col("_finished"), F.col("paid_on"))).alias("_last_fin"))
+    ops = ops.join(closes, "request_id", "left")
+    ops = ops.withColumn("_closed_on", F.when(
+        F.coalesce(F.col("_last_fin") >= F.col("disbursed_on"), F.lit(False)),
+        F.col("_last_any"))).drop("_last_any", "_last_fin")
     ops = ops.withColumn("_closed_period", period_of("_closed_on"))
     skel = expand_active_months(ops, "disbursed_on", "_closed_on", a)
     ev = pay.select("code", period_of("paid_on").alias("period"), "paid_at", "new_capital",
