@@ -251,11 +251,12 @@ def _one_deal_per_code(deals: DataFrame) -> DataFrame:
     """If any deal of a code is closed, its deals in other stages are
     superseded; then keep the smallest deal id per code."""
     d = deals.where(F.col("auction_code").isNotNull()).withColumn("_code", F.trim("auction_code"))
-    closed = d.where(norm_text("stage") == "closed").select("_code").distinct()
-    d = d.join(closed.withColumn("_has_closed", F.lit(True)), "_code", "left")
-    d = d.where(~F.coalesce("_has_closed", F.lit(False)) | (norm_text("stage") == "closed"))
-    first = d.groupBy("_code").agg(F.min("deal_id").alias("deal_id"))
-    return d.join(first, ["_code", "deal_id"]).drop("_code", "_has_closed")
+    # One grouped aggregate picks the kept deal: the smallest closed deal id
+    # when the code has a closed deal, else the smallest deal id.
+    first = d.groupBy("_code").agg(F.coalesce(
+        F.min(F.when(norm_text("stage") == "closed", F.col("deal_id"))),
+        F.min("deal_id")).alias("deal_id"))
+    return d.join(first, ["_code", "deal_id"]).drop("_code")
 
 
 def offline_panel(deals: DataFrame, watch_lists: DataFrame, fx_daily: DataFrame,
