@@ -21,7 +21,8 @@ from creditflow.llm.words import rolling_hash, text_blocks, word_spans
 SAMPLE_ROWS = 8_192  # labelled documents to learn from, at most
 SLOTS = 1 << 22
 BEGINNINGS = (4, 6)  # bytes
-ALPHA, BETA, L1, L2, PASSES = 0.1, 1.0, 1.0, 1.0, 3
+LEAST_TEXTS = 3  # features of fewer sampled texts are left out
+ALPHA, BETA, L1, L2, PASSES = 3.0, 1.0, 4.0, 0.1, 5
 
 _bytes = np.arange(256)
 _letters = (_bytes >= 128) | np.isin(_bytes, np.frombuffer(b"0123456789abcdefghijklmnopqrstuvwxyz", np.uint8))
@@ -57,6 +58,9 @@ def distinct(pairs: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np
 def fit(slots: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
     """Slots with a weight, their weights, and the constant term.  Each document is one step; the
     weight of a slot depends on the gradients it has seen."""
+    seen = np.bincount(np.concatenate([[0], *slots]).astype(np.int64), minlength=SLOTS + 1) >= LEAST_TEXTS
+    seen[SLOTS] = True
+    slots = [i[seen[i]] for i in slots]
     z, n = np.zeros(SLOTS + 1), np.zeros(SLOTS + 1)  # the last slot is the constant term
 
     def weights(i: np.ndarray) -> np.ndarray:
