@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -24,35 +26,49 @@ FORMAT = {
     "parquet.page.size": str(256 << 10),
     "parquet.page.row.count.limit": "1000",
 }
-CACHED = 400_000  # pieces of text whose ids a worker remembers
-_BREAK = re.compile(r"(?<=\S) (?=\S)")
+CACHED = 250_000  # pieces of text whose ids a worker remembers, twice
+_RARE_SPACE = re.compile(r"[^\S \n]|\0")
 _encoders: dict[str, Encoder] = {}
 
 
 class Encoder:
     """Ids of texts from a byte-level BPE tokenizer file of the tokenizers library.
 
-    Such a tokenizer never joins across a single space between two words, so a text is
-    encoded piece by piece and ids of pieces seen before are reused."""
+    Such a tokenizer never joins across a single space or line end between two words, nor a
+    letter with a stop or comma after it.  Texts are cut there, and ids of pieces seen before
+    are reused; other texts are encoded whole."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        split = [[first, *(" " + p for p in rest)] for first, *rest in map(_BREAK.split, texts)]
-        if len(self.known) > CACHED:
-            self.known.clear()
-        known = self.known
-        new = list({p for pieces in split for p in pieces if p not in known})
-        for at in range(0, len(new), 10_000):
-            part = new[at:at + 10_000]
-            for piece, code in zip(part, self.tokenizer.encode_batch(part, add_special_tokens=False)):
-                known[piece] = np.array(code.ids, "<u4").tobytes()
-        return [b"".join(map(known.__getitem__, pieces)) for pieces in split]
+        known, before = self.known, self.before
+        split = [[] if _RARE_SPACE.search(t) or any(run in t for run in ("  ", " \n", "\n ", "\n\n"))
+                 else t.replace(" ", "\0 ").replace("\n", "\0\n").split("\0") for t in texts]
+        found = [[*map(known.get, pieces)] for pieces in split]
+        new = {p for pieces, ids in zip(split, found) for p, i in zip(pieces, ids) if i is None}
+        for piece in [p for p in new if p in before]:
+            known[piece] = before[piece]
+            new.remove(piece)
+        closed = [p for p in new if p[-1:] in (".", ",") and p[-2:-1].isalpha()]
+        new.difference_update(closed)
+        new.update(part for p in closed for part in (p[:-1], p[-1]) if part not in known)
+        for part in batched(new, 10_000):
+            for piece, code in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+                known[piece] = array("I", code.ids).tobytes()
+        for piece in closed:
+            known[piece] = known[piece[:-1]] + known[piece[-1]]
+        out = [b"".join([known[p] if i is None else i for p, i in zip(pieces, ids)]) if pieces
+               else array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+               for text, pieces, ids in zip(texts, split, found)]
+        if len(known) > CACHED:
+            self.known, self.before = {}, known
+        return out
 
 
 def encoder(path: str) -> Encoder:
