@@ -7,7 +7,8 @@ overlap merge into maximal intervals, which are removed.
 Windows travel to be counted in sorted blocks of packed hashes, one per hash range,
 instead of one row each.  Each block of documents first settles its own repeats: only the
 document with the smallest id asks for a window, so a passage that many documents share
-reaches its hash range once a block, not once a document.
+reaches its hash range once a block, not once a document.  The answers travel the same way,
+packed for groups of documents.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,8 +59,13 @@ def _firsts(hashes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return hashes[distinct], ids[distinct], new[distinct]
 
 
+def doc_group(ids: np.ndarray, groups: int) -> np.ndarray:
+    """Group of each id; ``remove_repeats`` states the same for a column."""
+    return (ids ^ (ids >> 16)) % groups
+
+
 def repeated_windows(docs: DataFrame, window: int, ranges: int) -> DataFrame:
-    """``doc_id`` and packed hashes of its repeated windows; several rows a document."""
+    """Packed pairs of window hash and id of a document that repeats it, by ``doc_group`` of the id."""
     width = np.uint64(-(-2**64 // ranges))
 
     def rows(hashes: np.ndarray, ids: np.ndarray, to: np.ndarray, known: bool) -> pa.RecordBatch:
@@ -98,16 +105,17 @@ def repeated_windows(docs: DataFrame, window: int, ranges: int) -> DataFrame:
         h, d, first = _firsts(*(x.view(np.int64) if k else x for k, x in enumerate(np.concatenate(asked, axis=1))))
         later = np.stack([h[~first], d[~first].view(np.uint64)])
         h, d = np.concatenate([later, *found], axis=1)
-        order = np.argsort(d, kind="stable")
-        h, d = h[order], d[order]
-        cuts = np.flatnonzero(np.concatenate(([True], d[1:] != d[:-1], [True]))) if len(d) else np.zeros(1, int)
-        return pa.table({"doc_id": pa.array(d[cuts[:-1]].view(np.int64)),
-                         "repeated": pa.array([h[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())})
+        to = doc_group(d.view(np.int64), ranges)
+        order = np.lexsort((d, to))
+        h, d, to = h[order], d[order], to[order]
+        cuts = np.flatnonzero(np.concatenate(([True], to[1:] != to[:-1], [True]))) if len(d) else np.zeros(1, int)
+        return pa.table({"doc_group": pa.array(to[cuts[:-1]]),
+                         "repeated": pa.array([packed(h[a:b], d[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary())})
 
     return (
         docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
         .mapInArrow(ask, "range int, known boolean, windows binary")
-        .groupBy("range").applyInArrow(answer, "doc_id long, repeated binary")
+        .groupBy("range").applyInArrow(answer, "doc_group long, repeated binary")
     )
 
 
@@ -121,45 +129,49 @@ def remove_repeats(docs: DataFrame, window: int = 13, doc_id: str = "doc_id", te
     taken for the same if their 64-bit hashes agree, for n windows with a chance of about
     n * n / 2**65.
     """
-    docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = repeated_windows(docs, window, 4 * tasks).groupBy("doc_id").agg(F.collect_list("repeated").alias("repeated"))
-
-    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            repeated = batch["repeated"]
-            for row, end, data, offsets in text_blocks(batch["text"]):
-                hashes, of, at, starts, ends = window_hashes(data, offsets, window)
-                first = np.searchsorted(starts, offsets)
-                marks = np.zeros(len(starts) + 1, np.int64)
-                bounds = np.searchsorted(of, np.arange(end - row + 1))
-                for i in range(end - row):
-                    if repeated[row + i].is_valid:
-                        own = slice(bounds[i], bounds[i + 1])
-                        known = np.frombuffer(b"".join(repeated[row + i].as_py()), np.uint64)
-                        hit = at[own][np.isin(hashes[own], known)]
-                        np.add.at(marks, hit, 1)
-                        np.add.at(marks, hit + window, -1)
-                gone = np.cumsum(marks)[:-1] > 0
-                raw = data.tobytes()
-                kept, spans = [], []
-                for a, b in zip(first, first[1:]):
-                    lost = np.concatenate(([False], gone[a:b], [False]))
-                    edges = np.flatnonzero(lost[1:] != lost[:-1]).tolist()
-                    spans.append([{"start": s, "end": e} for s, e in zip(edges[::2], edges[1::2])])
-                    words = raw[offsets[len(kept)]:offsets[len(kept) + 1]].split()
-                    for s, e in zip(edges[-2::-2], edges[::-2]):
-                        del words[s:e]
-                    kept.append(b" ".join(words))
-                yield pa.record_batch({
-                    "doc_id": batch["doc_id"][row:end], "n_words": pa.array(np.diff(first).astype(np.int64)),
-                    "removed": pa.array(spans, pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))),
-                    "n_removed": pa.array(np.add.reduceat(np.append(gone, False).astype(np.int64), first[:-1])
-                                          * (np.diff(first) > 0)),
-                    "kept_text": pa.array(kept, pa.binary()).cast(pa.string())})
-
-    return (
-        docs.withColumn("text", F.col("text").cast("binary")).join(found, "doc_id", "left")
-        .mapInArrow(clean, f"doc_id {dict(docs.dtypes)['doc_id']}, n_words long, "
-                           "removed array<struct<start:int,end:int>>, n_removed long, kept_text string")
-    )
+    groups = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) + 1
+    docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("binary").alias("text"))
+    found = repeated_windows(docs, window, groups)
+
+    def clean(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        pairs = [np.zeros((2, 0), np.uint64), *(np.stack(unpacked(a, 2)) for a in answers["repeated"].to_pylist())]
+        hashes, ids = np.concatenate(pairs, axis=1)
+        order = np.argsort(ids.view(np.int64), kind="stable")
+        hashes, ids = hashes[order], ids.view(np.int64)[order]
+        return pa.concat_tables(without(batch["doc_id"], batch["text"], hashes, ids) for batch in texts.to_batches())
+
+    def without(doc: pa.Array, text: pa.Array, hashes: np.ndarray, ids: np.ndarray) -> pa.Table:
+        """Texts less the windows in ``hashes``, which are sorted by the ``ids`` they belong to."""
+        known = pc.fill_null(doc, 0).to_numpy()
+        low, high = (np.where(doc.is_valid(), np.searchsorted(ids, known, side), 0) for side in ("left", "right"))
+        n_words, spans, kept = [], [], []
+        for row, end, data, offsets in text_blocks(text):
+            own, of, at, starts, _ = window_hashes(data, offsets, window)
+            first = np.searchsorted(starts, offsets)
+            bounds = np.searchsorted(of, np.arange(end - row + 1))
+            raw = data.tobytes()
+            for i in range(end - row):
+                words = raw[offsets[i]:offsets[i + 1]].split()
+                n_words.append(len(words))
+                edges = []
+                if low[row + i] < high[row + i]:
+                    mine = slice(bounds[i], bounds[i + 1])
+                    hit = at[mine][np.isin(own[mine], hashes[low[row + i]:high[row + i]])] - first[i]
+                    marks = np.zeros(len(words) + 2, np.int64)
+                    marks[hit + 1] += 1
+                    marks[hit + window + 1] -= 1
+                    edges = np.flatnonzero(np.diff(np.cumsum(marks) > 0)).tolist()
+                spans.append([{"start": a, "end": b} for a, b in zip(edges[::2], edges[1::2])])
+                for a, b in zip(edges[-2::-2], edges[::-2]):
+                    del words[a:b]
+                kept.append(b" ".join(words))
+        return pa.table({
+            "doc_id": doc, "n_words": pa.array(n_words, pa.int64()),
+            "removed": pa.array(spans, pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))),
+            "n_removed": pa.array([sum(s["end"] - s["start"] for s in x) for x in spans], pa.int64()),
+            "kept_text": pa.array(kept, pa.binary()).cast(pa.string())})
+
+    place = F.coalesce("doc_id", F.xxhash64("text"))
+    place = F.pmod(place.bitwiseXOR(F.shiftright(place, 16)), F.lit(groups)).alias("doc_group")
+    return docs.groupBy(place).cogroup(found.groupBy("doc_group")).applyInArrow(
+        clean, "doc_id long, n_words long, removed array<struct<start:int,end:int>>, n_removed long, kept_text string")
