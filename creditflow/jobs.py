@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -187,7 +188,7 @@ def tape_write_offs(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
 def tape_upsert(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Upsert the ledger (newest load per loan) and write it as a table."""
     t = TableSource(spark, root)
-    path = out or work_path(spark, "tape_ledger")
+    path = out or work_path(spark, f"tape_ledger-{uuid.uuid4().hex}")
     _ledger.tape_upsert(t.ledger).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select(
         "loan_id", "instalment_no", "loaded_at", "due_on", "paid_on", "principal_due",
@@ -203,7 +204,7 @@ def ledger_load_replace(spark: SparkSession, root: str, out: str | None = None,
     from pyspark.sql import functions as F
     from creditflow.functions.dates import local_date
     t = TableSource(spark, root)
-    path = out or work_path(spark, "ledger_history")
+    path = out or work_path(spark, f"ledger_history-{uuid.uuid4().hex}")
     rows = t.ledger.withColumn("load_day", local_date("loaded_at"))
     if load_day is not None:
         rows = rows.where(F.col("load_day") == F.lit(load_day))
@@ -429,7 +430,7 @@ def online_factoring_panel(spark: SparkSession, root: str, as_of=AS_OF) -> DataF
 def offline_factoring_panel(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     from creditflow.plans import factoring_panel as _fp
     t = TableSource(spark, root)
-    return _fp.offline_panel(t.deals, t.watch_lists, t.fx_daily, None, as_of)
+    return _fp.offline_panel(t.deals, t.watch_lists, t.fx_daily, t.requests, as_of)
 
 
 def repurchase_panel(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
@@ -441,7 +442,7 @@ def repurchase_panel(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
 def _unified(t: TableSource, as_of) -> DataFrame:
     from creditflow.plans import factoring_panel as _fp
     online = _online(t, as_of)
-    offline = _fp.offline_panel(t.deals, t.watch_lists, t.fx_daily, None, as_of)
+    offline = _fp.offline_panel(t.deals, t.watch_lists, t.fx_daily, t.requests, as_of)
     rep = _fp.repurchase_panel(t.deals, t.watch_lists, t.fx_daily, as_of)
     return _fp.unified_panel(online, offline, rep)
 
@@ -541,7 +542,7 @@ def _lending_close_rows(t: TableSource, as_of) -> DataFrame:
 
 def investor_fees(spark: SparkSession, root: str) -> DataFrame:
     t = TableSource(spark, root)
-    return _ftape.investor_fees(t.requests, t.fx_daily)
+    return _ftape.investor_fees(t.requests, t.investor_payouts, t.fx_daily)
 
 
 def factoring_tape_loans(spark: SparkSession, root: str, period: int = PERIOD) -> DataFrame:
@@ -775,7 +776,7 @@ def funding_attribution(spark: SparkSession, root: str, as_of=AS_OF) -> DataFram
 
 def debtor_position(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     t = TableSource(spark, root)
-    return _reports.debtor_position(t.requests, t.bids, t.payments, t.payment_headers, as_of)
+    return _reports.debtor_position(t.requests, t.payment_headers, t.bids, t.investor_payouts, t.deals, as_of)
 
 
 def financing_cost_invoices(spark: SparkSession, root: str) -> DataFrame:

@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 from creditflow.functions.common import as_col, money
 from creditflow.functions.dates import period_of
 
-# Months a rate is carried forward past the last quoted month.
-CARRY_FORWARD_MONTHS = 120
-
 
 def month_end_fx(fx_daily: DataFrame) -> DataFrame:
     """Last non-zero daily rate of each month: ``period``, ``cut``, ``rate``.
@@ -31,14 +28,14 @@ def month_end_fx(fx_daily: DataFrame) -> DataFrame:
                            F.col("rate").cast("decimal(12,6)").alias("rate"))
 
 
-def monthly_rates(fx_daily: DataFrame, carry_months: int = CARRY_FORWARD_MONTHS) -> DataFrame:
+def monthly_rates(fx_daily: DataFrame) -> DataFrame:
     """Dense monthly rate table: every month from the first quoted month to
-    ``carry_months`` after the last one, each with the month-end rate of the
+    the last one, each with the month-end rate of the
     latest month (itself or earlier) that has a quote."""
     me = month_end_fx(fx_daily)
     bounds = me.agg(F.min("cut").alias("lo"), F.max("cut").alias("hi"))
     spine = bounds.select(F.explode(F.sequence(
-        F.trunc("lo", "MM"), F.add_months(F.trunc("hi", "MM"), carry_months),
+        F.trunc("lo", "MM"), F.trunc("hi", "MM"),
         F.expr("INTERVAL 1 MONTH"))).alias("m")).select(period_of("m").alias("period"))
     w = Window.orderBy("period").rowsBetween(Window.unboundedPreceding, 0)
     dense = spine.join(me.select("period", "rate"), "period", "left")
@@ -48,10 +45,14 @@ def monthly_rates(fx_daily: DataFrame, carry_months: int = CARRY_FORWARD_MONTHS)
 
 def with_monthly_rate(df: DataFrame, period: Column | str, rates: DataFrame,
                       out: str = "rate") -> DataFrame:
-    """Attach the dense monthly rate of ``period`` (broadcast: bounded size)."""
+    """Attach the dense monthly rate of ``period`` (broadcast: bounded size).
+    Months after the last quoted one take its rate, however late they are."""
     r = rates.select(F.col("period").alias("_fx_period"), F.col("rate").alias(out))
-    return (df.join(F.broadcast(r), as_col(period) == F.col("_fx_period"), "left")
-              .drop("_fx_period"))
+    last = r.select(F.max("_fx_period")).scalar()
+    month = F.when(as_col(period).isNotNull(), F.least(as_col(period), last))
+    return (df.withColumn("_fx_month", month)
+              .join(F.broadcast(r), F.col("_fx_month") == F.col("_fx_period"), "left")
+              .drop("_fx_period", "_fx_month"))
 
 
 def to_pen(amount, currency, rate) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditflow.functions.common import MONEY, money
+from creditflow.functions.common import MONEY, money, norm_text
 from creditflow.functions.dates import local_date, period_of
 from creditflow.functions.finance import accrue_interest, implied_days
 from creditflow.operators.fx import monthly_rates, to_pen, with_monthly_rate
@@ -91,31 +91,17 @@ def tape_payments(payments: DataFrame, headers: DataFrame, requests: DataFrame,
                     to_pen(F.col("amount"), F.col("_op_currency"), F.col("_rate")).alias("amount_pen"))
 
 
-# Income tax withheld on the investors' success fee, as a share of the fee.
-SUCCESS_FEE_WITHHOLDING = 0.5
-
-
-def investor_fees(requests: DataFrame, fx_daily: DataFrame | None = None) -> DataFrame:
-    """Success fee and withheld tax per live operation.
-
-    The success fee is the financing cost kept above the investors' return
-    (principal compounded at the investor rate over the term), floored at 0;
-    half of it is withheld as income tax.  With ``fx_daily`` PEN amounts use
-    the rate of the month the investors are paid (the due month).
-    """
-    r = live_requests(requests).where(F.col("disbursed_at").isNotNull() & F.col("due_date").isNotNull())
-    r = r.select("code", "currency", "due_date", "financing_total", "financing_cost",
-                 term_days().alias("days"), "investor_rate")
-    investor_return = accrue_interest("financing_total", "investor_rate", "days")
-    fee = F.greatest(F.col("financing_cost") - investor_return, F.lit(0)).cast(MONEY)
-    r = r.select("*", fee.alias("success_fee"))
-    r = r.select("*", money(F.col("success_fee") * SUCCESS_FEE_WITHHOLDING).alias("withheld_tax"))
-    if fx_daily is None:
-        return r.select("code", "currency", "success_fee", "withheld_tax")
-    r = with_monthly_rate(r, period_of("due_date"), monthly_rates(fx_daily), "_rate")
-    return r.select("code", "currency", "success_fee", "withheld_tax",
-                    to_pen(F.col("success_fee"), F.col("currency"), F.col("_rate")).alias("success_fee_pen"),
-                    to_pen(F.col("withheld_tax"), F.col("currency"), F.col("_rate")).alias("withheld_tax_pen"))
+def investor_fees(requests: DataFrame, payouts: DataFrame, fx_daily: DataFrame) -> DataFrame:
+    """Success fee and withheld tax of each operation that paid its investors, with PEN
+    amounts at the rate of the month of the last payout.  Cancelled operations are left out."""
+    paid = payouts.groupBy("request_id").agg(
+        F.max("currency").alias("currency"), period_of(F.max("paid_on")).alias("paid_period"),
+        *[F.coalesce(F.sum(c), F.lit(0)).cast(MONEY).alias(c) for c in ("success_fee", "withheld_tax")])
+    live = requests.where(norm_text("status") != "cancelled").select("request_id", "code")
+    r = with_monthly_rate(live.join(paid, "request_id"), "paid_period", monthly_rates(fx_daily), "_rate")
+    return r.select("code", "currency", "paid_period", "success_fee", "withheld_tax",
+                    *[to_pen(F.col(c), F.col("currency"), F.col("_rate")).cast(MONEY).alias(f"{c}_pen")
+                      for c in ("success_fee", "withheld_tax")])
 
 
 def tape_loans(requests: DataFrame, headers: DataFrame, payments: DataFrame, fx_daily: DataFrame,

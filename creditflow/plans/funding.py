@@ -59,7 +59,7 @@ def funding_attribution(panel: DataFrame, mix: DataFrame, deals: DataFrame,
            .groupBy(F.col("auction_code").alias("code"))
            .agg(F.min_by(norm_text("funding_source"), "deal_id").alias("_source")))
     j = panel.join(shares, "code", "left").join(src, "code", "left")
-    default = F.when(F.col("channel") == "platform", "crowd").otherwise("fund")
+    default = F.when(F.col("channel") == "online", "crowd").otherwise("fund")
     fallback = F.coalesce(
         F.when(F.col("_source").contains("fond") | F.col("_source").contains("fund"), "fund")
          .when(F.col("_source").contains("propio") | F.col("_source").contains("own"), "own")

@@ -199,7 +199,7 @@ def mortgage_tape_loans(loans: DataFrame, normalized: DataFrame, as_of=DEFAULT_A
         F.max(F.when(paid, F.col("paid_on"))).alias("_last_paid"),
         F.sum("instalment").alias("_instalments"),
         F.max_by(F.struct("balance", "principal"), "instalment_no").alias("_last"),
-        F.bool_and(F.coalesce(paid, F.lit(False))).alias("_all_paid"),
+        F.bool_and(F.coalesce(paid & (norm_text("status") == "paid"), F.lit(False))).alias("_all_paid"),
         F.sum(F.when(~F.coalesce(paid, F.lit(False)), zero_if_null("interest"))).alias("_unpaid_interest"),
         F.sum(F.when(~F.coalesce(paid, F.lit(False)) & (F.col("due_on") <= a), zero_if_null("principal")))
          .alias("_overdue_principal"))
@@ -235,7 +235,8 @@ def assemble_mortgage_tape(baseline: DataFrame, refreshed: DataFrame, new: DataF
         t = t.join(collateral, "loan_id", "left")
     else:
         t = t.withColumn("collateral_usd", F.lit(None).cast("double"))
-    missing = F.col("principal").cast("double") / COLLATERAL_DOWN_PAYMENT / COLLATERAL_USD_RATE
+    missing = (F.col("principal").cast("double") / COLLATERAL_DOWN_PAYMENT
+               / F.when(F.col("currency") == "USD", 1.0).otherwise(COLLATERAL_USD_RATE))
     t = t.withColumn("collateral_usd", F.coalesce(F.col("collateral_usd"), missing))
     # Per-contract figures come from grouped aggregates joined back rather
     # than windows: a revolving contract with a large share of all loans is

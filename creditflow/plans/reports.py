@@ -141,12 +141,12 @@ def exposure_by_segment(requests: DataFrame, companies: DataFrame, bureau: DataF
     """Open exposure (amount financed of disbursed, not yet finished
     operations) by the debtor's company-ranking band, bureau rating, sector
     group and economic group, with default labels for the unranked, unrated
-    and ungrouped.  One grouping-sets aggregate: one row per dimension and
-    segment."""
+    and ungrouped.  One grouping-sets aggregate: one row per dimension,
+    segment and currency."""
     from creditflow.functions.finance import RANKING_EDGES
     from creditflow.plans.companies import latest_company, sector_group
     open_ops = with_parties(requests.where(F.col("status") == "disbursed"))
-    open_ops = open_ops.select("code", "debtor_tax_id", financed_amount().alias("financed"))
+    open_ops = open_ops.select("code", "debtor_tax_id", "currency", financed_amount().alias("financed"))
     comp = latest_company(companies).select(F.col("tax_id").alias("debtor_tax_id"), "ranking",
                                             "sector", "economic_group")
     j = open_ops.join(comp, "debtor_tax_id", "left")
@@ -160,12 +160,12 @@ def exposure_by_segment(requests: DataFrame, companies: DataFrame, bureau: DataF
         band = band.when(F.col("ranking") <= e, f"{prev + 1}-{e}")
         prev = e
     band = band.otherwise(f">{RANKING_EDGES[-1]}")
-    j = j.select("financed", "debtor_tax_id", band.alias("ranking_band"),
+    j = j.select("financed", "currency", "debtor_tax_id", band.alias("ranking_band"),
                  F.coalesce("rating", F.lit("unrated")).alias("rating"),
                  sector_group("sector").alias("sector_group"),
                  F.coalesce(F.trim("economic_group"), F.lit("no group")).alias("economic_group"))
     dims = ["ranking_band", "rating", "sector_group", "economic_group"]
-    g = j.groupingSets([[d] for d in dims], *dims).agg(
+    g = j.groupingSets([["currency", d] for d in dims], "currency", *dims).agg(
         F.sum("financed").cast(MONEY).alias("exposure"), F.countDistinct("debtor_tax_id").alias("debtors"),
         F.count("*").alias("operations"))
     dim = None
@@ -174,7 +174,7 @@ def exposure_by_segment(requests: DataFrame, companies: DataFrame, bureau: DataF
         cond = F.col(d).isNotNull()
         dim = F.when(cond, F.lit(d)) if dim is None else dim.when(cond, F.lit(d))
         seg = F.when(cond, F.col(d)) if seg is None else seg.when(cond, F.col(d))
-    return g.select(dim.alias("dimension"), seg.alias("segment"), "exposure", "debtors", "operations")
+    return g.select(dim.alias("dimension"), seg.alias("segment"), "currency", "exposure", "debtors", "operations")
 
 
 # Funding-cost factor per 30 days used to charge the lender's own cost of
@@ -215,31 +215,38 @@ def operation_profitability(requests: DataFrame, discounts: DataFrame | None = N
 
 
 def profitability_totals(profitability: DataFrame) -> DataFrame:
-    """Totals of the profitability table by month and product."""
-    return profitability.groupBy("period", "product").agg(
+    """Totals of the profitability table by month, product and currency."""
+    return profitability.groupBy("period", "product", "currency").agg(
         F.count("*").alias("operations"), F.sum("financed").cast(MONEY).alias("financed"),
         *[F.sum(c).cast(MONEY).alias(c) for c in ("projected_interest", "net_interest", "commission",
                                                    "result", "profit")])
 
 
-def debtor_position(requests: DataFrame, bids: DataFrame, payments: DataFrame, headers: DataFrame,
-                    as_of=dt.date(2025, 12, 31)) -> DataFrame:
-    """Unpaid operations: investors' winning bids minus capital repaid, with
-    days past due against the seller's due date and against the debtor's
-    expected payment date (disbursement plus the quoted term)."""
-    from creditflow.plans.factoring import decompose_payments
+def debtor_position(requests: DataFrame, headers: DataFrame, bids: DataFrame, payouts: DataFrame,
+                    deals: DataFrame, as_of=dt.date(2025, 12, 31), debtor: str | None = None) -> DataFrame:
+    """Unpaid operations (those with a payment in progress): investors' winning bids minus
+    the capital repaid to them, with days past due against the seller's due date and
+    against the latest date that the debtor confirmed.  ``debtor`` is a tax id."""
     from creditflow.operators.calendar import _date_lit
     a = _date_lit(as_of)
-    won = (bids.where(norm_text("status") == "won").groupBy("request_id")
-           .agg(F.sum("amount").alias("invested")))
-    d = decompose_payments(payments, variant="tape").where(F.col("paid_on") <= a)
-    repaid = (d.join(headers.select("header_id", "request_id"), "header_id")
-              .groupBy("request_id").agg(F.sum("capital").alias("repaid")))
-    r = disbursed(requests).join(won, "request_id").join(repaid, "request_id", "left")
-    out = r.select("code", "debtor_tax_id", "seller_tax_id", "currency", "invested",
-                   F.coalesce("repaid", F.lit(0)).cast(MONEY).alias("repaid"),
-                   "due_date", F.date_add("disbursed_on", F.coalesce("quoted_term", F.lit(0))).alias("debtor_due_date"))
-    out = out.withColumn("outstanding", (F.col("invested") - F.col("repaid")).cast(MONEY))
-    out = out.where(F.col("outstanding") > 0)
-    return out.select("*", F.greatest(F.datediff(a, "due_date"), F.lit(0)).alias("dpd_seller"),
-                      F.greatest(F.datediff(a, "debtor_due_date"), F.lit(0)).alias("dpd_debtor"))
+    unpaid = headers.where(norm_text("status") == "in_progress").select("request_id")
+    won = bids.where(norm_text("status") == "won").groupBy("request_id").agg(F.sum("amount").alias("_invested"))
+    repaid = payouts.groupBy("request_id").agg(F.sum("capital").alias("_repaid"))
+    confirmed = (deals.where(F.col("auction_code").isNotNull()).groupBy(F.col("auction_code").alias("code"))
+                 .agg(F.max("confirmed_due_date").alias("debtor_due_on")))
+    r = with_parties(requests.where(F.col("status").isin("disbursed", "finished")))
+    if debtor is not None:
+        r = r.where(F.col("debtor_tax_id") == debtor)
+    r = (r.join(unpaid, "request_id", "left_semi").join(won, "request_id", "left")
+         .join(repaid, "request_id", "left").join(confirmed, "code", "left"))
+
+    def total(name):
+        return F.coalesce(F.col(name), F.lit(0)).cast(MONEY)
+
+    def late(day):
+        return F.when(F.col(day).isNotNull(), F.greatest(F.datediff(a, F.col(day)), F.lit(0)))
+
+    return r.select("code", "debtor_tax_id", "currency", total("_invested").alias("invested"),
+                    total("_repaid").alias("repaid"), (total("_invested") - total("_repaid")).cast(MONEY).alias("balance"),
+                    F.col("due_date").alias("seller_due_on"), "debtor_due_on",
+                    late("due_date").alias("seller_dpd"), late("debtor_due_on").alias("debtor_dpd"))
