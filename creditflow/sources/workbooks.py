@@ -99,11 +99,12 @@ def ingest_workbooks(spark: SparkSession, path_glob: str, sheets: list[str] | No
         for pdf in batches:
             out = []
             for path, content in zip(pdf["path"], pdf["content"]):
+                name = path.rsplit("/", 1)[-1]
                 try:
                     book = read_workbook(bytes(content))
-                except (zipfile.BadZipFile, KeyError, ET.ParseError):
+                except (zipfile.BadZipFile, KeyError, ET.ParseError) as error:
+                    out.append((name, None, None, None, "error", repr(error)))
                     continue
-                name = path.rsplit("/", 1)[-1]
                 for sheet, rows in book.items():
                     if sheets and sheet not in sheets:
                         continue
@@ -113,7 +114,8 @@ def ingest_workbooks(spark: SparkSession, path_glob: str, sheets: list[str] | No
                         for ci, val in rows[rnum].items():
                             col = normalize_header(header.get(ci, f"col_{ci}")) or f"col_{ci}"
                             out.append((name, sheet, meta, rnum, col, val))
-            yield pd.DataFrame(out, columns=["file", "sheet", meta_name, "row", "column", "value"])
+            yield pd.DataFrame(out, columns=["file", "sheet", meta_name, "row", "column", "value"]
+                               ).astype({"row": "Int32"})
 
     schema = f"file string, sheet string, {meta_name} string, row int, column string, value string"
     return files.mapInPandas(parse, schema)
