@@ -19,15 +19,18 @@ from creditflow.plans import lending as _lending
 from creditflow.plans import ledger as _ledger
 from creditflow.plans import loan_tape as _tape
 from creditflow.plans import cash as _cash
+from creditflow.plans import commercial as _commercial
 from creditflow.plans import companies as _companies
 from creditflow.plans import deals as _deals
 from creditflow.plans import factoring as _fac
 from creditflow.plans import factoring_tape as _ftape
 from creditflow.plans import funding as _funding
+from creditflow.plans import operation_months as _months
 from creditflow.plans import quality as _quality
 from creditflow.plans import reports as _reports
 from creditflow.operators import fx as _fx
 from creditflow.sources import sinks as _sinks
+from creditflow.sources import workbooks as _workbooks
 from creditflow.session import cut_lineage, work_path
 from creditflow.sources.tables import TableSource
 
@@ -125,6 +128,15 @@ def lending_dpd_buckets(spark: SparkSession, root: str, as_of=AS_OF) -> DataFram
     return _lending.lending_dpd_buckets(_panel(t, as_of))
 
 
+def roll_rates(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    t = TableSource(spark, root)
+    return _lending.roll_rates(_panel(t, as_of), as_of.year * 100 + as_of.month)
+
+
+def ledger_load_changes(spark: SparkSession, root: str) -> DataFrame:
+    return _ledger.load_changes(TableSource(spark, root).ledger)
+
+
 def finished_loans(spark: SparkSession, root: str) -> DataFrame:
     t = TableSource(spark, root)
     return _ledger.finished_loans(t.ledger, t.loans)
@@ -350,6 +362,10 @@ def cash_book(spark: SparkSession, root: str) -> DataFrame:
     return _cash.cash_book(t.cash_rows, t.fx_daily)
 
 
+def ingest_workbooks(spark: SparkSession, root: str) -> DataFrame:
+    return _workbooks.bank_ledger_lines(TableSource(spark, root).workbooks)
+
+
 # --------------------------------------------------------------- quality
 
 def check_currency_mismatch(spark: SparkSession, root: str) -> DataFrame:
@@ -420,7 +436,7 @@ def reconcile_platform_crm(spark: SparkSession, root: str) -> DataFrame:
 def _online(t: TableSource, as_of) -> DataFrame:
     from creditflow.plans import factoring_panel as _fp
     return _fp.online_panel(t.requests, t.payment_headers, t.payments, t.notices, t.watch_lists,
-                            t.fx_daily, None, as_of)
+                            t.fx_daily, t.deals, as_of)
 
 
 def online_factoring_panel(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
@@ -451,6 +467,34 @@ def unified_factoring_panel(spark: SparkSession, root: str, as_of=AS_OF) -> Data
     return _unified(TableSource(spark, root), as_of)
 
 
+def par_columns(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """Portfolio at risk of every factoring operation-month by days-past-due threshold."""
+    from pyspark.sql import functions as F
+    panel = _unified(TableSource(spark, root), as_of)
+    par = [c for c in panel.columns if re.match("par[0-9]", c)]
+    names = {c: c if c.endswith("_count") else re.sub("^(par[0-9]+)", r"\1_balance", c) for c in par}
+    return panel.select("code", "channel", "period", "currency", "dpd", "balance", "balance_pen",
+                        *[F.col(c).alias(name) for c, name in names.items()])
+
+
+def operation_status(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    t = TableSource(spark, root)
+    return _months.operation_status(t.requests, t.deals, t.payment_headers, t.payments, t.watch_lists, as_of)
+
+
+def audit_panel(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    return _months.audit_panel(operation_status(spark, root, as_of), disbursement_register(spark, root), as_of)
+
+
+def arrears_recovery(spark: SparkSession, root: str, as_of=AS_OF, history_path: str | None = None) -> DataFrame:
+    """Close the month of ``as_of`` in the stored arrears report; returns the report up to it."""
+    t = TableSource(spark, root)
+    rows = _months.arrears_recovery(_months.platform_months(
+        t.requests, t.deals, t.payment_headers, t.payments, t.watch_lists, as_of))
+    path = history_path or work_path(spark, f"arrears_history-{uuid.uuid4().hex}")
+    return _sinks.store_month(rows, path, as_of.year * 100 + as_of.month)
+
+
 # ------------------------------------------------------------ month closes
 
 def _period_cut(period: int) -> dt.date:
@@ -518,24 +562,18 @@ def commission_snapshot(spark: SparkSession, root: str, period: int = PERIOD,
 
 def lending_month_close(spark: SparkSession, root: str, period: int = PERIOD,
                         history_path: str | None = None) -> DataFrame:
-    """Close ``period`` of the instalment book: panel, provisions, sticky
-    write-offs and recoveries; earlier months stay as in the history."""
-    from creditflow.plans import snapshots as _snap
-    t = TableSource(spark, root)
-    rows = cut_lineage(_lending_close_rows(t, _period_cut(period)))
-    history = spark.read.parquet(history_path) if history_path else rows.where(f"period < {period}")
-    return _snap.replace_period(history, rows, period, mode="truncate")
-
+    """Close ``period`` of the instalment book and return the stored history up to it.
 
-def _lending_close_rows(t: TableSource, as_of) -> DataFrame:
-    from pyspark.sql import functions as F
-    wo = _lending.sticky_write_offs(_lending.lending_provisions(_panel(t, as_of)))
-    rec = _lending.write_off_recoveries(wo).select(
-        "loan_id", "period", "balance_at_write_off", "recovered_to_date", "monthly_recovery")
-    out = wo.join(rec, ["loan_id", "period"], "left")
-    lo = t.loans.select("loan_id", "contract_id", "currency", "loan_type",
-                        F.col("disbursed_on").alias("loan_disbursed_on"))
-    return out.join(lo, "loan_id", "left")
+    The month's panel with provisions, write-offs, recoveries, PEN amounts and
+    vintage is written into the history at ``history_path``, replacing that
+    month only.  Loans that the history or the watch lists wrote off earlier
+    stay written off.
+    """
+    t = TableSource(spark, root)
+    path = history_path or work_path(spark, f"lending_history-{uuid.uuid4().hex}")
+    rows = _lending.month_close(t.loans, t.fx_daily, t.watch_lists, _panel(t, _period_cut(period)),
+                                _sinks.read_stored(spark, path), period)
+    return _sinks.store_month(rows, path, period)
 
 
 # ------------------------------------------------------------ factoring tape
@@ -583,9 +621,9 @@ def _factoring_tape_tables(t: TableSource, period: int) -> dict[str, DataFrame]:
     schedule = _ftape.tape_schedule(_ftape.factoring_waterfall(t.requests)).join(
         loans.select("code", F.col("closed_on").alias("paid_date")), "code")
     panel = _fp.online_panel(t.requests, t.payment_headers, t.payments, t.notices, t.watch_lists,
-                             t.fx_daily, None, _period_cut(period))
+                             t.fx_daily, t.deals, _period_cut(period))
     tape_panel = panel.join(loans.select("code"), "code", "left_semi")
-    buckets = _lending.lending_dpd_buckets(tape_panel)
+    buckets = _lending.lending_dpd_buckets(tape_panel.withColumn("balance", F.col("balance_pen")))
     default = (tape_panel.groupBy("disbursement_period").agg(
         F.sum("disbursed_amount_pen").alias("originated"),
         F.sum(F.when(F.col("period") == period, F.col("par30_pen")).otherwise(0)).alias("par30"))
@@ -785,11 +823,12 @@ def financing_cost_invoices(spark: SparkSession, root: str) -> DataFrame:
 
 
 def operation_profitability(spark: SparkSession, root: str) -> DataFrame:
-    return _reports.operation_profitability(TableSource(spark, root).requests)
+    t = TableSource(spark, root)
+    return _reports.operation_profitability(t.requests, t.deals, t.fx_daily)
 
 
 def profitability_totals(spark: SparkSession, root: str) -> DataFrame:
-    return _reports.profitability_totals(_reports.operation_profitability(TableSource(spark, root).requests))
+    return _reports.profitability_totals(operation_profitability(spark, root))
 
 
 def tax_disbursement_report(spark: SparkSession, root: str, year: int = 2024) -> DataFrame:
@@ -800,3 +839,17 @@ def tax_disbursement_report(spark: SparkSession, root: str, year: int = 2024) ->
 def effective_due_date(spark: SparkSession, root: str, period: int = PERIOD) -> DataFrame:
     t = TableSource(spark, root)
     return _fac.effective_due_date(t.requests, t.deals, t.notices, period)
+
+
+def investor_positions(spark: SparkSession, root: str) -> DataFrame:
+    t = TableSource(spark, root)
+    return _commercial.investor_positions(t.requests, t.bids, t.investor_payouts)
+
+
+def load_targets(spark: SparkSession, root: str, loaded_at: dt.datetime | None = None) -> DataFrame:
+    return _commercial.load_targets(TableSource(spark, root).targets, loaded_at or dt.datetime.now())
+
+
+def target_attainment(spark: SparkSession, root: str) -> DataFrame:
+    t = TableSource(spark, root)
+    return _commercial.target_attainment(t.targets, t.requests, t.fx_daily)

@@ -57,6 +57,15 @@ def parents_of_live(requests: DataFrame) -> DataFrame:
             .select(F.col("parent_code").alias("code")).distinct())
 
 
+def crm_only_deals(requests: DataFrame, deals: DataFrame) -> DataFrame:
+    """Paid-out deals with a real name whose ``code`` the platform does not know."""
+    crm = deals.where(
+        (F.length(F.trim("deal_name")) > MIN_DEAL_NAME_LENGTH)
+        & F.trim("auction_code").isNotNull()
+        & norm_text("stage").isin(*DISBURSED_STAGES))
+    return crm.withColumn("code", F.trim("auction_code")).join(requests.select("code"), "code", "left_anti")
+
+
 def operations_base(requests: DataFrame, deals: DataFrame) -> DataFrame:
     """One row per disbursed operation from platform and CRM.
 
@@ -70,13 +79,7 @@ def operations_base(requests: DataFrame, deals: DataFrame) -> DataFrame:
         "code", F.lit("platform").alias("channel"), F.trim(d).alias("debtor_tax_id"),
         F.trim(s).alias("seller_tax_id"), "currency", financed_amount().alias("financed"),
         local_date("disbursed_at").alias("disbursed_on"), "due_date", "commission")
-    crm = deals.where(
-        (F.length(F.trim("deal_name")) > MIN_DEAL_NAME_LENGTH)
-        & F.trim("auction_code").isNotNull()
-        & norm_text("stage").isin(*DISBURSED_STAGES))
-    crm = crm.withColumn("code", F.trim("auction_code"))
-    crm = crm.join(requests.select("code"), "code", "left_anti")
-    crm = (crm.groupBy("code").agg(F.min_by(F.struct(
+    crm = (crm_only_deals(requests, deals).groupBy("code").agg(F.min_by(F.struct(
         "debtor_tax_id", "seller_tax_id", "currency", "financed", "disbursed_on", "due_date",
         "commission"), "deal_id").alias("d")))
     crm = crm.select(

@@ -46,7 +46,7 @@ PANEL_COLUMNS = [
     "code", "channel", "period", "cut", "product", "debtor_tax_id", "debtor_name", "seller_tax_id",
     "seller_name", "currency", "disbursed_on", "disbursement_period", "due_date_original",
     "due_date", "due_date_changed", "financed", "term_days", "rate", "total_paid", "capital_paid",
-    "interest_paid", "guarantee_paid", "balance", "status", "dpd", "dpd_band", "term_band",
+    "interest_paid", "guarantee_paid", "balance", "invoice_unpaid", "status", "dpd", "dpd_band", "term_band",
     "exchange_rate", "financed_pen", "balance_pen", "disbursed_count", "disbursed_amount",
     "disbursed_amount_pen", "judicial",
 ]
@@ -125,6 +125,8 @@ def _finish(panel: DataFrame, fx_daily: DataFrame, watch_lists: DataFrame, as_of
     p = operation_status(panel, watch_lists)
     p = p.withColumn("balance", F.when(F.col("status") == "closed", F.lit(0))
                      .otherwise(F.col("balance")).cast(MONEY))
+    unpaid = F.greatest(F.col("invoice_net") - F.col("_collected"), F.lit(0))
+    p = p.withColumn("invoice_unpaid", F.when(F.col("status") == "closed", F.lit(0)).otherwise(unpaid).cast(MONEY))
     p = p.withColumn("dpd", days_past_due(as_of=as_of))
     p = with_monthly_rate(p, "period", monthly_rates(fx_daily), "exchange_rate")
 
@@ -151,7 +153,8 @@ def online_panel(requests: DataFrame, headers: DataFrame, payments: DataFrame, n
     remaining capital reported by the latest payment, else the amount
     financed, and 0 once closed.  Months after a finished payment header's
     last payment are dropped.  From the policy start a notified payment date
-    replaces the original due date.
+    replaces the original due date.  The unpaid invoice amount is the net
+    invoice minus everything collected, at least 0.
     """
     a = _date_lit(as_of)
     if deals is None:
@@ -159,7 +162,7 @@ def online_panel(requests: DataFrame, headers: DataFrame, payments: DataFrame, n
     live = live_requests(requests).join(parents_of_live(requests), "code", "left_anti")
     confirming = F.col("product") == "confirming"
     ops = with_disbursement_date(live, requests, deals).where(F.col("disbursed_on").isNotNull()).select(
-        "code", "request_id", "product", "currency", "due_date", "disbursed_on",
+        "code", "request_id", "product", "currency", "due_date", "disbursed_on", "invoice_net",
         clean_tax_id(F.when(confirming, F.col("company_tax_id")).otherwise(F.col("third_party_tax_id"))).alias("debtor_tax_id"),
         F.when(confirming, F.col("company_name")).otherwise(F.col("third_party_name")).alias("debtor_name"),
         clean_tax_id(F.when(confirming, F.col("third_party_tax_id")).otherwise(F.col("company_tax_id"))).alias("seller_tax_id"),
@@ -189,9 +192,9 @@ def online_panel(requests: DataFrame, headers: DataFrame, payments: DataFrame, n
     ops = ops.withColumn("_closed_period", period_of("_closed_on"))
     skel = expand_active_months(ops, "disbursed_on", "_closed_on", a)
     ev = pay.select("code", period_of("paid_on").alias("period"), "paid_at", "new_capital",
-                    F.col("total_paid"), F.col("capital").alias("capital_paid"),
+                    F.col("total_paid"), F.coalesce("converted_amount", "total_paid").alias("_collected"), F.col("capital").alias("capital_paid"),
                     F.col("interest").alias("interest_paid"), F.col("guarantee").alias("guarantee_paid"))
-    sums = ["total_paid", "capital_paid", "interest_paid", "guarantee_paid"]
+    sums = ["total_paid", "_collected", "capital_paid", "interest_paid", "guarantee_paid"]
     p = cumulative_at_cuts(skel, ev, ["code"], sums=sums, latest=["new_capital"], order="paid_at")
     p = p.select(*[c for c in p.columns if c not in sums + ["new_capital"]],
                  *[F.col(c).cast(MONEY).alias(c) for c in sums],
@@ -243,7 +246,8 @@ def _crm_panel(deals: DataFrame, watch_lists: DataFrame, fx_daily: DataFrame, as
         F.when(at_close, F.col("_interest")).otherwise(F.lit(0)).cast(MONEY).alias("interest_paid"),
         F.when(at_close, guarantee).otherwise(F.lit(0)).cast(MONEY).alias("guarantee_paid"),
         F.when(at_close, F.lit(0)).otherwise(F.col("financed")).cast(MONEY).alias("balance"))
-    p = p.withColumn("due_date_changed", ~F.col("due_date").eqNullSafe(F.col("due_date_original")))
+    p = p.select("*", F.col("total_paid").alias("_collected"),
+                 (~F.col("due_date").eqNullSafe(F.col("due_date_original"))).alias("due_date_changed"))
     return _finish(p, fx_daily, watch_lists, as_of, judicial_by_period=False, originates=originates)
 
 

@@ -9,7 +9,8 @@ from creditflow.functions.common import MONEY, money, norm_text
 from creditflow.functions.dates import local_date, period_of
 from creditflow.functions.finance import accrue_interest, implied_days
 from creditflow.operators.fx import monthly_rates, to_pen, with_monthly_rate
-from creditflow.plans.factoring import decompose_payments, financed_amount, live_requests
+from creditflow.plans.factoring import (decompose_payments, financed_amount, live_requests, parents_of_live,
+                                        with_parties)
 
 
 def term_days(due="due_date", disbursed_at="disbursed_at") -> F.Column:
@@ -106,20 +107,24 @@ def investor_fees(requests: DataFrame, payouts: DataFrame, fx_daily: DataFrame)
 
 def tape_loans(requests: DataFrame, headers: DataFrame, payments: DataFrame, fx_daily: DataFrame,
                period: int) -> DataFrame:
-    """State of each live operation disbursed by ``period``.
+    """State of each operation sold to investors and disbursed by ``period``.
 
-    CLOSED when a finished payment header's last payment falls in or before
-    the period, else CURRENT.  Principal, fees, warranty, interest and
+    Operations come from finished auctions and confirmed direct sales; a
+    split one is represented by its children.  CLOSED when it has a finished
+    payment header and its last payment of all falls in or before the period,
+    else CURRENT.  Principal, fees, warranty, interest and
     collateral (the net invoice) are in PEN at the disbursement month's rate;
     outstanding principal and interest only for CURRENT.  Maturity is the
     start plus the days implied by the financing cost; DPD is the period's
     month-end minus maturity, floored at 0, and 0 when CLOSED.
     """
     from creditflow.functions.dates import period_cut
-    from creditflow.functions.common import norm_text
     w = factoring_waterfall(requests)
-    base = live_requests(requests).select(
-        "code", "request_id", "product", "currency", "company_tax_id", "third_party_tax_id",
+    sold = (((norm_text("sale_type") == "auction") & (norm_text("auction_status") == "finished"))
+            | ((norm_text("sale_type") == "direct") & (norm_text("auction_status") == "confirmed")))
+    base = with_parties(live_requests(requests).where(sold)).join(
+        parents_of_live(requests), "code", "left_anti").select(
+        "code", "request_id", "product", "currency", "debtor_tax_id",
         local_date("disbursed_at").alias("start_on"), "invoice_net", "advance", "commission",
         "interest_rate")
     base = base.where(F.col("start_on").isNotNull() & (period_of("start_on") <= period))
@@ -127,12 +132,14 @@ def tape_loans(requests: DataFrame, headers: DataFrame, payments: DataFrame, fx_
     j = base.join(w.select("code", "days", "cost", "fee", "warranty", "financing_total", "due_date"), "code")
     j = j.join(implied, "code", "left")
     cut = period_cut(F.lit(period))
-    pays = tape_payments(payments, headers, requests, fx_daily, period).select("code", "paid_on", "capital")
+    pays = (decompose_payments(payments, variant="tape").select("header_id", "paid_on", "capital")
+            .join(headers.select("header_id", "request_id"), "header_id"))
     fin = headers.where(norm_text("status") == "finished").select("request_id").distinct()
-    paid = pays.groupBy("code").agg(F.max("paid_on").alias("closed_on"),
-                                    F.sum("capital").alias("_capital"))
-    j = j.join(paid, "code", "left").join(fin.withColumn("_fin", F.lit(True)), "request_id", "left")
-    status = F.when(F.coalesce(F.col("_fin"), F.lit(False)) & F.col("closed_on").isNotNull(),
+    paid = pays.groupBy("request_id").agg(
+        F.max("paid_on").alias("closed_on"),
+        F.sum(F.when(F.col("paid_on") <= cut, F.col("capital"))).alias("_capital"))
+    j = j.join(paid, "request_id", "left").join(fin.withColumn("_fin", F.lit(True)), "request_id", "left")
+    status = F.when(F.coalesce(F.col("_fin"), F.lit(False)) & F.coalesce(F.col("closed_on") <= cut, F.lit(False)),
                     "CLOSED").otherwise("CURRENT")
     j = j.withColumn("status", status)
     maturity = F.coalesce(F.col("implied_maturity"), F.col("due_date"))
@@ -154,9 +161,7 @@ def tape_loans(requests: DataFrame, headers: DataFrame, payments: DataFrame, fx_
         F.when(current, to_pen(outstanding, F.col("currency"), F.col("_rate"))).otherwise(F.lit(0))
          .cast(MONEY).alias("outstanding_principal_pen"),
         F.when(current, pen("cost")).otherwise(F.lit(0)).cast(MONEY).alias("outstanding_interest_pen"),
-        dpd.cast("int").alias("dpd"),
-        F.when(F.col("product") == "confirming", F.col("company_tax_id"))
-         .otherwise(F.col("third_party_tax_id")).alias("debtor_tax_id"))
+        dpd.cast("int").alias("dpd"), "debtor_tax_id")
 
 
 def tape_controls(loans: DataFrame, payments: DataFrame) -> DataFrame:

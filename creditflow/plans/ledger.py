@@ -147,3 +147,26 @@ def tape_upsert(ledger: DataFrame) -> DataFrame:
     """Replace all rows of each refreshed loan by its newest load; loans with a
     single load pass unchanged.  Idempotent."""
     return newest_load(ledger)
+
+
+def load_changes(ledger: DataFrame) -> DataFrame:
+    """Instalments that differ between each loan's newest load and the one before it."""
+    loan = Window.partitionBy("loan_id")
+    rows = ledger.withColumn("_newest", F.max("loaded_at").over(loan))
+    rows = rows.withColumn("_before", F.max(F.when(F.col("loaded_at") < F.col("_newest"), F.col("loaded_at"))).over(loan))
+    rows = rows.where(F.col("loaded_at") >= F.col("_before"))
+    compared = sorted(set(ledger.columns) - {"loan_id", "instalment_no", "loaded_at"})
+    is_new = F.col("loaded_at") == F.col("_newest")
+    sides = rows.groupBy("loan_id", "instalment_no").agg(
+        F.first(F.when(is_new, F.struct(*compared)), ignorenulls=True).alias("new"),
+        F.first(F.when(~is_new, F.struct(*compared)), ignorenulls=True).alias("old"))
+    differing = F.array_compact(F.array(*[
+        F.when(~F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")), F.lit(c)) for c in compared]))
+    change = (F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed")
+              .when(F.size("_columns") > 0, "changed"))
+    def difference(c):
+        return (zero_if_null(f"new.{c}") - zero_if_null(f"old.{c}")).cast(MONEY)
+    return (sides.withColumn("_columns", differing).withColumn("change", change).where(F.col("change").isNotNull())
+            .select("loan_id", "instalment_no", "change",
+                    F.when(F.col("change") == "changed", F.array_join("_columns", ",")).alias("changed_columns"),
+                    difference("capital_paid").alias("capital_change"), difference("total_paid").alias("total_change")))

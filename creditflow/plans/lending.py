@@ -16,11 +16,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditflow.functions.common import MONEY, money, zero_if_null
-from creditflow.functions.dates import latest_cut_on_or_before, period_cut, period_of
+from creditflow.functions.common import MONEY, money, norm_text, zero_if_null
+from creditflow.functions.dates import add_periods, latest_cut_on_or_before, period_cut, period_of
 from creditflow.functions.finance import (LENDING_DPD_EDGES, TAPE_DPD_EDGES, WRITE_OFF_DPD,
                                           assign_band, provision_class, range_labels)
 from creditflow.operators.calendar import _date_lit, expand_active_months
+from creditflow.operators.fx import convert_currency, monthly_rates
 from creditflow.plans.ledger import current_ledger
 
 DEFAULT_AS_OF = dt.date(2025, 12, 31)
@@ -120,13 +121,19 @@ def lending_provisions(panel: DataFrame) -> DataFrame:
         assign_band("dpd", LENDING_DPD_EDGES, range_labels(LENDING_DPD_EDGES)).alias("dpd_band"))
 
 
-def sticky_write_offs(provisions: DataFrame, threshold: int = WRITE_OFF_DPD) -> DataFrame:
+def sticky_write_offs(provisions: DataFrame, threshold: int = WRITE_OFF_DPD,
+                      known: DataFrame | None = None) -> DataFrame:
     """Written off from the first month with DPD above ``threshold``, never
-    reversed.  The provision becomes the full balance in that month and 0
+    reversed.  ``known`` lists loans that were written off before for other
+    reasons, as ``loan_id`` and ``known_period``; they stay written off.  The provision becomes the full balance in that month and 0
     afterwards; later months with DPD <= 30 are cures."""
     whole = Window.partitionBy("loan_id")
-    wo = F.min(F.when(F.col("dpd") > threshold, F.col("period"))).over(whole)
-    out = provisions.withColumn("write_off_period", wo)
+    lost = F.col("dpd") > threshold
+    if known is not None:
+        provisions = provisions.join(known, "loan_id", "left")
+        lost = lost | F.coalesce(F.col("period") >= F.col("known_period"), F.lit(False))
+    wo = F.min(F.when(lost, F.col("period"))).over(whole)
+    out = provisions.withColumn("write_off_period", wo).drop("known_period")
     wop = F.col("write_off_period")
     after = F.coalesce(F.col("period") > wop, F.lit(False))
     at = F.coalesce(F.col("period") == wop, F.lit(False))
@@ -164,6 +171,32 @@ def write_off_recoveries(write_offs: DataFrame) -> DataFrame:
         monthly.cast(MONEY).alias("monthly_recovery"))
 
 
+def month_close(loans: DataFrame, fx_daily: DataFrame, watch_lists: DataFrame, panel: DataFrame,
+                history: DataFrame | None, period: int) -> DataFrame:
+    """Panel rows of a monthly close: provisions, write-offs and recoveries with PEN amounts and
+    the loan's vintage (contract cohort, disbursement month and months since).
+
+    A loan listed as written off, or written off in an earlier month of ``history``, is so
+    from that month even when today's ledger no longer shows it late.
+    """
+    listed = (watch_lists.where((norm_text("list_type") == "write_off") & (F.col("period") <= period))
+              .groupBy("contract_id").agg(F.min("period").alias("known_period"))
+              .join(loans.select("loan_id", "contract_id"), "contract_id").select("loan_id", "known_period"))
+    if history is not None:
+        frozen = history.where((F.col("period") < period) & F.col("write_off_period").isNotNull())
+        listed = listed.unionByName(frozen.select("loan_id", F.col("write_off_period").alias("known_period")))
+    known = listed.groupBy("loan_id").agg(F.min("known_period").alias("known_period"))
+    lost = sticky_write_offs(lending_provisions(panel), known=known)
+    recovered = write_off_recoveries(lost)
+    started = F.col("disbursed_on")
+    loan = cohort_of(loans).select("loan_id", "contract_id", "currency", "loan_type", "cohort", "disbursed_on",
+                                   period_of(started).alias("vintage"))
+    rows = lost.join(recovered, ["loan_id", "period"], "left").join(loan, "loan_id")
+    rows = rows.withColumn("months_on_book", F.months_between(F.trunc("cut", "MM"), F.trunc(started, "MM")).cast("int"))
+    return convert_currency(rows, ["balance", "provision_after", "recovered_to_date", "monthly_recovery"],
+                            "currency", "period", monthly_rates(fx_daily))
+
+
 def cohort_of(loans: DataFrame) -> DataFrame:
     """Loan to contract cohort; extensions form their own cohort."""
     cohort = F.when(F.col("is_extension"), F.concat(F.col("contract_id"), F.lit("-E"))).otherwise(
@@ -248,6 +281,21 @@ def delinquency_summary(panel: DataFrame) -> DataFrame:
     return g.select("*", share.alias("share_over_120"))
 
 
+def roll_rates(panel: DataFrame, last_period: int, edges=TAPE_DPD_EDGES) -> DataFrame:
+    """Migration of open loans between DPD bands from one month to the next, with the share of
+    the starting band's balance that moved; ``paid`` when nothing is owed in the next month.
+    Moves into months up to ``last_period`` count."""
+    band = F.when(F.col("balance") > 0, assign_band("dpd", edges, range_labels(edges)))
+    months = Window.partitionBy("loan_id").orderBy("period")
+    p = panel.select("loan_id", "period", "balance", band.alias("from_band"))
+    p = p.select("*", F.coalesce(F.lead("from_band").over(months), F.lit("paid")).alias("to_band"))
+    moved = (p.where(F.col("from_band").isNotNull() & (F.col("period") < last_period))
+             .groupBy(add_periods("period", 1).alias("period"), "from_band", "to_band")
+             .agg(F.count("*").alias("loans"), F.sum("balance").cast(MONEY).alias("balance")))
+    total = F.sum("balance").over(Window.partitionBy("period", "from_band"))
+    return moved.select("*", F.try_divide(F.col("balance").cast("double"), total.cast("double")).alias("share"))
+
+
 def lending_dpd_buckets(panel: DataFrame, edges=TAPE_DPD_EDGES) -> DataFrame:
     """Monthly open balance by DPD band, with loan counts and shares."""
     labels = range_labels(edges)

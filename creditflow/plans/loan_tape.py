@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from creditflow.functions.common import MONEY, money, norm_text, zero_if_null
 from creditflow.functions.dates import period_of, period_start
 from creditflow.operators.calendar import _date_lit
-from creditflow.plans.ledger import current_ledger
+from creditflow.plans.ledger import current_ledger, finished_loans
 
 DEFAULT_AS_OF = dt.date(2025, 12, 31)
 
@@ -144,46 +144,45 @@ LTV_USD_RATE = 3.6
 
 
 def mortgage_panel(loans: DataFrame, ledger: DataFrame, fx_daily: DataFrame,
-                   as_of=DEFAULT_AS_OF, loan_types: list[str] | None = ("mortgage",)) -> DataFrame:
-    """Mortgage-backed loans by month-end: payments to date in PEN at each
-    payment month's rate, the scheduled balance of the latest instalment due
-    by the cut, and financed minus capital paid, in PEN at the cut's rate.
+                   as_of=DEFAULT_AS_OF, loan_types: tuple[str, ...] = ("mortgage",)) -> DataFrame:
+    """Mortgage-backed loans by month-end, from disbursement to the month in which the
+    ledger was fully paid.
 
-    The current ledger already keeps, per loan, only its newest load, so a
-    closed (final) ledger load wins over older open ones.
+    Payments to date and the scheduled balance of the latest paid instalment are in PEN at
+    each payment month's rate, rounded after summing; the balance is principal minus capital
+    paid, in PEN at the month's own rate.
     """
     from creditflow.operators.calendar import expand_active_months
     from creditflow.operators.fx import monthly_rates, to_pen, with_monthly_rate
     from creditflow.operators.running import cumulative_at_cuts
-    a = _date_lit(as_of)
-    lo = loans if loan_types is None else loans.where(F.col("loan_type").isin(*loan_types))
+    lo = loans.where(norm_text("loan_type").isin(*loan_types)).select("loan_id", "currency", "principal", "disbursed_on")
     rates = monthly_rates(fx_daily)
-    skel = expand_active_months(lo.select("loan_id", "currency", "principal", "disbursed_on",
-                                          "finished_on", period_of("disbursed_on").alias("_first")),
-                                "disbursed_on", "finished_on", a)
-    cur = current_ledger(ledger, lo).join(lo.select("loan_id", period_of("disbursed_on").alias("_first")),
-                                          "loan_id")
-    cur = with_monthly_rate(cur, period_of("paid_on"), rates, "_pay_rate")
-    pays = cur.where(F.col("paid_on").isNotNull()).select(
-        "loan_id", F.greatest(period_of("paid_on"), F.col("_first")).alias("period"),
-        zero_if_null("capital_paid").alias("capital_paid"),
-        to_pen(zero_if_null("total_paid"), F.col("currency"), F.col("_pay_rate")).alias("paid_pen"))
-    dues = cur.select("loan_id", F.greatest(period_of("due_on"), F.col("_first")).alias("period"),
-                      "due_on", "instalment_no", "scheduled_balance")
-    p = cumulative_at_cuts(skel, pays, ["loan_id"], sums=["capital_paid", "paid_pen"])
-    p = cumulative_at_cuts(p, dues, ["loan_id"], latest=["scheduled_balance"],
-                           order="instalment_no")
-    p = with_monthly_rate(p, "period", rates, "_cut_rate")
-    balance = F.greatest(F.col("principal") - F.col("capital_paid"), F.lit(0)).cast(MONEY)
-    finished = F.coalesce(period_of("finished_on") <= F.col("period"), F.lit(False))
-    p = p.select("loan_id", "period", "cut", "currency",
-                 F.col("capital_paid").cast(MONEY).alias("capital_paid_cum"),
-                 F.col("paid_pen").cast(MONEY).alias("paid_pen_cum"),
-                 F.col("scheduled_balance").alias("scheduled_balance"),
-                 F.when(finished, F.lit(0)).otherwise(balance).cast(MONEY).alias("balance"),
-                 F.when(finished, "finished").otherwise("open").alias("status"), "_cut_rate")
-    return p.select("*", to_pen(F.col("balance"), F.col("currency"), F.col("_cut_rate"))
-                    .alias("balance_pen")).drop("_cut_rate")
+    # Other loans leave before the ledger is shuffled.
+    own = ledger.join(lo.select("loan_id"), "loan_id", "left_semi")
+    finished = finished_loans(own, lo).select("loan_id", "finished_on_ledger")
+    months = expand_active_months(lo.join(finished, "loan_id", "left"), "disbursed_on", "finished_on_ledger",
+                                  _date_lit(as_of))
+    paid = current_ledger(own, lo).where(F.col("paid_on").isNotNull()).select(
+        "loan_id", "paid_on", "instalment_no", "capital_paid", "interest_paid", "scheduled_balance").join(
+        lo.select("loan_id", "currency", "disbursed_on"), "loan_id")
+    paid = with_monthly_rate(paid, period_of("paid_on"), rates, "_rate")
+    factor = F.when(F.col("currency") == "USD", F.col("_rate")).otherwise(F.lit(1).cast("decimal(12,6)"))
+    amounts = ["capital_paid", "interest_paid", "scheduled_balance"]
+    # A payment before disbursement counts from the first month.
+    events = paid.select("loan_id", period_of(F.greatest("paid_on", "disbursed_on")).alias("period"),
+                         F.struct("paid_on", "instalment_no").alias("_order"), *amounts,
+                         *[(F.col(c) * factor).alias(f"{c}_pen") for c in amounts])
+    p = cumulative_at_cuts(months, events, ["loan_id"], order="_order",
+                           sums=["capital_paid", "capital_paid_pen", "interest_paid", "interest_paid_pen"],
+                           latest=["scheduled_balance", "scheduled_balance_pen"])
+    p = with_monthly_rate(p, "period", rates, "_rate")
+    p = p.withColumn("balance", F.greatest(F.col("principal") - F.col("capital_paid"), F.lit(0)).cast(MONEY))
+    closed = F.coalesce(F.col("period") == period_of("finished_on_ledger"), F.lit(False))
+    return p.select("loan_id", "period", "currency",
+                    *[F.coalesce(F.round(c, 2), F.lit(0)).cast(MONEY).alias(c)
+                      for name in amounts for c in (name, f"{name}_pen")],
+                    "balance", to_pen("balance", "currency", "_rate").alias("balance_pen"),
+                    F.when(closed, "closed").otherwise("open").alias("status"))
 
 
 def mortgage_tape_loans(loans: DataFrame, normalized: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -7,11 +7,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditflow.functions.common import MONEY, norm_text
+from creditflow.functions.common import MONEY, money, norm_text
 from creditflow.functions.dates import local_date, period_of
+from creditflow.functions.numbers import parse_rate
 from creditflow.operators.calendar import month_spine, month_starts
+from creditflow.operators.fx import convert_currency, monthly_rates
 from creditflow.operators.windows import number_within_buckets, top_per_group
-from creditflow.plans.factoring import financed_amount, live_requests, with_parties
+from creditflow.plans.factoring import (crm_only_deals, financed_amount, live_requests, parents_of_live,
+                                        with_parties)
 
 
 def disbursed(requests: DataFrame) -> DataFrame:
@@ -185,14 +188,25 @@ FUNDING_FACTOR_DECIMALS = 2
 AUCTION_CLOSE_ACCRUAL_UNTIL = dt.date(2024, 10, 1)
 
 
-def operation_profitability(requests: DataFrame, discounts: DataFrame | None = None) -> DataFrame:
+def operation_profitability(requests: DataFrame, deals: DataFrame, fx_daily: DataFrame,
+                            discounts: DataFrame | None = None) -> DataFrame:
     """Projected interest, net interest after discount, result (net interest
     plus commission), profit after the cost of funds and the all-in monthly
-    rate of each live operation."""
-    r = disbursed(requests)
+    rate of each platform operation and of each that only the CRM knows.
+    Amounts are also in PEN at the disbursement month's rate."""
+    online = disbursed(requests).join(parents_of_live(requests), "code", "left_anti")
     start = F.when(F.col("disbursed_on") < F.lit(AUCTION_CLOSE_ACCRUAL_UNTIL),
                    F.coalesce(local_date("closed_at"), F.col("disbursed_on"))).otherwise(F.col("disbursed_on"))
-    r = r.select("*", F.datediff("due_date", start).alias("days"))
+    columns = ["code", "period", "product", "currency", "financed", "commission"]
+    online = online.select(F.lit("platform").alias("channel"), *columns, "interest_rate",
+                           F.datediff("due_date", start).alias("days"))
+    kept = crm_only_deals(requests, deals).groupBy("code").agg(F.min_by(F.struct(
+        "product", "currency", "financed", "commission", "rate_text", "disbursed_on", "due_date"), "deal_id").alias("d"))
+    offline = kept.select("code", "d.*").where(F.col("disbursed_on").isNotNull()).withColumn(
+        "period", period_of("disbursed_on")).select(
+        F.lit("crm").alias("channel"), *columns, parse_rate("rate_text").alias("interest_rate"),
+        F.datediff("due_date", "disbursed_on").alias("days"))
+    r = online.unionByName(offline)
     if discounts is not None:
         r = r.join(discounts.select("code", "discount"), "code", "left")
     else:
@@ -200,26 +214,27 @@ def operation_profitability(requests: DataFrame, discounts: DataFrame | None = N
     disc = F.coalesce(F.col("discount"), F.lit(0.0))
     p = F.col("financed").cast("double")
     d = F.col("days")
+    commission = F.coalesce("commission", F.lit(0)).cast("double")
     interest = p * (F.pow(1 + F.col("interest_rate"), d / 30.0) - 1)
     factor = F.round(F.pow(F.lit(FUNDING_COST_MONTHLY), d / 30.0) - 1, FUNDING_FACTOR_DECIMALS)
-    result = interest * (1 - disc) + F.col("commission").cast("double")
+    result = interest * (1 - disc) + commission
     profit = result - factor * p * (1 - disc)
-    all_in = F.when(d > 0, F.pow(1 + F.try_divide(F.col("commission").cast("double"), p), 30.0 / d) - 1
-                    + F.col("interest_rate"))
-    from creditflow.functions.common import money
-    return r.select("code", "period", "product", "currency", "financed", "days", "interest_rate",
-                    money(interest).alias("projected_interest"),
-                    money(interest * (1 - disc)).alias("net_interest"), "commission",
-                    money(result).alias("result"), money(profit).alias("profit"),
-                    all_in.alias("all_in_rate"))
+    all_in = F.when(d > 0, F.pow(1 + F.try_divide(commission, p), 30.0 / d) - 1 + F.col("interest_rate"))
+    r = r.select("code", "channel", "period", "product", "currency", "financed", "days", "interest_rate",
+                 money(interest).alias("projected_interest"),
+                 money(interest * (1 - disc)).alias("net_interest"), "commission",
+                 money(result).alias("result"), money(profit).alias("profit"), all_in.alias("all_in_rate"))
+    return convert_currency(r, PROFITABILITY_AMOUNTS, "currency", "period", monthly_rates(fx_daily))
+
+
+PROFITABILITY_AMOUNTS = ["financed", "projected_interest", "net_interest", "commission", "result", "profit"]
 
 
 def profitability_totals(profitability: DataFrame) -> DataFrame:
-    """Totals of the profitability table by month, product and currency."""
-    return profitability.groupBy("period", "product", "currency").agg(
-        F.count("*").alias("operations"), F.sum("financed").cast(MONEY).alias("financed"),
-        *[F.sum(c).cast(MONEY).alias(c) for c in ("projected_interest", "net_interest", "commission",
-                                                   "result", "profit")])
+    """PEN totals of the profitability table by disbursement month and product."""
+    return profitability.groupBy("period", "product").agg(
+        F.count("*").alias("operations"),
+        *[F.sum(f"{c}_pen").cast(MONEY).alias(f"{c}_pen") for c in PROFITABILITY_AMOUNTS])
 
 
 def debtor_position(requests: DataFrame, headers: DataFrame, bids: DataFrame, payouts: DataFrame,

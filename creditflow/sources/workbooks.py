@@ -10,6 +10,7 @@ parsing functions.
 
 from __future__ import annotations
 
+import base64
 import io
 import posixpath
 import re
@@ -127,3 +128,45 @@ def pivot_rows(cells: DataFrame, columns: list[str], meta_name: str = "account")
     wide = (cells.groupBy("file", "sheet", meta_name, "row")
             .pivot("column", columns).agg(F.first("value")))
     return wide
+
+
+# Sheets of a bank ledger workbook, and its headers with the columns they become.
+BANK_SHEETS = ("BANCO SOLES", "BANCO DOLARES")
+BANK_COLUMNS = {"SD.": "ledger_no", "Comprobante": "voucher", "Emisión": "issued_text", "TD": "doc_type",
+                "Numero": "number", "Glosa": "memo", "Moneda": "currency", "Ingreso": "inflow",
+                "Egreso": "outflow", "Situación": "state"}
+
+
+def _bank_lines(name: str, content: str, sheets: tuple[str, ...]) -> list[dict]:
+    book = read_workbook(base64.b64decode(content, validate=True))
+    lines = []
+    for sheet in (s for s in sheets if s in book):
+        rows = book[sheet]
+        named = {i: BANK_COLUMNS[h.strip()] for i, h in rows.get(7, {}).items() if h.strip() in BANK_COLUMNS}
+        account = _cell(rows, "B5") or None
+        for number in sorted(n for n in rows if n > 7):
+            values = {named[i]: text for i, text in rows[number].items() if i in named and text != ""}
+            if values:
+                lines.append({"file": name, "sheet": sheet, "account": account, **values})
+    return lines
+
+
+def bank_ledger_lines(workbooks: DataFrame, sheets: tuple[str, ...] = BANK_SHEETS) -> DataFrame:
+    """Text lines of bank ledger workbooks kept as Base64 in ``content``, one workbook a row.
+
+    Lock files and other file types are skipped.  A workbook that cannot be read gives one
+    row with its name and the error, so that no file disappears unnoticed.
+    """
+    columns = ["file", "sheet", "account", *BANK_COLUMNS.values(), "error"]
+
+    def parse(batches):
+        for batch in batches:
+            for name, content in zip(batch["file"], batch["content"]):
+                try:
+                    lines = _bank_lines(name, content, sheets)
+                except Exception as error:  # a damaged file can fail in any part of its archive or XML
+                    lines = [{"file": name, "error": repr(error)}]
+                yield pd.DataFrame(lines, columns=columns, dtype=object)
+
+    files = workbooks.where(F.col("file").endswith(".xlsx") & ~F.col("file").startswith("~$"))
+    return files.select("file", "content").mapInPandas(parse, ", ".join(f"{c} string" for c in columns))

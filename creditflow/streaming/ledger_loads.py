@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from creditflow.functions.dates import local_date
-from creditflow.sources.sinks import replace_partitions
+from creditflow.sources.sinks import read_stored, replace_partitions
 
 LOAD_KEY = ["loan_id", "instalment_no", "loaded_at"]
 
@@ -34,12 +34,8 @@ def merge_into_history(spark: SparkSession, rows: DataFrame, history_path: str)
     their partitions are overwritten, so the write never reads its own
     output.
     """
-    from pyspark.errors import AnalysisException
     from creditflow.session import cut_lineage
-    try:
-        stored = spark.read.parquet(history_path)
-    except AnalysisException:
-        stored = None
+    stored = read_stored(spark, history_path)
     if stored is not None:
         days = rows.select("load_day").distinct()
         rows = stored.join(days, "load_day", "left_semi").unionByName(rows).dropDuplicates(LOAD_KEY)
