@@ -6,7 +6,7 @@ import pytest
 from creditflow.session import build_session
 
 TABLES = ["fx_daily", "companies", "requests", "payment_headers", "payments", "deals", "bids",
-          "notices", "loans", "ledger", "watch_lists", "cash_rows"]
+          "notices", "loans", "ledger", "watch_lists", "cash_rows", "investor_payouts", "targets"]
 
 
 def data_root(scale: str = "sf0.01") -> str:

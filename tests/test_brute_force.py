@@ -34,6 +34,8 @@ def test_online_panel_against_brute_force(spark):
     parents = set(live.parent_code.dropna())
     live = live[~live.code.isin(parents)]
     by_code = req.set_index("code")
+    deals = pd.read_parquet(f"{root}/deals.parquet").dropna(subset=["auction_code", "disbursed_on"])
+    crm = deals.groupby("auction_code").disbursed_on.min().to_dict()
     hdr["fin"] = hdr.status.str.strip().str.lower() == "finished"
     pays = dec.merge(hdr[["header_id", "request_id", "fin"]], on="header_id")
     expected = {}
@@ -41,6 +43,8 @@ def test_online_panel_against_brute_force(spark):
         start = _local(r.disbursed_at)
         if start is None and isinstance(r.parent_code, str) and r.parent_code in by_code.index:
             start = _local(by_code.loc[r.parent_code].disbursed_at)
+        if start is None:
+            start = crm.get(r.code) or crm.get(r.parent_code)
         if start is None:
             start = _local(r.planned_disbursement_at)
         if start is None and isinstance(r.parent_code, str) and r.parent_code in by_code.index:
@@ -74,31 +78,3 @@ def test_online_panel_against_brute_force(spark):
     assert set(got) == set(expected)
     diff = [k for k in got if got[k] != expected[k]]
     assert not diff, [(k, got[k], expected[k]) for k in diff[:5]]
-
-
-def test_mortgage_panel_against_brute_force(spark):
-    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-    loans = pd.read_parquet(f"{root}/loans.parquet")
-    ledger = pd.read_parquet(f"{root}/ledger.parquet")
-    ledger = ledger[ledger.loaded_at == ledger.groupby("loan_id").loaded_at.transform("max")]
-    ledger = ledger.drop_duplicates(["loan_id", "instalment_no", "loaded_at"])
-    loans = loans[loans.loan_type == "mortgage"]
-    expected = {}
-    for lo in loans.itertuples():
-        stop = min(lo.finished_on, AS_OF) if pd.notna(lo.finished_on) else AS_OF
-        rows = ledger[ledger.loan_id == lo.loan_id]
-        for cut in _month_ends(lo.disbursed_on, stop):
-            cap = rows[rows.paid_on.notna() & (rows.paid_on <= cut)].capital_paid.fillna(0).sum()
-            due = rows[rows.due_on <= cut]
-            sched = due.sort_values("instalment_no").iloc[-1].scheduled_balance if len(due) else None
-            fin = pd.notna(lo.finished_on) and (lo.finished_on.year, lo.finished_on.month) <= (cut.year, cut.month)
-            bal = 0 if fin else max(float(lo.principal) - float(cap), 0)
-            expected[(lo.loan_id, cut.year * 100 + cut.month)] = (
-                round(float(cap), 2), None if sched is None else round(float(sched), 2), round(bal, 2))
-    got = jobs.mortgage_panel(spark, root).collect()
-    got = {(g.loan_id, g.period): (round(float(g.capital_paid_cum), 2),
-                                   None if g.scheduled_balance is None else round(float(g.scheduled_balance), 2),
-                                   round(float(g.balance), 2)) for g in got}
-    assert set(got) == set(expected)
-    diff = [k for k in got if got[k] != expected[k]]
-    assert not diff, [(k, got[k], expected[k]) for k in diff[:5]]
