@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from creditflow.session import store
 
 SEED = 42
+GROUP_KEYS = 1 << 20  # candidate keys that one group of buckets holds on average, at most
 
 
 def fingerprint(text: bytes | None, shingle: int) -> int:
@@ -126,10 +127,11 @@ def near_links(prints: DataFrame, distance: int = 3) -> DataFrame:
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
     tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    groups = max(4 * tasks, prints.count() * len(keys) // GROUP_KEYS)
     return (
         prints.select("print", "id", F.explode(F.array(*keys)).alias("k"))
         .select("print", "id", "k.way", "k.key")
-        .groupBy(F.pmod(F.xxhash64("way", "key"), F.lit(4 * tasks)))
+        .groupBy(F.pmod(F.xxhash64("way", "key"), F.lit(groups)))
         .applyInArrow(links, "a long, b long")
         .where("a <> b")
     )
@@ -168,7 +170,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3,
     component (null)."""
     marked = store(docs.select(F.col(doc_id).alias("doc_id"), simhash(F.col(text), shingle).alias("print")),
                    "fingerprints")
-    heads = marked.where("doc_id is not null").groupBy("print").agg(F.min("doc_id").alias("id"))
+    heads = store(marked.where("doc_id is not null").groupBy("print").agg(F.min("doc_id").alias("id")), "heads")
     same_id = marked.groupBy("doc_id").agg(F.min("print").alias("p"), F.max("print").alias("q")).where("p <> q")
     repeats = (marked.join(same_id.select("doc_id"), "doc_id").join(heads, "print")
                .select(F.col("doc_id").alias("a"), F.col("id").alias("b")))

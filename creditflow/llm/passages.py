@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from creditflow.llm.words import SPACE_BYTES, rolling_hash, text_blocks, word_spans
 
 BLOCK_WORDS = 1 << 20
+GROUP_BYTES = 64 << 20  # text that one group of documents holds on average, at most
 
 
 def packed(*columns: np.ndarray) -> bytes:
@@ -129,8 +130,10 @@ def remove_repeats(docs: DataFrame, window: int = 13, doc_id: str = "doc_id", te
     taken for the same if their 64-bit hashes agree, for n windows with a chance of about
     n * n / 2**65.
     """
-    groups = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) + 1
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("binary").alias("text"))
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    groups = max(2 * tasks, size // GROUP_BYTES) | 1
     found = repeated_windows(docs, window, groups)
 
     def clean(texts: pa.Table, answers: pa.Table) -> pa.Table:
