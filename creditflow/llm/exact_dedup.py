@@ -54,7 +54,8 @@ def mark_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     run = Window.partitionBy("dup_head", "text_sha256", "dup_spread", "dup_text")
     ordered = run.orderBy(F.col("dup_length").desc(), F.col(doc_id))
     return (
-        ranged.withColumn("keep_id", F.coalesce("dup_keep", F.first(doc_id).over(ordered)))
+        ranged.withColumn("keep_id", F.when(F.col("dup_count").isNotNull(), F.col("dup_keep"))
+                          .otherwise(F.first(doc_id).over(ordered)))
         .withColumn("group_size", F.coalesce("dup_count", F.count(F.lit(1)).over(run)))
         .withColumn("kept", (F.row_number().over(ordered) == 1) & F.col("keep_id").eqNullSafe(F.col(doc_id)))
         .drop("dup_head", "dup_spread", "dup_text", "dup_length", "dup_count", "dup_keep")

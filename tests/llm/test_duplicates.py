@@ -49,6 +49,13 @@ def test_repeated_and_null_ids_keep_one_row(spark, no_docs):
     assert mark_duplicates(no_docs).count() == 0
 
 
+def test_a_large_group_with_a_null_id_keeps_one_row(spark):
+    rows = [(i or None, "the same text") for i in range(10)]
+    got = mark_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert [r.doc_id for r in got if r.kept] == [None]
+    assert {(r.keep_id, r.group_size) for r in got} == {(None, 10)}
+
+
 def simhash_by_definition(text):
     words = words_of(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     if not words:
