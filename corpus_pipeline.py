@@ -30,11 +30,22 @@ def drop_equal(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     return exact_dedup.mark_duplicates(rows).where("kept").select("doc_id", "text", "others.*").select(docs.columns)
 
 
+def numbered(docs: DataFrame, name: str) -> DataFrame:
+    """Every document as ``row``, with a ``row_key`` of its own.
+
+    Ids can be missing or repeated.  The keys are written with the rows, so all later reads agree."""
+    return store(docs.select(F.monotonically_increasing_id().alias("row_key"), F.struct("*").alias("row")), name)
+
+
 def drop_similar(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates (and those without an id)."""
-    groups = near_dedup.near_duplicates(docs)
-    others = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """The document with the smallest id of each group of near duplicates (one without an id if none has one)."""
+    rows = numbered(docs, "similar-rows")
+    groups = near_dedup.near_duplicates(rows, doc_id="row_key", text="row.text").select(
+        F.col("doc_id").alias("row_key"), "component_id")
+    order = F.struct(F.col("row.doc_id").isNull(), F.col("row.doc_id"), F.col("row_key"))
+    first = (rows.select("row_key", order.alias("order")).join(groups, "row_key")
+             .groupBy("component_id").agg(F.min_by("row_key", "order").alias("row_key")))
+    return rows.join(first, "row_key", "left_semi").select("row.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

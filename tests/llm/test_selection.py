@@ -117,3 +117,10 @@ def test_pipeline(spark, root, odd_docs, no_docs, tmp_path):
             assert stage(spark, frame, root).schema.names == frame.schema.names
     kept = corpus_pipeline.drop_equal(spark, odd_docs, root).collect()
     assert all(r.kept == "mine" and r.size == r.doc_id for r in kept)
+
+
+def test_near_duplicates_are_dropped_by_row(spark, root):
+    a, b, c = ("a text about some thing", "quite another text here", "words of rows without an id")
+    rows = [(1, a), (2, a), (2, b), (3, b), (None, c), (None, c), (None, a)]
+    kept = corpus_pipeline.drop_similar(spark, spark.createDataFrame(rows, "doc_id long, text string"), root).collect()
+    assert sorted(((r.doc_id or 0), r.text) for r in kept) == [(0, c), (1, a), (2, b)]
