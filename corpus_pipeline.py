@@ -49,13 +49,14 @@ def drop_similar(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents as often as the mix takes them; those it does not take are left out.
-
-    Rows that share an id (or have none) go together, as often as the one taken most."""
-    taken = (mixing.mix_sources(docs, word_count(F.col("text")), letter_share(F.col("text")))
-             .where("copies > 0").groupBy(F.col("doc_id").alias("of")).agg(F.max("copies").alias("mix_copies")))
-    return (docs.select("doc_id", F.struct("*").alias("row")).join(taken, F.col("doc_id").eqNullSafe(F.col("of")))
-            .select("row", F.explode(F.sequence(F.lit(1), "mix_copies"))).select("row.*"))
+    """Documents as often as the mix takes them; those it does not take are left out."""
+    rows = numbered(docs, "mix-rows")
+    text = F.col("row.text")
+    taken = (mixing.mix_sources(rows, word_count(text), letter_share(text), doc_id="row.doc_id", source="row.source",
+                                row_key="row_key")
+             .where("copies > 0").select("row_key", F.col("copies").alias("mix_copies")))
+    return (rows.join(taken, "row_key").select("row", F.explode(F.sequence(F.lit(1), "mix_copies")))
+            .select("row.*"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

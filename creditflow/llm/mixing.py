@@ -53,7 +53,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, cap
 
 def mix_sources(docs: DataFrame, size: Column, quality: Column, weights: Sequence[float] = (3, 1, 2),
                 share: float = 1.5, cap: float = 2.0, seed: int = 17,
-                doc_id: str = "doc_id", source: str = "source") -> DataFrame:
+                doc_id: str = "doc_id", source: str = "source", row_key: str | None = None) -> DataFrame:
     """How often the mix takes each document.
 
     Returns one row per row of ``docs``: ``doc_id``, ``source``, ``size``,
@@ -62,14 +62,16 @@ def mix_sources(docs: DataFrame, size: Column, quality: Column, weights: Sequenc
     brings the source closer to it, so a source misses its target by at most half a
     document.  A document's draw depends on ``seed`` and its id alone, so reruns
     agree.  Documents of size 0 never change a sum; null sources form one source;
-    rows repeating an id are separate documents with the same draw.
+    rows repeating an id are separate documents with the same draw.  To tell these apart,
+    name a column that is unique as ``row_key``: it is returned too and settles their order.
     """
+    keys = [] if row_key is None else ["row_key"]
     draw = (F.shiftrightunsigned(F.xxhash64(F.col(doc_id), F.lit(seed)), 11) + F.lit(0.5)) / F.lit(float(2**53))
     # Key ranges of even width in exp(-key), which is uniform for quality 1.
     key = -F.log(draw) / F.greatest(F.coalesce(quality, F.lit(0.0)), F.lit(0.01))
     items = store(
         docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), size.cast("long").alias("size"),
-                    key.alias("key"))
+                    key.alias("key"), *[F.col(row_key).alias(k) for k in keys])
         .withColumn("range", F.floor((1 - F.exp(-F.col("key"))) * KEY_RANGES).cast("int")), "mix-items")
     ranges = items.groupBy("source", "range").agg(F.sum("size").alias("range_size"))
     targets = source_targets(ranges.groupBy("source").agg(F.sum("range_size").alias("source_size")),
@@ -80,7 +82,7 @@ def mix_sources(docs: DataFrame, size: Column, quality: Column, weights: Sequenc
         .join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
         .select(F.col("source").alias("of"), F.col("range").alias("at"), "offset", "source_size", "target")
     )
-    inside = (Window.partitionBy("source", "range").orderBy("key", "doc_id")
+    inside = (Window.partitionBy("source", "range").orderBy("key", "doc_id", *keys)
               .rowsBetween(Window.unboundedPreceding, -1))
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     rest = F.col("target") - F.col("epochs") * F.col("source_size")
@@ -91,5 +93,5 @@ def mix_sources(docs: DataFrame, size: Column, quality: Column, weights: Sequenc
         .withColumn("epochs", epochs)
         .withColumn("copies", (F.col("epochs") + F.when((rest > 0) & (reached <= rest), 1).otherwise(0)).cast("int"))
         .select("doc_id", "source", "size", "source_size", "target", "copies",
-                (F.col("size") * F.col("copies")).alias("taken"))
+                (F.col("size") * F.col("copies")).alias("taken"), *keys)
     )

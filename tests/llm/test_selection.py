@@ -124,3 +124,12 @@ def test_near_duplicates_are_dropped_by_row(spark, root):
     rows = [(1, a), (2, a), (2, b), (3, b), (None, c), (None, c), (None, a)]
     kept = corpus_pipeline.drop_similar(spark, spark.createDataFrame(rows, "doc_id long, text string"), root).collect()
     assert sorted(((r.doc_id or 0), r.text) for r in kept) == [(0, c), (1, a), (2, b)]
+
+
+def test_mix_repeats_each_row_by_its_own_copies(spark, root):
+    rows = [(None if i % 2 else i % 10, f"word{i} " * (i % 7 + 1), "large" if i % 8 else "small") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    words = word_count(F.col("text"))
+    targets = {r.source: r.target for r in mix_sources(docs, words, F.lit(1.0)).select("source", "target").distinct().collect()}
+    mixed = corpus_pipeline.mix(spark, docs, root).groupBy("source").agg(F.sum(words).alias("n")).collect()
+    assert {r.source: r.n for r in mixed} == pytest.approx(targets, abs=3.5)
