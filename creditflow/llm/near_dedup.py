@@ -25,6 +25,7 @@ from creditflow.session import store
 
 SEED = 42
 GROUP_KEYS = 1 << 20  # candidate keys that one group of buckets holds on average, at most
+BUCKET_ROWS = 1 << 14  # fingerprints of one bucket above which it is cut into blocks, and about the size of these
 
 
 def fingerprint(text: bytes | None, shingle: int) -> int:
@@ -83,6 +84,22 @@ def linked(prints: np.ndarray, masks: list[np.ndarray], distance: int) -> Iterat
             todo = todo[~near]
 
 
+def in_blocks(keyed: DataFrame) -> DataFrame:
+    """``keyed`` with ``low`` and ``high``, the two blocks of its bucket (``way``, ``key``) that a row is compared in.
+
+    A bucket of up to ``BUCKET_ROWS`` rows is one block.  A larger one is cut, and each of its blocks
+    meets every other, so that its comparisons can be spread over tasks."""
+    large = store(keyed.groupBy("way", "key").agg(F.ceil(F.count("*") / BUCKET_ROWS).cast("int").alias("blocks"))
+                  .where("blocks > 1"), "large-buckets")
+    others = F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("own"))
+    return (
+        keyed.join(F.broadcast(large), ["way", "key"], "left")
+        .withColumn("own", F.coalesce(F.pmod(F.xxhash64("print"), F.col("blocks")), F.lit(0)).cast("int"))
+        .withColumn("other", F.explode(F.when(F.col("blocks").isNull(), F.array(F.lit(0))).otherwise(others)))
+        .select("print", "id", "way", "key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    )
+
+
 def near_links(prints: DataFrame, distance: int = 3) -> DataFrame:
     """Links ``a``, ``b`` (ids) between distinct fingerprints at most ``distance`` bits apart.
 
@@ -114,10 +131,12 @@ def near_links(prints: DataFrame, distance: int = 3) -> DataFrame:
         ring.append(masks or [np.uint64(0)])
 
     def links(table: pa.Table) -> pa.Table:
-        way, key, value, doc = (table[c].to_numpy() for c in ("way", "key", "print", "id"))
-        order = np.lexsort((key, way))
-        way, key, value, doc = way[order], key[order], value[order].view(np.uint64), doc[order]
-        edges = np.flatnonzero(np.concatenate(([True], (way[1:] != way[:-1]) | (key[1:] != key[:-1]), [True])))
+        place = np.stack([table[c].to_numpy().astype(np.int64) for c in ("high", "low", "key", "way")])
+        order = np.lexsort(place)
+        place, way = place[:, order], place[-1, order]
+        value, doc = (table[c].to_numpy()[order] for c in ("print", "id"))
+        value = value.view(np.uint64)
+        edges = np.flatnonzero(np.concatenate(([True], (place[:, 1:] != place[:, :-1]).any(axis=0), [True])))
         a, b = [], []
         for i in np.flatnonzero(np.diff(edges) > 1):
             lo, hi = edges[i], edges[i + 1]
@@ -127,11 +146,11 @@ def near_links(prints: DataFrame, distance: int = 3) -> DataFrame:
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
     tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    groups = max(4 * tasks, prints.count() * len(keys) // GROUP_KEYS)
+    placed = in_blocks(prints.select("print", "id", F.explode(F.array(*keys)).alias("k"))
+                       .select("print", "id", "k.way", "k.key"))
+    groups = max(4 * tasks, placed.count() // GROUP_KEYS)
     return (
-        prints.select("print", "id", F.explode(F.array(*keys)).alias("k"))
-        .select("print", "id", "k.way", "k.key")
-        .groupBy(F.pmod(F.xxhash64("way", "key"), F.lit(groups)))
+        placed.groupBy(F.pmod(F.xxhash64("way", "key", "low", "high"), F.lit(groups)))
         .applyInArrow(links, "a long, b long")
         .where("a <> b")
     )

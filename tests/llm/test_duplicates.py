@@ -2,9 +2,11 @@ import hashlib
 import re
 from collections import defaultdict
 
+import numpy as np
 import xxhash
 from pyspark.sql import functions as F
 
+from creditflow.llm import near_dedup
 from creditflow.llm.exact_dedup import mark_duplicates
 from creditflow.llm.near_dedup import components, near_duplicates
 from creditflow.llm.passages import remove_repeats
@@ -101,6 +103,18 @@ def test_near_duplicates_with_repeated_and_null_ids(spark):
     assert sorted((r.doc_id or 0, r.component_id) for r in got) == [(0, None), (1, 1), (2, 1), (2, 1), (3, 1)]
 
 
+def test_a_large_bucket_is_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BUCKET_ROWS", 50)
+    # Invented fingerprints that differ in 18 of their bits only, so all of them meet in some buckets.
+    prints = [(i, int(p) << 40) for i, p in enumerate(np.random.default_rng(5).choice(2**18, 300, replace=False))]
+    frame = spark.createDataFrame(prints, "id long, print long")
+    found = components(near_dedup.near_links(frame)).collect()
+    assert {**{i: i for i, _ in prints}, **{r.id: r.component_id for r in found}} == near_groups(prints)
+    placed = near_dedup.in_blocks(frame.select("print", "id", F.lit(0).alias("way"), F.lit(0).alias("key")))
+    sizes = [r["count"] for r in placed.groupBy("low", "high").count().collect()]
+    assert len(sizes) == 15 and max(sizes) < 150
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 30)] + [(7, 7)]
     got = components(spark.createDataFrame(links, "a long, b long")).collect()
