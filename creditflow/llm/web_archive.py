@@ -159,23 +159,22 @@ def parse_record(record: bytes) -> dict[str, Any]:
 
 
 def read_package(path: str) -> Iterator[list[dict[str, Any]]]:
-    """Records of one package, in groups whose ranges are adjacent and at most ``READ_BYTES`` long
-    (or one record)."""
+    """Records of one package, from all archives in it, in groups whose ranges are adjacent and at most
+    ``READ_BYTES`` long (or one record)."""
     source, name = fs.FileSystem.from_uri(path)
     with source.open_input_file(name) as file:
         members = zip_members(file)
-        start, _ = members[ARCHIVE]
         at, size = members[INDEX]
-        places = [json.loads(line.split(" ", 2)[2]) for line in file.read_at(size, at).decode().splitlines()]
+        index = [json.loads(line.split(" ", 2)[2]) for line in file.read_at(size, at).decode().splitlines()]
+        places = sorted((members[f"archive/{p['filename']}"][0] + p["offset"], p["length"]) for p in index)
         first = 0
         while first < len(places):
-            last, begin = first + 1, places[first]["offset"]
-            while last < len(places) and places[last]["offset"] + places[last]["length"] - begin <= READ_BYTES:
+            last, begin = first + 1, places[first][0]
+            while last < len(places) and sum(places[last]) - begin <= READ_BYTES:
                 last += 1
-            stop = places[last - 1]["offset"] + places[last - 1]["length"]
-            data = file.read_at(stop - begin, start + begin)
-            yield [parse_record(gzip.decompress(data[p["offset"] - begin:p["offset"] - begin + p["length"]]))
-                   for p in places[first:last]]
+            data = file.read_at(sum(places[last - 1]) - begin, begin)
+            yield [parse_record(gzip.decompress(data[start - begin:start - begin + length]))
+                   for start, length in places[first:last]]
             first = last
 
 

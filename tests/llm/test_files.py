@@ -1,6 +1,9 @@
+import gzip
 import hashlib
+import json
 import os
 import struct
+import zipfile
 import zlib
 
 from tokenizers import Tokenizer
@@ -78,9 +81,22 @@ def test_packages_of_several_files_and_null_ids(spark, monkeypatch):
     assert sorted((r.page_id or 0, r.record_type) for r in got) == [(0, "response"), (4, "response"), (4, "response")]
 
 
-def test_zip64_directory(tmp_path, monkeypatch):
-    import zipfile
+def test_package_with_several_archives(tmp_path):
+    # Invented pages in two archives, listed in an order unlike that of their places.
+    path, index = tmp_path / "two.wacz", []
+    with zipfile.ZipFile(path, "w") as package:
+        for name, ids in (("a.warc.gz", (1, 2)), ("b.warc.gz", (3, 4))):
+            records = [gzip.compress(web_archive.warc_record(i, None, b"page %d" % i, None, "2024-01-01T00:00:00Z")) for i in ids]
+            package.writestr(f"archive/{name}", b"".join(records))
+            for k, record in enumerate(records):
+                place = {"offset": len(records[0]) * k, "length": len(record), "filename": name}
+                index.insert(0, f"- 20240101000000 {json.dumps(place)}\n")
+        package.writestr("indexes/index.cdxj", "".join(index))
+    got = [r for records in web_archive.read_package(str(path)) for r in records]
+    assert {r["page_id"]: r["payload"] for r in got} == {i: b"page %d" % i for i in (1, 2, 3, 4)}
+
 
+def test_zip64_directory(tmp_path, monkeypatch):
     from pyarrow import fs
 
     monkeypatch.setattr(zipfile, "ZIP64_LIMIT", 10)  # makes the writer use ZIP64 fields for small files
