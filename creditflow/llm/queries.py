@@ -7,10 +7,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditflow.llm import (exact_dedup, labels, mixing, near_dedup, packing, passages, quality, token_files,
+from creditflow.llm import (chat_format, exact_dedup, labels, mixing, near_dedup, packing, passages, quality, token_files,
                             toxicity, vector_search, web_archive)
 from creditflow.llm.words import letter_share, word_count
 from creditflow.session import scratch_path
@@ -92,3 +92,19 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Every document's place in training sequences of 512 to 8192 words."""
     docs = read_table(spark, root, "documents").select("doc_id", word_count(F.col("text")).alias("length"))
     return packing.pack_documents(docs)
+
+
+def formatted_chats(turns: DataFrame) -> DataFrame:
+    """Conversations of text turns as formatted chats, described by what is read back from them."""
+    chats = chat_format.format_chats(turns.withColumn("parts", chat_format.only_text(F.col("text"))))
+    read = chats.select("conv_id", chat_format.chat_text(F.col("segments")).alias("chat"),
+                        chat_format.trained_text(F.col("segments")).alias("loss"))
+
+    def turn_text(turn: Column) -> Column:
+        return F.concat(turn.role, F.lit("\n"), F.array_join(F.transform(turn.parts, lambda part: part.text), ""), F.lit("\n"))
+
+    return read.withColumn("turns", chat_format.read_turns(F.col("chat"))).select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(F.transform("turns", turn_text), ""), 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"),
+        F.length("chat").cast("long").alias("formatted_chars"))
