@@ -10,8 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditflow.llm import (chat_format, exact_dedup, labels, mixing, near_dedup, packing, passages, quality, token_files,
-                            toxicity, vector_search, web_archive)
+from creditflow.llm import (chat_format, exact_dedup, labels, mixing, near_dedup, packing, passages, quality,
+                            ranked_search, token_files, toxicity, vector_search, web_archive)
 from creditflow.llm.words import letter_share, word_count
 from creditflow.session import scratch_path
 from creditflow.sources.tables import read_table
@@ -108,3 +108,8 @@ def formatted_chats(turns: DataFrame) -> DataFrame:
         F.sha2(F.array_join(F.transform("turns", turn_text), ""), 256).alias("turns_sha256"),
         F.length("loss").cast("long").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"),
         F.length("chat").cast("long").alias("formatted_chars"))
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.search(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
