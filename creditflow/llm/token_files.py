@@ -26,8 +26,11 @@ FORMAT = {
     "parquet.page.size": str(256 << 10),
     "parquet.page.row.count.limit": "1000",
 }
-CACHED = 250_000  # pieces of text whose ids a worker remembers, twice
-_RARE_SPACE = re.compile(r"[^\S \n]|\0")
+CACHED = 400_000  # pieces of text whose ids a worker remembers, twice
+# Byte-level models name a byte by its Latin-1 character if that is visible, others by the characters from U+0100 on.
+_VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_BYTE_NAMES = {b: 0x100 + i for i, b in enumerate(b for b in range(256) if b not in _VISIBLE)}
+_RARE_SPACE = re.compile(r"[^\S \n]")
 _encoders: dict[str, Encoder] = {}
 
 
@@ -35,37 +38,47 @@ class Encoder:
     """Ids of texts from a byte-level BPE tokenizer file of the tokenizers library.
 
     Such a tokenizer never joins across a single space or line end between two words, nor a
-    letter with a stop or comma after it.  Texts are cut there, and ids of pieces seen before
-    are reused; other texts are encoded whole."""
+    letter with a stop or comma after it or a line end before it.  Texts are cut there, and ids of pieces
+    seen before are reused; other texts are encoded whole."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
+        self.marks = {m: array("I", self.tokenizer.encode(m, add_special_tokens=False).ids).tobytes() for m in ("", "\n", ".", ",")}
         self.known: dict[str, bytes] = {}
         self.before: dict[str, bytes] = {}
 
+    def word(self, word: str) -> bytes:
+        """Ids of letters, after a space or none.  No rule of such a tokenizer cuts them, so its model takes them directly."""
+        return array("I", [t.id for t in self.model.tokenize(word.encode().decode("latin-1").translate(_BYTE_NAMES))]).tobytes()
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         known, before = self.known, self.before
-        split = [[] if _RARE_SPACE.search(t) or any(run in t for run in ("  ", " \n", "\n ", "\n\n"))
-                 else t.replace(" ", "\0 ").replace("\n", "\0\n").split("\0") for t in texts]
-        found = [[*map(known.get, pieces)] for pieces in split]
-        new = {p for pieces, ids in zip(split, found) for p, i in zip(pieces, ids) if i is None}
+        split = [[] if any(run in t for run in ("  ", " \n", "\n ", "\n\n", "\0")) else t.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
+                 for t in texts]
+        new = set().union(*split).difference(known)
         for piece in [p for p in new if p in before]:
             known[piece] = before[piece]
             new.remove(piece)
-        closed = [p for p in new if p[-1:] in (".", ",") and p[-2:-1].isalpha()]
-        new.difference_update(closed)
-        new.update(part for p in closed for part in (p[:-1], p[-1]) if part not in known)
-        for part in batched(new, 10_000):
+        other = []
+        for piece in new:
+            line, stop = piece[:1] == "\n", piece[-1:] in (".", ",")
+            word = piece[line:len(piece) - stop]
+            if word.removeprefix(" ").isalpha():
+                ids = known.get(word) or self.word(word)
+                known[piece] = self.marks["\n" * line] + ids + self.marks[piece[-1:] * stop] if line or stop else ids
+            else:
+                other.append(piece)
+        odd = {p for p in other if _RARE_SPACE.search(p)}
+        for part in batched(set(other) - odd, 10_000):
             for piece, code in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
                 known[piece] = array("I", code.ids).tobytes()
-        for piece in closed:
-            known[piece] = known[piece[:-1]] + known[piece[-1]]
-        out = [b"".join([known[p] if i is None else i for p, i in zip(pieces, ids)]) if pieces
+        out = [b"".join(map(known.__getitem__, pieces)) if pieces and not (odd and odd.intersection(pieces))
                else array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-               for text, pieces, ids in zip(texts, split, found)]
+               for text, pieces in zip(texts, split)]
         if len(known) > CACHED:
             self.known, self.before = {}, known
         return out
