@@ -26,8 +26,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def drop_equal(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group of equal texts."""
     others = [c for c in docs.columns if c not in ("doc_id", "text")]
-    rows = docs.select("doc_id", "text", F.struct(F.lit(0), *others).alias("others"))
-    return exact_dedup.mark_duplicates(rows).where("kept").select("doc_id", "text", "others.*").select(docs.columns)
+    rows = docs.select("doc_id", "text", F.struct(*others).alias("others")) if others else docs
+    kept = exact_dedup.mark_duplicates(rows).where("kept")
+    return kept.select("doc_id", "text", *["others.*"] * bool(others)).select(docs.columns)
 
 
 def numbered(docs: DataFrame, name: str) -> DataFrame:
