@@ -42,7 +42,7 @@ def unpacked(data: bytes, columns: int) -> list[np.ndarray]:
 def window_hashes(data: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hash of each window, the text it is in, the word it starts at, and the words' spans."""
     starts, ends, first = word_spans(data, offsets, SPACE_BYTES)
-    words = rolling_hash(data, starts, ends)
+    words = rolling_hash(data + np.uint8(1), starts, ends)  # a NUL must count too; UTF-8 has no byte 255
     text = np.repeat(np.arange(len(first) - 1), np.diff(first))
     at = np.arange(max(0, len(words) - window + 1))
     at = at[text[at] == text[at + window - 1]]

@@ -159,3 +159,10 @@ def test_repeated_passages_with_repeated_and_null_ids(spark, odd_docs):
     got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
     assert [(r.doc_id, r.n_removed) for r in got] == [(None, 0), (5, 0), (5, 0), (9, 20)]
     assert odd_docs.select(F.max("doc_id")).first()[0] == 25
+
+
+def test_words_that_differ_by_a_nul(spark):
+    words = [f"w{i}" for i in range(13)]
+    rows = [(1, " ".join(words)), (2, " ".join(words[:5] + ["w5\0"] + words[6:])), (3, " ".join(words))]
+    got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.n_removed for r in got} == {1: 0, 2: 0, 3: 13}

@@ -115,6 +115,9 @@ def test_pipeline(spark, root, odd_docs, no_docs, tmp_path):
     for frame in (odd_docs, no_docs, docs):
         for _, stage in corpus_pipeline.STAGES[:-1]:
             assert stage(spark, frame, root).schema.names == frame.schema.names
+    renamed = odd_docs.withColumnRenamed("label", "col1")
+    assert corpus_pipeline.drop_equal(spark, renamed, root).columns == renamed.columns
+    assert corpus_pipeline.drop_equal(spark, odd_docs.select("text", "doc_id"), root).columns == ["text", "doc_id"]
     kept = corpus_pipeline.drop_equal(spark, odd_docs, root).collect()
     assert all(r.kept == "mine" and r.size == r.doc_id for r in kept)
 
