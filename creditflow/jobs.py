@@ -29,6 +29,7 @@ from creditflow.plans import operation_months as _months
 from creditflow.plans import quality as _quality
 from creditflow.plans import reports as _reports
 from creditflow.operators import fx as _fx
+from creditflow.sources import month_store as _months_store
 from creditflow.sources import sinks as _sinks
 from creditflow.sources import workbooks as _workbooks
 from creditflow.session import cut_lineage, work_path
@@ -362,8 +363,9 @@ def cash_book(spark: SparkSession, root: str) -> DataFrame:
     return _cash.cash_book(t.cash_rows, t.fx_daily)
 
 
-def ingest_workbooks(spark: SparkSession, root: str) -> DataFrame:
-    return _workbooks.bank_ledger_lines(TableSource(spark, root).workbooks)
+def ingest_workbooks(spark: SparkSession, root: str,
+                     sheets: tuple[str, ...] = _workbooks.BANK_SHEETS) -> DataFrame:
+    return _workbooks.bank_ledger_lines(TableSource(spark, root).workbooks, sheets)
 
 
 # --------------------------------------------------------------- quality
@@ -377,9 +379,9 @@ def check_malformed_ids(spark: SparkSession, root: str) -> DataFrame:
     return _quality.check_malformed_ids(TableSource(spark, root).deals)
 
 
-def check_month_mismatch(spark: SparkSession, root: str) -> DataFrame:
+def check_month_mismatch(spark: SparkSession, root: str, since=dt.date(2019, 1, 1)) -> DataFrame:
     t = TableSource(spark, root)
-    return _quality.check_month_mismatch(t.requests, t.deals)
+    return _quality.check_month_mismatch(t.requests, t.deals, since)
 
 
 def check_stale_stage(spark: SparkSession, root: str, as_of=AS_OF, days: int = 14) -> DataFrame:
@@ -492,7 +494,7 @@ def arrears_recovery(spark: SparkSession, root: str, as_of=AS_OF, history_path:
     rows = _months.arrears_recovery(_months.platform_months(
         t.requests, t.deals, t.payment_headers, t.payments, t.watch_lists, as_of))
     path = history_path or work_path(spark, f"arrears_history-{uuid.uuid4().hex}")
-    return _sinks.store_month(rows, path, as_of.year * 100 + as_of.month)
+    return _months_store.store_month(rows, path, as_of.year * 100 + as_of.month)
 
 
 # ------------------------------------------------------------ month closes
@@ -504,23 +506,26 @@ def _period_cut(period: int) -> dt.date:
 
 
 def factoring_month_close(spark: SparkSession, root: str, period: int = PERIOD,
-                          history_path: str | None = None, out: str | None = None) -> DataFrame:
-    """Close ``period``: unified panel, gate on required dates, restate
-    identities and append the month to the frozen history.  Without a stored
-    history the earlier months of the current panel stand for it.  The
-    snapshot is written (as a new version) only when the gate passes."""
+                          history_path: str | None = None) -> DataFrame:
+    """Close ``period`` of the factoring book and return the snapshot up to it, with ``stored``.
+
+    The month of the unified panel is appended to the history stored at ``history_path``, whose amounts stay
+    as published while identities are restated.  The first close takes the earlier months from the panel.
+    While a live operation lacks a required date, nothing is stored: the rows then show what the close would
+    hold, and ``stored`` is false."""
+    from pyspark.sql import functions as F
     from creditflow.plans import snapshots as _snap
     t = TableSource(spark, root)
-    # The unified panel is materialised once (in the checkpoint folder) and
-    # feeds the history stand-in, the new month and the restatements.
+    path = history_path or work_path(spark, f"factoring_history-{uuid.uuid4().hex}")
     live = _unified(t, _period_cut(period))
-    history = spark.read.parquet(history_path) if history_path else live.where(f"period < {period}")
-    snap = _snap.close_factoring_month(history, live, period)
-    violations = _snap.gate(_quality.check_required_dates(t.requests))
-    path = out or work_path(spark, f"factoring_snapshot/close_{period}")
-    if _snap.write_snapshot(snap, path, violations):
-        return spark.read.parquet(path)
-    return snap
+    history = _months_store.read_months(spark, path, until=period)
+    snap = _snap.close_factoring_month(live if history is None else history, live, period)
+    passed = _quality.check_required_dates(t.requests).isEmpty()
+    if passed:
+        # Identities are restated in all months, so all are written.
+        _months_store.write_months(snap, path, (0, period))
+        snap = _months_store.read_months(spark, path, until=period)
+    return snap.withColumn("stored", F.lit(passed))
 
 
 def _with_commercial_owner(t: TableSource, panel: DataFrame) -> DataFrame:
@@ -572,8 +577,8 @@ def lending_month_close(spark: SparkSession, root: str, period: int = PERIOD,
     t = TableSource(spark, root)
     path = history_path or work_path(spark, f"lending_history-{uuid.uuid4().hex}")
     rows = _lending.month_close(t.loans, t.fx_daily, t.watch_lists, _panel(t, _period_cut(period)),
-                                _sinks.read_stored(spark, path), period)
-    return _sinks.store_month(rows, path, period)
+                                _months_store.read_months(spark, path), period)
+    return _months_store.store_month(rows, path, period)
 
 
 # ------------------------------------------------------------ factoring tape
@@ -649,7 +654,7 @@ def factoring_loan_tape(spark: SparkSession, root: str, period: int = PERIOD,
     control totals read back from the published bundle."""
     t = TableSource(spark, root)
     tables = _factoring_tape_tables(t, period)
-    path = out or work_path(spark, f"factoring_tape/{period}")
+    path = out or work_path(spark, f"factoring_tape/{period}-{uuid.uuid4().hex}")
     paths = _sinks.publish_bundle(tables, FACTORING_TAPE_LAYOUTS, path)
     return spark.read.parquet(paths["controls"])
 
@@ -762,7 +767,7 @@ def mortgage_loan_tape(spark: SparkSession, root: str, period: int = PERIOD,
     """Build and publish the instalment-loan tape for ``period``; returns the
     control totals read back from the published bundle."""
     t = TableSource(spark, root)
-    path = out or work_path(spark, f"mortgage_tape/{period}")
+    path = out or work_path(spark, f"mortgage_tape/{period}-{uuid.uuid4().hex}")
     paths = _sinks.publish_bundle(_mortgage_tape_tables(t, period), MORTGAGE_TAPE_LAYOUTS, path)
     return spark.read.parquet(paths["aggregate_checks"])
 
@@ -774,7 +779,7 @@ def publish_tape_bundle(spark: SparkSession, root: str, period: int = PERIOD,
     loans table."""
     t = TableSource(spark, root)
     tables = _mortgage_tape_tables(t, period)
-    path = out or work_path(spark, f"tape_bundle/{period}")
+    path = out or work_path(spark, f"tape_bundle/{period}-{uuid.uuid4().hex}")
     paths = _sinks.publish_bundle({k: tables[k] for k in MORTGAGE_TAPE_LAYOUTS},
                                   MORTGAGE_TAPE_LAYOUTS, path)
     return spark.read.parquet(paths["loans"])
@@ -812,9 +817,9 @@ def funding_attribution(spark: SparkSession, root: str, as_of=AS_OF) -> DataFram
     return _funding.funding_attribution(panel, mix, t.deals)
 
 
-def debtor_position(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+def debtor_position(spark: SparkSession, root: str, as_of=AS_OF, debtor: str | None = None) -> DataFrame:
     t = TableSource(spark, root)
-    return _reports.debtor_position(t.requests, t.payment_headers, t.bids, t.investor_payouts, t.deals, as_of)
+    return _reports.debtor_position(t.requests, t.payment_headers, t.bids, t.investor_payouts, t.deals, as_of, debtor)
 
 
 def financing_cost_invoices(spark: SparkSession, root: str) -> DataFrame:

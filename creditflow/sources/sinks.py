@@ -54,23 +54,6 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def store_month(df: DataFrame, path: str, period: int) -> DataFrame:
-    """Write month ``period`` of ``df`` into the history at ``path`` and return
-    the history up to it.
-
-    Only that month is replaced, also by an empty one, so a rerun changes
-    nothing.  The first close also stores the earlier months of ``df``.
-    ``df`` may read other months of ``path``.
-    """
-    spark = df.sparkSession
-    if read_stored(spark, path) is None:
-        df.where(F.col("period") <= period).write.partitionBy("period").parquet(path)
-    else:
-        month = df.where(F.col("period") == period).drop("period")
-        month.write.mode("overwrite").parquet(f"{path.rstrip('/')}/period={period}")
-    return spark.read.schema(df.schema).parquet(path).where(F.col("period") <= period).select(df.columns)
-
-
 def register_table(spark: SparkSession, df: DataFrame, name: str, path: str) -> DataFrame:
     """Write ``df`` as an external Parquet table at ``path`` and register it in
     the catalog under ``name``."""

@@ -4,13 +4,14 @@ import base64
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from creditflow import jobs
 from creditflow.plans.lending import month_close
 from creditflow.plans.ledger import load_changes
 from creditflow.plans.operation_months import arrears_recovery
-from creditflow.sources.sinks import store_month
+from creditflow.sources.month_store import read_months, store_month, write_months
 from creditflow.sources.tables import read_table
 from creditflow.sources.workbooks import bank_ledger_lines
 
@@ -29,6 +30,45 @@ def test_closing_a_month_replaces_only_that_month(spark, tmp_path):
     assert close([("B", 202504, 3)], 202503) == first
 
 
+def test_a_close_that_breaks_off_leaves_the_published_version(spark, tmp_path):
+    path = str(tmp_path / "history")
+    old = spark.createDataFrame([("A", 202501, 1), ("A", 202502, 2)], "code string, period int, amount int")
+    store_month(old, path, 202502)
+    broken = old.withColumn("amount", F.when(F.col("period") == 202501, 7).otherwise(F.raise_error(F.lit("stopped")).cast("int")))
+    with pytest.raises(Exception, match="stopped"):
+        write_months(broken, path, (0, 202502))
+    assert read_months(spark, path).exceptAll(old).count() == 0
+    write_months(read_months(spark, path).withColumn("amount", F.col("amount") + 10), path, (0, 202502))
+    assert sorted(r.amount for r in read_months(spark, path).collect()) == [11, 12]
+    assert sorted(r.amount for r in read_months(spark, path, version=1).collect()) == [1, 2]
+
+
+def test_factoring_months_are_closed_unless_dates_are_missing(spark, root, tmp_path):
+    """Two months closed, one of them again with changed amounts, then a close that is held back."""
+    root, path = root.replace("sf0.01", "sf0.001"), str(tmp_path / "history")
+    def tables(name, requests):
+        for table in ("payment_headers", "payments", "deals", "notices", "watch_lists", "fx_daily"):
+            read_table(spark, root, table).write.parquet(f"{tmp_path}/{name}/{table}.parquet")
+        requests.write.parquet(f"{tmp_path}/{name}/requests.parquet")
+        return f"{tmp_path}/{name}"
+    requests = read_table(spark, root, "requests")
+    live = F.col("status").isin("disbursed", "finished")
+    complete = requests.where(~live | (F.col("disbursed_at").isNotNull() & F.col("due_date").isNotNull()))
+    first, dearer = tables("first", complete), tables("dearer", complete.withColumn("financing", F.col("financing") + 1000))
+    jobs.factoring_month_close(spark, first, 202505, path)
+    before = jobs.factoring_month_close(spark, first, 202506, path)
+    assert before.where("stored").count() == before.count() > 0 == before.where("period > 202506").count()
+    amounts = ["period", "code", "channel", "financed", "balance"]
+    frozen = before.where("period < 202506").select(amounts)
+    again = jobs.factoring_month_close(spark, dearer, 202506, path)
+    assert again.where("period < 202506").select(amounts).exceptAll(frozen).count() == 0
+    assert again.where("period = 202506").select(amounts).exceptAll(before.select(amounts)).count() > 0
+    late = tables("late", complete.withColumn("due_date", F.when(~live, F.col("due_date"))))
+    held = jobs.factoring_month_close(spark, late, 202507, path)
+    assert held.where("stored").count() == 0 < held.where("period = 202507").count()
+    assert read_months(spark, path).where("period = 202507").count() == 0
+
+
 def test_write_offs_of_the_history_and_the_lists_stay(spark):
     loans = spark.createDataFrame([(i, f"C{i}", "USD", "sme", False, D(2025, 1, 5)) for i in (1, 2, 3)],
                                   "loan_id long, contract_id string, currency string, loan_type string, "
