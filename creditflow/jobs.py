@@ -671,36 +671,9 @@ def mortgage_tape_loans(spark: SparkSession, root: str, as_of=AS_OF) -> DataFram
     return _tape.mortgage_tape_loans(t.loans, _normalized(t, True), as_of)
 
 
-def _tape_generations(t: TableSource, as_of):
-    """Baseline tape from the earliest ledger load, and the loans of later
-    loads split into refreshed and new."""
-    from pyspark.sql import functions as F
-    from creditflow.functions.dates import local_date
-    ledger = t.ledger
-    first_day = ledger.agg(F.min(local_date("loaded_at")).alias("_d"))
-    base_rows = _ledger_rows_on(ledger, first_day, True)
-    pop = _ledger.split_tape_population(ledger)
-    base = _tape.mortgage_tape_loans(
-        t.loans, _ledger.normalize_ledger(base_rows, t.loans, t.fx_daily, keep_raw=True), as_of)
-    fresh = _tape.mortgage_tape_loans(t.loans, _normalized(t, True), as_of)
-    refreshed = fresh.join(pop.where("population = 'refreshed'"), "loan_id", "left_semi")
-    new = fresh.join(pop.where("population = 'new'"), "loan_id", "left_semi")
-    return base, refreshed, new
-
-
-def _ledger_rows_on(ledger: DataFrame, first_day: DataFrame, on_first: bool) -> DataFrame:
-    from pyspark.sql import functions as F
-    from creditflow.functions.dates import local_date
-    from creditflow.operators.relational import with_scalars
-    tagged = with_scalars(ledger, first_day)
-    cond = local_date("loaded_at") == F.col("_d")
-    return tagged.where(cond if on_first else ~cond).drop("_d")
-
-
 def assemble_mortgage_tape(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     t = TableSource(spark, root)
-    base, refreshed, new = _tape_generations(t, as_of)
-    return _tape.assemble_mortgage_tape(base, refreshed, new)
+    return _tape.assemble_mortgage_tape(_tape.merged_tape_loans(t.loans, t.ledger, as_of))
 
 
 def allocate_recoveries(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
@@ -744,8 +717,7 @@ MORTGAGE_TAPE_LAYOUTS = {
 def _mortgage_tape_tables(t: TableSource, period: int) -> dict[str, DataFrame]:
     as_of = _period_cut(period)
     normalized = cut_lineage(_normalized(t, True))
-    base, refreshed, new = _tape_generations(t, as_of)
-    loans = _tape.assemble_mortgage_tape(base, refreshed, new)
+    loans = _tape.assemble_mortgage_tape(_tape.merged_tape_loans(t.loans, t.ledger, as_of))
     checks = _tape.individual_checks(normalized, t.loans, as_of)
     loans = loans.join(checks.select("loan_id", "dpd"), "loan_id", "left")
     fixed = _ledger.fix_final_instalment(normalized)

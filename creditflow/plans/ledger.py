@@ -42,6 +42,14 @@ def current_ledger(ledger: DataFrame, loans: DataFrame) -> DataFrame:
     return newest_load(ledger).join(loans.select("loan_id"), "loan_id", "left_semi")
 
 
+def with_due_amounts(ledger: DataFrame) -> DataFrame:
+    """``ledger`` with ``principal``, ``interest`` and ``balance``: revised figures where given, deferred parts added."""
+    return ledger.select(
+        "*", (F.coalesce("revised_principal", "principal_due") + zero_if_null("deferred_principal")).cast(MONEY).alias("principal"),
+        (F.coalesce("revised_interest", "interest_due") + zero_if_null("deferred_interest")).cast(MONEY).alias("interest"),
+        F.coalesce("revised_balance", "scheduled_balance").cast(MONEY).alias("balance"))
+
+
 def normalize_ledger(ledger: DataFrame, loans: DataFrame, fx_daily: DataFrame,
                      keep_raw: bool = False) -> DataFrame:
     """One clean row per loan and instalment of the current ledger.
@@ -56,13 +64,7 @@ def normalize_ledger(ledger: DataFrame, loans: DataFrame, fx_daily: DataFrame,
     rates = monthly_rates(fx_daily)
     n = cur.join(lo, "loan_id")
     n = with_monthly_rate(n, period_of("_disbursed_on"), rates, "_rate")
-    principal = (F.coalesce("revised_principal", "principal_due")
-                 + zero_if_null("deferred_principal")).cast(MONEY)
-    interest = (F.coalesce("revised_interest", "interest_due")
-                + zero_if_null("deferred_interest")).cast(MONEY)
-    balance = F.coalesce("revised_balance", "scheduled_balance").cast(MONEY)
-    n = n.select("*", principal.alias("principal"), interest.alias("interest"),
-                 balance.alias("balance"))
+    n = with_due_amounts(n)
     n = n.select("*",
                  to_pen(F.col("principal"), F.col("currency"), F.col("_rate")).alias("principal_pen"),
                  to_pen(F.col("interest"), F.col("currency"), F.col("_rate")).alias("interest_pen"),
@@ -122,25 +124,21 @@ def fix_final_instalment(normalized: DataFrame, tolerance: float = FINAL_GAP_TOL
         F.coalesce(fixed, F.lit(False)).alias("fixed"))
 
 
-def split_tape_population(ledger: DataFrame) -> DataFrame:
-    """Classify each ledger loan against the earliest load day of the table.
+def population_of(base: F.Column) -> F.Column:
+    """A loan's population by its ledger rows, ``base`` telling which are of the baseline.
 
     'new': only in later loads; 'refreshed': in both, with some baseline
-    instalment not paid; 'frozen': otherwise.
-    """
-    day = local_date("loaded_at")
-    first_day = ledger.agg(F.min(day).alias("_first_day"))
-    tagged = with_scalars(ledger, first_day)
-    base = day == F.col("_first_day")
+    instalment not paid; 'frozen': otherwise."""
     not_paid = ~F.coalesce(norm_text("status") == "paid", F.lit(False))
-    agg = tagged.groupBy("loan_id").agg(
-        F.max(F.when(base, 1).otherwise(0)).alias("_has_base"),
-        F.max(F.when(~base, 1).otherwise(0)).alias("_has_fresh"),
-        F.max(F.when(base & not_paid, 1).otherwise(0)).alias("_base_open"))
-    pop = (F.when((F.col("_has_fresh") == 1) & (F.col("_has_base") == 0), "new")
-            .when((F.col("_has_fresh") == 1) & (F.col("_base_open") == 1), "refreshed")
-            .otherwise("frozen"))
-    return agg.select("loan_id", pop.alias("population"))
+    return (F.when(F.bool_and(~base), "new")
+            .when(F.bool_or(~base) & F.bool_or(base & not_paid), "refreshed").otherwise("frozen"))
+
+
+def split_tape_population(ledger: DataFrame) -> DataFrame:
+    """Classify each ledger loan against the earliest load day of the table."""
+    day = local_date("loaded_at")
+    tagged = with_scalars(ledger, ledger.agg(F.min(day).alias("_first_day")))
+    return tagged.groupBy("loan_id").agg(population_of(day == F.col("_first_day")).alias("population"))
 
 
 def tape_upsert(ledger: DataFrame) -> DataFrame:

@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditflow.functions.common import MONEY, money, norm_text, zero_if_null
-from creditflow.functions.dates import period_of, period_start
+from creditflow.functions.dates import local_date, period_of, period_start
 from creditflow.operators.calendar import _date_lit
-from creditflow.plans.ledger import current_ledger, finished_loans
+from creditflow.operators.relational import with_scalars
+from creditflow.plans.ledger import current_ledger, finished_loans, population_of, with_due_amounts
 
 DEFAULT_AS_OF = dt.date(2025, 12, 31)
 
@@ -185,51 +186,74 @@ def mortgage_panel(loans: DataFrame, ledger: DataFrame, fx_daily: DataFrame,
                     F.when(closed, "closed").otherwise("open").alias("status"))
 
 
-def mortgage_tape_loans(loans: DataFrame, normalized: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Tape loans: status by precedence (RENEWED, RESTRUCTURED, CLOSED when
-    fully paid by the cut, else CURRENT), maturity (last due date), closure
-    (last payment by the cut), principal (received plus fees), total
-    (instalments plus a final balloon for balloon loan types) and, only for
-    CURRENT loans, unpaid interest and overdue principal."""
-    a = _date_lit(as_of)
-    paid = F.col("paid_on") <= a
-    agg = normalized.groupBy("loan_id").agg(
-        F.max("due_on").alias("maturity_on"),
-        F.max(F.when(paid, F.col("paid_on"))).alias("_last_paid"),
-        F.sum("instalment").alias("_instalments"),
-        F.max_by(F.struct("balance", "principal"), "instalment_no").alias("_last"),
-        F.bool_and(F.coalesce(paid & (norm_text("status") == "paid"), F.lit(False))).alias("_all_paid"),
-        F.sum(F.when(~F.coalesce(paid, F.lit(False)), zero_if_null("interest"))).alias("_unpaid_interest"),
-        F.sum(F.when(~F.coalesce(paid, F.lit(False)) & (F.col("due_on") <= a), zero_if_null("principal")))
-         .alias("_overdue_principal"))
-    j = loans.join(agg, "loan_id")
+def _instalment_figures(as_of, rows: Column | None = None) -> Column:
+    """What the tape needs of a loan's normalised instalments (only of ``rows``, if given), as one struct."""
+    due = _date_lit(as_of)
+    paid = F.coalesce(F.col("paid_on") <= due, F.lit(False))
+    own = F.lit(True) if rows is None else rows
+
+    def of(value: Column, where: Column = own) -> Column:
+        return F.when(own & where, value)
+
+    return F.struct(
+        F.max(of(F.col("due_on"))).alias("maturity_on"),
+        F.max(of(F.col("paid_on"), paid)).alias("last_paid"),
+        F.sum(of(F.col("instalment"))).alias("instalments"),
+        F.max_by(F.struct("balance", "principal"), of(F.col("instalment_no"))).alias("last"),
+        F.bool_and(of(paid & F.coalesce(norm_text("status") == "paid", F.lit(False)))).alias("all_paid"),
+        F.sum(of(zero_if_null("interest"), ~paid)).alias("unpaid_interest"),
+        F.sum(of(zero_if_null("principal"), ~paid & (F.col("due_on") <= due))).alias("overdue_principal"))
+
+
+def _tape_columns(loans: DataFrame, figures: DataFrame) -> DataFrame:
+    """Tape loans from the master and ``figures``: ``loan_id``, a struct ``f`` of instalment figures, and columns to keep."""
     status = (F.when(F.col("renewed_id").isNotNull(), "RENEWED")
               .when(F.col("restructured_id").isNotNull(), "RESTRUCTURED")
-              .when(F.col("_all_paid"), "CLOSED").otherwise("CURRENT"))
+              .when(F.col("f.all_paid"), "CLOSED").otherwise("CURRENT"))
     balloon = F.when(F.col("loan_type").isin(*BALLOON_LOAN_TYPES),
-                     F.greatest(F.col("_last.balance") - F.col("_last.principal"), F.lit(0))).otherwise(0)
+                     F.greatest(F.col("f.last.balance") - F.col("f.last.principal"), F.lit(0))).otherwise(0)
     current = status == "CURRENT"
-    return j.select(
+    return loans.join(figures, "loan_id").select(
         "loan_id", "contract_id", "customer_id", "currency", "loan_type", "credit_situation",
-        status.alias("status"), "disbursed_on", "maturity_on",
-        F.when(~current, F.col("_last_paid")).alias("closed_on"),
+        status.alias("status"), "disbursed_on", F.col("f.maturity_on"),
+        F.when(~current, F.col("f.last_paid")).alias("closed_on"),
         (F.col("received") + F.col("fees")).cast(MONEY).alias("principal"), "fees",
-        (F.col("_instalments") + balloon).cast(MONEY).alias("total_amount"),
-        F.when(current, zero_if_null("_unpaid_interest")).otherwise(F.lit(0)).cast(MONEY).alias("interest_outstanding"),
-        F.when(current, zero_if_null("_overdue_principal")).otherwise(F.lit(0)).cast(MONEY).alias("principal_overdue"),
-        "monthly_rate")
-
-
-def assemble_mortgage_tape(baseline: DataFrame, refreshed: DataFrame, new: DataFrame,
-                           collateral: DataFrame | None = None) -> DataFrame:
-    """Upsert refreshed loans into the baseline tape, append new ones, and
-    derive fee share, net principal, collateral, loan-to-value and credit
-    situation."""
-    upserted = baseline.join(refreshed.select("loan_id"), "loan_id", "left_anti").unionByName(
-        refreshed, allowMissingColumns=True)
-    upserted = upserted.join(new.select("loan_id"), "loan_id", "left_anti").unionByName(
-        new, allowMissingColumns=True)
-    t = upserted
+        (F.col("f.instalments") + balloon).cast(MONEY).alias("total_amount"),
+        F.when(current, zero_if_null("f.unpaid_interest")).otherwise(F.lit(0)).cast(MONEY).alias("interest_outstanding"),
+        F.when(current, zero_if_null("f.overdue_principal")).otherwise(F.lit(0)).cast(MONEY).alias("principal_overdue"),
+        "monthly_rate", *[c for c in figures.columns if c not in ("loan_id", "f")])
+
+
+def mortgage_tape_loans(loans: DataFrame, normalized: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Tape loans: status by precedence (RENEWED, RESTRUCTURED, CLOSED when
+    fully paid by the cut, else CURRENT), maturity (last due date), closure
+    (last payment by the cut), principal (received plus fees), total
+    (instalments plus a final balloon for balloon loan types) and, only for
+    CURRENT loans, unpaid interest and overdue principal."""
+    return _tape_columns(loans, normalized.groupBy("loan_id").agg(_instalment_figures(as_of).alias("f")))
+
+
+def merged_tape_loans(loans: DataFrame, ledger: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The tape after a ledger refresh, with each loan's ``population``.
+
+    New and refreshed loans are taken from their newest load; frozen ones stay as the baseline (the table's
+    earliest load day) had them.  Both states of a loan, and which of them counts, come from one grouped
+    pass, so the ledger is shuffled once."""
+    day, loan = local_date("loaded_at"), Window.partitionBy("loan_id")
+    rows = with_scalars(ledger, ledger.agg(F.min(day).alias("_first_day"))).withColumn("_base", day == F.col("_first_day"))
+    rows = (rows.withColumn("_newest", F.col("loaded_at") == F.max("loaded_at").over(loan))
+            .withColumn("_baseline", F.col("_base") & (F.col("loaded_at") == F.max(F.when(F.col("_base"), F.col("loaded_at"))).over(loan)))
+            .dropDuplicates(["loan_id", "instalment_no", "loaded_at"]))
+    sides = with_due_amounts(rows).groupBy("loan_id").agg(
+        _instalment_figures(as_of, F.col("_newest")).alias("_new"), _instalment_figures(as_of, F.col("_baseline")).alias("_old"),
+        population_of(F.col("_base")).alias("population"))
+    figures = sides.select("loan_id", "population", F.when(F.col("population") == "frozen", F.col("_old")).otherwise(F.col("_new")).alias("f"))
+    return _tape_columns(loans, figures)
+
+
+def assemble_mortgage_tape(tape: DataFrame, collateral: DataFrame | None = None) -> DataFrame:
+    """Derive fee share, net principal, collateral, loan-to-value and credit situation of tape loans."""
+    t = tape
     if collateral is not None:
         t = t.join(collateral, "loan_id", "left")
     else:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from creditflow import jobs
 from creditflow.plans.lending import month_close
 from creditflow.plans.ledger import load_changes
+from creditflow.plans.loan_tape import merged_tape_loans
 from creditflow.plans.operation_months import arrears_recovery
 from creditflow.sources.month_store import read_months, store_month, write_months
 from creditflow.sources.tables import read_table
@@ -120,3 +121,30 @@ def test_tape_status_of_a_past_period(spark, root):
     assert tape.where("status = 'CLOSED'").join(later, "code", "left_semi").count() == 0
     parents = read_table(spark, root, "requests").where("status in ('disbursed', 'finished')").select(F.col("parent_code").alias("code"))
     assert tape.join(parents, "code", "left_semi").count() == 0
+
+
+def test_tape_after_a_ledger_refresh(spark):
+    """Loan 1 is frozen (paid in the baseline), 2 refreshed, 3 new, 4 only in the baseline."""
+    early, late = dt.datetime(2025, 9, 30, 12), dt.datetime(2025, 12, 31, 12)
+    def row(loan, no, due, paid, status, amount, balance, loaded):
+        return (loan, no, due, paid, status, Decimal(amount), Decimal(balance), Decimal(amount) - 10, Decimal(10), loaded)
+    rows = [
+        row(1, 1, D(2025, 1, 31), D(2025, 2, 3), "Paid ", 110, 100, early), row(1, 1, D(2025, 1, 31), None, None, 999, 100, late),
+        row(2, 1, D(2025, 1, 31), D(2025, 2, 1), "paid", 110, 300, early), row(2, 2, D(2025, 2, 28), None, None, 110, 200, early),
+        row(2, 1, D(2025, 1, 31), D(2025, 2, 1), "paid", 110, 300, late), row(2, 2, D(2025, 3, 31), None, "pending", 60, 200, late),
+        row(2, 2, D(2025, 3, 31), None, "pending", 60, 200, late),
+        row(3, 1, D(2026, 1, 31), None, None, 110, 100, late), row(4, 1, D(2025, 1, 31), D(2026, 1, 5), "paid", 110, 100, early)]
+    ledger = spark.createDataFrame(rows, "loan_id long, instalment_no int, due_on date, paid_on date, status string, instalment decimal(18,2), "
+                                   "scheduled_balance decimal(18,2), principal_due decimal(18,2), interest_due decimal(18,2), loaded_at timestamp")
+    for missing in ("revised_principal", "deferred_principal", "revised_interest", "deferred_interest", "revised_balance"):
+        ledger = ledger.withColumn(missing, F.lit(None).cast("decimal(18,2)"))
+    loans = spark.createDataFrame([(i, f"C{i}", i, "PEN", "sme", None, None, None, D(2025, 1, 1), Decimal(90), Decimal(10), 0.01) for i in range(1, 6)],
+                                  "loan_id long, contract_id string, customer_id long, currency string, loan_type string, credit_situation string, "
+                                  "renewed_id long, restructured_id long, disbursed_on date, received decimal(18,2), fees decimal(18,2), monthly_rate double")
+    tape = {r.loan_id: (r.population, r.status, r.maturity_on, r.closed_on, r.total_amount, r.interest_outstanding, r.principal_overdue)
+            for r in merged_tape_loans(loans, ledger).collect()}
+    assert tape == {
+        1: ("frozen", "CLOSED", D(2025, 1, 31), D(2025, 2, 3), 110, 0, 0),
+        2: ("refreshed", "CURRENT", D(2025, 3, 31), None, 110 + 60 + 150, 10, 50),
+        3: ("new", "CURRENT", D(2026, 1, 31), None, 110, 10, 0),
+        4: ("frozen", "CURRENT", D(2025, 1, 31), None, 110, 10, 100)}
