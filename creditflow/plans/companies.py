@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creditflow.functions.text import unaccent
@@ -18,41 +18,60 @@ def latest_company(companies: DataFrame) -> DataFrame:
     return c.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
-# Sector groups: (keywords, group); the first rule with a keyword contained
-# in the unaccented, lower-cased sector text wins.
+# Sector rules, strongest first: a keyword in the unaccented, lower-cased sector text names the group.
 SECTOR_RULES = [
-    (["comerciante", "comercio"], "comercio"),
-    (["manufactura"], "manufactura"),
-    (["construccion"], "construccion"),
-    (["dependiente"], "dependiente"),
-    (["extraccion de petroleo y minerales"], "extraccion de petroleo y minerales"),
-    (["otros servicios"], "otros_servicios"),
-    (["agricultura"], "agricultura (produccion agricola)"),
-    (["electricidad y agua"], "electricidad y agua"),
-    (["administracion publica y defensa"], "administracion publica y defensa"),
+    ("comerciante", "comercio"),
+    ("comercio", "comercio"),
+    ("manufactura", "manufactura"),
+    ("construccion", "construccion"),
+    ("dependiente", "dependiente"),
+    ("extraccion de petroleo y minerales", "extraccion de petroleo y minerales"),
+    ("otros servicios", "otros_servicios"),
+    ("agricultura", "agricultura (produccion agricola)"),
+    ("electricidad y agua", "electricidad y agua"),
+    ("administracion publica y defensa", "administracion publica y defensa"),
+    ("agroindustria", "agricultura (produccion agricola)"),
+    ("mineria", "extraccion de petroleo y minerales"),
+    ("energia", "electricidad y agua"),
+    ("pesca", "pesca"),
+    ("transporte", "transporte"),
+    ("salud", "salud"),
+    ("educacion", "educacion"),
+    ("servicios financieros", "servicios financieros"),
+    ("tecnologia", "tecnologia"),
 ]
 NO_SECTOR = "no_hay_informacion"
 # Whole sector texts that mean "no information".
 NO_SECTOR_TEXT = ["0", "sin detalle", ""]
+# Group of texts that no rule knows: they call for a new rule.
+UNKNOWN_SECTOR = "por_clasificar"
 
 
-def sector_group(*detail_cols) -> F.Column:
-    """Sector group from the last non-null of several detail columns."""
-    text = F.coalesce(*[F.col(c) for c in reversed(detail_cols)])
-    t = F.lower(unaccent(F.trim(text)))
-    expr = F.when(t.isNull() | t.isin(*NO_SECTOR_TEXT), F.lit(NO_SECTOR))
-    for words, group in SECTOR_RULES:
-        cond = None
-        for w in words:
-            cond = t.contains(w) if cond is None else (cond | t.contains(w))
-        expr = expr.when(cond, F.lit(group))
-    return expr.otherwise(F.lit(NO_SECTOR))
+def plain_text(c) -> F.Column:
+    return F.lower(unaccent(F.trim(c)))
 
 
-def classify_sector(companies: DataFrame) -> DataFrame:
+def with_sector_group(companies: DataFrame, rules: DataFrame | None = None) -> DataFrame:
+    """``companies`` with ``sector_group`` and ``sector_rule``, the keyword that decided it.
+
+    ``rules`` has ``rank``, ``keyword`` and ``sector_group``; the smallest rank wins.  Only the distinct sector
+    texts are held against the rules."""
+    if rules is None:
+        rules = companies.sparkSession.createDataFrame([(i, *rule) for i, rule in enumerate(SECTOR_RULES)],
+                                                       "rank int, keyword string, sector_group string")
+    text = plain_text("sector")
+    texts = companies.select(text.alias("_text")).where(F.col("_text").isNotNull() & ~F.col("_text").isin(*NO_SECTOR_TEXT)).distinct()
+    decided = (texts.join(rules, F.col("_text").contains(F.col("keyword")), "left").groupBy("_text")
+               .agg(F.min_by(F.struct("sector_group", "keyword"), "rank").alias("_rule"), F.lit(True).alias("_told")))
+    return companies.withColumn("_text", text).join(decided, "_text", "left").select(
+        *[F.col(c) for c in companies.columns],
+        F.coalesce("_rule.sector_group", F.when(F.col("_told"), UNKNOWN_SECTOR).otherwise(NO_SECTOR)).alias("sector_group"),
+        F.col("_rule.keyword").alias("sector_rule"))
+
+
+def classify_sector(companies: DataFrame, rules: DataFrame | None = None) -> DataFrame:
     """Sector group of each company's current row."""
-    c = latest_company(companies)
-    return c.select("tax_id", "name", "sector", sector_group("sector").alias("sector_group"))
+    return with_sector_group(latest_company(companies), rules).select("tax_id", "name", "sector", "sector_group", "sector_rule")
 
 
 # Districts of the Lima department that form Metropolitan Lima.
@@ -71,16 +90,23 @@ CALLAO_DISTRICTS = ["callao", "bellavista", "la perla", "carmen de la legua", "m
                     "la punta"]
 
 
-def zone_of(department: F.Column, district: F.Column) -> F.Column:
-    """Commercial zone: Metropolitan Lima, Callao, the rest of Lima, else the
-    department itself."""
-    dep = F.lower(F.trim(department))
-    dis = F.lower(F.trim(district))
-    return (F.when((dep == "lima") & dis.isin(*LIMA_METRO_DISTRICTS), "LIMA METROPOLITANA")
-            .when((dep == "lima") & dis.isin(*CALLAO_DISTRICTS), "CALLAO")
-            .when(dep == "callao", "CALLAO")
-            .when(dep == "lima", "LIMA PROVINCIA")
-            .otherwise(department))
+def zone_rules(spark: SparkSession) -> DataFrame:
+    """Zones of the Lima department's districts: ``district`` (plain text) and ``zone``."""
+    rows = [(d, zone) for zone, districts in (("LIMA METROPOLITANA", LIMA_METRO_DISTRICTS), ("CALLAO", CALLAO_DISTRICTS)) for d in districts]
+    return spark.createDataFrame(rows, "district string, zone string").select(plain_text("district").alias("district"), "zone")
+
+
+def with_zone(places: DataFrame, rules: DataFrame | None = None) -> DataFrame:
+    """``places`` with ``zone`` from ``department`` and ``district``, whatever their accents and case: Metropolitan
+    Lima, Callao, the rest of Lima, else the department itself."""
+    rules = zone_rules(places.sparkSession) if rules is None else rules
+    department = plain_text("department")
+    in_lima = F.when(department == "lima", plain_text("district"))
+    return (places.withColumn("_district", in_lima)
+            .join(rules.select(F.col("district").alias("_district"), F.col("zone").alias("_zone")), "_district", "left")
+            .withColumn("zone", F.when(department == "callao", "CALLAO").when(
+                department == "lima", F.coalesce("_zone", F.lit("LIMA PROVINCIA"))).otherwise(F.col("department")))
+            .drop("_district", "_zone"))
 
 
 def assign_zone(parties: DataFrame, key: str, sources: list[DataFrame]) -> DataFrame:
@@ -95,4 +121,4 @@ def assign_zone(parties: DataFrame, key: str, sources: list[DataFrame]) -> DataF
     for f in fields:
         out = out.withColumn(f, F.coalesce(*[F.col(f"_{f}{i}") for i in range(len(sources))]))
     out = out.drop(*[f"_{f}{i}" for f in fields for i in range(len(sources))])
-    return out.withColumn("zone", zone_of(F.col("department"), F.col("district")))
+    return with_zone(out)

@@ -147,11 +147,11 @@ def exposure_by_segment(requests: DataFrame, companies: DataFrame, bureau: DataF
     and ungrouped.  One grouping-sets aggregate: one row per dimension,
     segment and currency."""
     from creditflow.functions.finance import RANKING_EDGES
-    from creditflow.plans.companies import latest_company, sector_group
+    from creditflow.plans.companies import NO_SECTOR, latest_company, with_sector_group
     open_ops = with_parties(requests.where(F.col("status") == "disbursed"))
     open_ops = open_ops.select("code", "debtor_tax_id", "currency", financed_amount().alias("financed"))
-    comp = latest_company(companies).select(F.col("tax_id").alias("debtor_tax_id"), "ranking",
-                                            "sector", "economic_group")
+    comp = with_sector_group(latest_company(companies)).select(
+        F.col("tax_id").alias("debtor_tax_id"), "ranking", "sector_group", "economic_group")
     j = open_ops.join(comp, "debtor_tax_id", "left")
     if bureau is not None:
         j = j.join(bureau.select(F.col("tax_id").alias("debtor_tax_id"), "rating"), "debtor_tax_id", "left")
@@ -165,7 +165,7 @@ def exposure_by_segment(requests: DataFrame, companies: DataFrame, bureau: DataF
     band = band.otherwise(f">{RANKING_EDGES[-1]}")
     j = j.select("financed", "currency", "debtor_tax_id", band.alias("ranking_band"),
                  F.coalesce("rating", F.lit("unrated")).alias("rating"),
-                 sector_group("sector").alias("sector_group"),
+                 F.coalesce("sector_group", F.lit(NO_SECTOR)).alias("sector_group"),
                  F.coalesce(F.trim("economic_group"), F.lit("no group")).alias("economic_group"))
     dims = ["ranking_band", "rating", "sector_group", "economic_group"]
     g = j.groupingSets([["currency", d] for d in dims], "currency", *dims).agg(
