@@ -87,3 +87,14 @@ def add_period_columns(df, date_col: str, prefix: str | None = None):
         F.month(d).alias(f"{p}_month"),
         spanish_month(d).alias(f"{p}_month_name"),
     )
+
+
+def working_day_number(day, holidays=()) -> Column:
+    """Running number of the last working day up to ``day``: Monday to Friday except ``holidays`` (dates).
+
+    The working days after one date up to another are the difference of their numbers."""
+    days = F.unix_date(as_col(day)) + 3  # from Monday, 1969-12-29
+    number = F.floor(days / 7) * 5 + F.least(F.pmod(days, F.lit(7)) + 1, F.lit(5))
+    for holiday in {h for h in holidays if h.weekday() < 5}:
+        number = number - (as_col(day) >= F.lit(holiday)).cast("int")
+    return number.cast("int")

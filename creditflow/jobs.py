@@ -27,13 +27,17 @@ from creditflow.plans import factoring_tape as _ftape
 from creditflow.plans import funding as _funding
 from creditflow.plans import operation_months as _months
 from creditflow.plans import quality as _quality
+from creditflow.plans import renewals as _renewals
 from creditflow.plans import reports as _reports
+from creditflow.operators import aggregates as _aggregates
 from creditflow.operators import fx as _fx
+from creditflow.sources import csv_exchange as _csv
 from creditflow.sources import month_store as _months_store
 from creditflow.sources import sinks as _sinks
 from creditflow.sources import workbooks as _workbooks
-from creditflow.session import cut_lineage, work_path
-from creditflow.sources.tables import TableSource
+from creditflow.session import cut_lineage, scratch_path, work_path
+from creditflow.sources.tables import TableSource, define_view
+from creditflow.streaming import daily_collections as _live
 
 AS_OF = dt.date(2025, 12, 31)
 PERIOD = 202512
@@ -830,3 +834,64 @@ def load_targets(spark: SparkSession, root: str, loaded_at: dt.datetime | None =
 def target_attainment(spark: SparkSession, root: str) -> DataFrame:
     t = TableSource(spark, root)
     return _commercial.target_attainment(t.targets, t.requests, t.fx_daily)
+
+
+def targets_csv(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Sales targets loaded from CSV files, with the text of broken records in ``error``.  Without a ``path``
+    the table ``targets`` is exported first."""
+    targets = TableSource(spark, root).targets
+    if path is None:
+        path = work_path(spark, f"targets_csv-{uuid.uuid4().hex}")
+        _csv.write_csv(targets, path)
+    return _csv.read_csv(spark, path, targets.schema, required="target_id")
+
+
+def collection_times(spark: SparkSession, root: str, holidays=()) -> DataFrame:
+    t = TableSource(spark, root)
+    return _reports.collection_times(t.requests, t.payment_headers, t.payments, holidays)
+
+
+def renewal_chains(spark: SparkSession, root: str) -> DataFrame:
+    return _renewals.renewal_chains(TableSource(spark, root).loans)
+
+
+def cash_forecast(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    t = TableSource(spark, root)
+    operations = _months.platform_months(t.requests, t.deals, t.payment_headers, t.payments, t.watch_lists, as_of)
+    return _cash.cash_forecast(_normalized(t, True), t.loans, operations, t.fx_daily, as_of)
+
+
+def live_collections(spark: SparkSession, root: str, totals_path: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Take in the payments that have arrived and return the stored daily totals."""
+    path = totals_path or work_path(spark, f"daily_collections-{uuid.uuid4().hex}")
+    # A pattern, since a stream takes a plain path for a folder and the table can be one file.
+    _live.start_daily_collections(spark, f"{root.rstrip('/')}/payments.parquet*", path, checkpoint or scratch_path(spark, "collections"),
+                                  TableSource(spark, root).payments.schema).awaitTermination()
+    return _months_store.read_months(spark, path).drop("period")
+
+
+def portfolio_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Portfolio evolution as a report with one row per metric and one column per month."""
+    monthly = portfolio_evolution(spark, root)
+    return _aggregates.transpose_metrics(monthly, "period", [c for c in monthly.columns if c != "period"])
+
+
+def register_ledger(spark: SparkSession, root: str, name: str | None = None, buckets: int | None = None) -> DataFrame:
+    """The current ledger as a catalog table in buckets by loan, for jobs that join or group it by loan again and again.
+
+    Without a ``name`` the table gets one of its own.  ``buckets`` should leave each at some hundred MB; by default
+    there are as many as shuffle partitions."""
+    return _sinks.register_table(_ledger.tape_upsert(TableSource(spark, root).ledger), name or f"ledger_by_loan_{uuid.uuid4().hex}",
+                                 "loan_id", buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def disbursed_to_date(spark: SparkSession, root: str, cut=AS_OF) -> DataFrame:
+    """Platform operations disbursed up to ``cut`` by month, product and currency, as two views on each other."""
+    run = uuid.uuid4().hex
+    TableSource(spark, root).requests.createOrReplaceTempView(f"requests_{run}")
+    define_view(spark, f"disbursed_{run}", f"""
+        SELECT code, product, currency, coalesce(financing, financing_total) AS financed, to_date(disbursed_at - INTERVAL 5 HOURS) AS disbursed_on
+        FROM requests_{run} WHERE status IN ('disbursed', 'finished') AND to_date(disbursed_at - INTERVAL 5 HOURS) <= :cut""", {"cut": cut})
+    return define_view(spark, f"disbursed_by_month_{run}", f"""
+        SELECT CAST(date_format(disbursed_on, 'yyyyMM') AS INT) AS period, product, currency, count(*) AS operations, sum(financed) AS financed
+        FROM disbursed_{run} GROUP BY ALL""")

@@ -90,9 +90,14 @@ def totals_and_shares(df: DataFrame, keys: list[str], category: str, measure: st
 
 
 def transpose_metrics(df: DataFrame, period: str, metrics: list[str]) -> DataFrame:
-    """Monthly table to metric rows by period columns."""
-    long = df.unpivot(period, metrics, "metric", "value")
-    return long.groupBy("metric").pivot(period).agg(F.first("value"))
+    """Monthly table as one row per metric and one column per month, from the first to the last (yyyyMM).
+
+    Months that ``df`` lacks are columns of nulls, so a gap in the data shows."""
+    first, last = df.agg(F.min(period), F.max(period)).first()
+    months = [] if first is None else [100 * (m // 12) + m % 12 + 1 for m in
+                                       range(first // 100 * 12 + first % 100 - 1, last // 100 * 12 + last % 100)]
+    long = df.unpivot(period, [F.col(m).cast("double").alias(m) for m in metrics], "metric", "value")
+    return long.groupBy("metric").pivot(period, months).agg(F.first("value"))
 
 
 def sort_report(df: DataFrame, order: list[tuple[str, bool]]) -> DataFrame:

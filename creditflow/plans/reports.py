@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditflow.functions.common import MONEY, money, norm_text
-from creditflow.functions.dates import local_date, period_of
+from creditflow.functions.dates import local_date, period_of, working_day_number
 from creditflow.functions.numbers import parse_rate
 from creditflow.operators.calendar import month_spine, month_starts
 from creditflow.operators.fx import convert_currency, monthly_rates
@@ -265,3 +265,20 @@ def debtor_position(requests: DataFrame, headers: DataFrame, bids: DataFrame, pa
                     total("_repaid").alias("repaid"), (total("_invested") - total("_repaid")).cast(MONEY).alias("balance"),
                     F.col("due_date").alias("seller_due_on"), "debtor_due_on",
                     late("due_date").alias("seller_dpd"), late("debtor_due_on").alias("debtor_dpd"))
+
+
+def collection_times(requests: DataFrame, headers: DataFrame, payments: DataFrame, holidays=()) -> DataFrame:
+    """Working days from disbursement to first payment, by disbursement month.
+
+    The first payment is the earliest on or after the disbursement day whose header is not cancelled."""
+    operations = requests.where(F.col("status").isin("disbursed", "finished") & F.col("disbursed_at").isNotNull()).select(
+        "request_id", local_date("disbursed_at").alias("disbursed_on"))
+    paid = (payments.select("header_id", local_date("paid_at").alias("paid_on"))
+            .join(headers.where(norm_text("status") != "cancelled").select("header_id", "request_id"), "header_id")
+            .join(operations, "request_id").where(F.col("paid_on") >= F.col("disbursed_on"))
+            .groupBy("request_id").agg(F.min("paid_on").alias("paid_on")))
+    days = working_day_number("paid_on", holidays) - working_day_number("disbursed_on", holidays)
+    return (operations.join(paid, "request_id", "left").withColumn("days", days)
+            .groupBy(period_of("disbursed_on").alias("period"))
+            .agg(F.count("*").alias("operations"), F.count("days").alias("paid"), F.avg("days").alias("mean_days"),
+                 F.percentile("days", F.lit(0.5)).alias("median_days"), F.max("days").alias("max_days")))

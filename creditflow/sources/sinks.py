@@ -8,7 +8,8 @@ import datetime as dt
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from creditflow.sources.csv_exchange import write_csv
 
 
 def write_parquet(df: DataFrame, path: str, loaded_at: dt.datetime | None = None,
@@ -22,18 +23,6 @@ def write_parquet(df: DataFrame, path: str, loaded_at: dt.datetime | None = None
     w.parquet(path)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Overwrite a headed UTF-8 CSV table."""
-    df.write.mode("overwrite").option("header", True).option("encoding", "UTF-8").csv(path)
-
-
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
-    """Read headed CSV with a declared schema (inference only when absent)."""
-    r = spark.read.option("header", True)
-    r = r.schema(schema) if schema is not None else r.option("inferSchema", True)
-    return r.csv(path)
-
-
 def replace_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     """Overwrite only the partitions present in ``df`` and keep all others.
 
@@ -54,11 +43,13 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def register_table(spark: SparkSession, df: DataFrame, name: str, path: str) -> DataFrame:
-    """Write ``df`` as an external Parquet table at ``path`` and register it in
-    the catalog under ``name``."""
-    df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(name)
-    return spark.table(name)
+def register_table(df: DataFrame, name: str, key: str, buckets: int, path: str | None = None) -> DataFrame:
+    """Store ``df`` in the catalog as ``name``, cut into ``buckets`` by ``key`` and sorted by it.
+
+    Joins and groupings by ``key`` then need no shuffle of this table.  A table of that name is replaced."""
+    writer = df.write.mode("overwrite").bucketBy(buckets, key).sortBy(key)
+    (writer.option("path", path) if path else writer).saveAsTable(name)
+    return df.sparkSession.table(name)
 
 
 def conform(df: DataFrame, layout: list[tuple[str, str]]) -> DataFrame:
