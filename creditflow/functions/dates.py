@@ -72,23 +72,6 @@ def spanish_month(d) -> Column:
     return F.element_at(names, F.month(as_col(d)))
 
 
-def add_period_columns(df, date_col: str, prefix: str | None = None):
-    """Add month start/end, previous month-end, period, year, month and the
-    Spanish month name derived from ``date_col``."""
-    p = prefix or date_col
-    d = F.col(date_col)
-    return df.select(
-        "*",
-        month_start(d).alias(f"{p}_month_start"),
-        month_end(d).alias(f"{p}_month_end"),
-        previous_cut(d).alias(f"{p}_previous_cut"),
-        period_of(d).alias(f"{p}_period"),
-        F.year(d).alias(f"{p}_year"),
-        F.month(d).alias(f"{p}_month"),
-        spanish_month(d).alias(f"{p}_month_name"),
-    )
-
-
 def working_day_number(day, holidays=()) -> Column:
     """Running number of the last working day up to ``day``: Monday to Friday except ``holidays`` (dates).
 

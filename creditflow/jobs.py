@@ -29,7 +29,6 @@ from creditflow.plans import operation_months as _months
 from creditflow.plans import quality as _quality
 from creditflow.plans import renewals as _renewals
 from creditflow.plans import reports as _reports
-from creditflow.operators import aggregates as _aggregates
 from creditflow.operators import fx as _fx
 from creditflow.sources import csv_exchange as _csv
 from creditflow.sources import month_store as _months_store
@@ -695,7 +694,8 @@ def allocate_recoveries(spark: SparkSession, root: str, as_of=AS_OF) -> DataFram
         "penalty_paid", F.lit(0))).alias("amount")).withColumn("source", F.lit("collection"))
     legal = after.groupBy("contract_id").agg(F.sum(F.coalesce("penalty_paid", F.lit(0))).alias("amount")
                                              ).withColumn("source", F.lit("legal"))
-    return _tape.allocate_recoveries(t.loans, coll.unionByName(legal))
+    spread = _tape.allocate_recoveries(t.loans, coll.unionByName(legal))
+    return spread.unionByName(_tape.arbitration_recoveries(_ledger.current_ledger(t.ledger, t.loans), t.loans))
 
 
 # Column layouts of the published mortgage tape.
@@ -873,7 +873,7 @@ def live_collections(spark: SparkSession, root: str, totals_path: str | None = N
 def portfolio_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Portfolio evolution as a report with one row per metric and one column per month."""
     monthly = portfolio_evolution(spark, root)
-    return _aggregates.transpose_metrics(monthly, "period", [c for c in monthly.columns if c != "period"])
+    return _reports.transpose_metrics(monthly, "period", [c for c in monthly.columns if c != "period"])
 
 
 def register_ledger(spark: SparkSession, root: str, name: str | None = None, buckets: int | None = None) -> DataFrame:

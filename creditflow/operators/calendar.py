@@ -55,9 +55,3 @@ def expand_active_months(df: DataFrame, start: str, end: str | None, as_of,
               .withColumn(period_col, period_of("_m"))
               .withColumn(cut_col, F.last_day("_m"))
               .drop("_m"))
-
-
-def expand_from_start(df: DataFrame, start: str, as_of, period_col: str = "period",
-                      cut_col: str = "cut") -> DataFrame:
-    """Repeat each row for every month-end from its start month to ``as_of``."""
-    return expand_active_months(df, start, None, as_of, period_col, cut_col)

@@ -297,3 +297,17 @@ def allocate_recoveries(loans: DataFrame, recoveries: DataFrame) -> DataFrame:
     share = F.try_divide(F.col("principal").cast("double"), F.col("_weight").cast("double"))
     return j.select("loan_id", "contract_id", "source", "principal",
                     money(F.col("amount").cast("double") * share).alias("allocated"))
+
+
+# Condition of instalments that an arbitration award settled, and the payment above which it counts as such a recovery.
+ARBITRATION_CONDITION = "cancelado con arbitraje"
+ARBITRATION_ABOVE = 10_000
+
+
+def arbitration_recoveries(current: DataFrame, loans: DataFrame) -> DataFrame:
+    """What arbitration brought in per loan, in the columns of :func:`allocate_recoveries`.
+
+    These payments are booked on the loan itself, so they are summed and not spread."""
+    awarded = current.where((norm_text("assigned_condition") == ARBITRATION_CONDITION) & (F.col("total_paid") > ARBITRATION_ABOVE))
+    paid = awarded.groupBy("loan_id").agg(F.sum("total_paid").cast(MONEY).alias("allocated"))
+    return loans.join(paid, "loan_id").select("loan_id", "contract_id", F.lit("arbitration").alias("source"), "principal", "allocated")

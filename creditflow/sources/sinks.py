@@ -3,8 +3,6 @@ registration and fixed-layout bundles."""
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,17 +10,6 @@ from pyspark.sql import functions as F
 from creditflow.sources.csv_exchange import write_csv
 
 
-def write_parquet(df: DataFrame, path: str, loaded_at: dt.datetime | None = None,
-                  partition_by: list[str] | None = None) -> None:
-    """Overwrite a Parquet table, stamping rows with ``_timestamp`` when a
-    load time is given."""
-    out = df if loaded_at is None else df.withColumn("_timestamp", F.lit(loaded_at).cast("timestamp"))
-    w = out.write.mode("overwrite")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
-
-
 def replace_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     """Overwrite only the partitions present in ``df`` and keep all others.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from creditflow import jobs
 from creditflow.functions.dates import working_day_number
 from creditflow.plans.renewals import renewal_chains
+from creditflow.plans.reports import transpose_metrics
 from creditflow.sources.csv_exchange import read_csv, write_csv
 from creditflow.sources.month_store import read_months
 from creditflow.streaming.daily_collections import daily_totals, start_daily_collections
@@ -68,7 +69,6 @@ def test_collections_stay_right_over_stops_and_repeats(spark, root, tmp_path):
 
 
 def test_metrics_by_month(spark):
-    from creditflow.operators.aggregates import transpose_metrics
     monthly = spark.createDataFrame([(202411, 1.0, 5.0), (202501, 2.0, None)], "period int, balance double, par30 double")
     got = transpose_metrics(monthly, "period", ["balance", "par30"]).orderBy("metric")
     assert got.columns == ["metric", "202411", "202412", "202501"]

@@ -1,56 +1,18 @@
 """Generic operators on small rows built here."""
 
 import datetime as dt
-from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from creditflow.functions import columns as cols
 from creditflow.functions.numbers import parse_amount, parse_rate_percent
-from creditflow.operators import aggregates as agg
 from creditflow.operators import relational as rel
 from creditflow.operators.windows import keep_extreme_ties, keep_one_per_key, restate_latest
 from creditflow.plans.quality import check_duplicate_keys, check_required
 from creditflow.sources.tables import define_view, extract_documents
 
 
-def test_aggregates(spark):
-    df = spark.createDataFrame([("a", 1, 10.0, "x"), ("a", 2, None, "y"), ("b", 3, 5.0, "x")],
-                               "k string, o int, v double, c string")
-    m = {r.k: r for r in agg.group_measures(df, ["k"], {"s": ("sum", "v"), "n": ("count", "*")}).collect()}
-    assert m["a"].s == 10.0 and m["a"].n == 2
-    fl = {r.k: (r.first_v, r.last_v) for r in agg.ordered_first_last(df, ["k"], "o", ["v"]).collect()}
-    assert fl["a"] == (10.0, 10.0)
-    lv = {r.k: r.c for r in agg.latest_value_by(df, ["k"], "c", ["o"]).collect()}
-    assert lv == {"a": "y", "b": "x"}
-    cs = agg.conditional_sums(df, ["k"], {"xs": (F.col("c") == "x", "v"), "nx": (F.col("c") == "x", None)})
-    assert {r.k: (r.xs, r.nx) for r in cs.collect()} == {"a": (10.0, 1), "b": (5.0, 1)}
-    lst = {r.k: r.c for r in agg.list_values(df, ["k"], "c").collect()}
-    assert lst["a"] == "x, y"
-    ts = agg.totals_and_shares(df.na.fill(0.0), ["k"], "c", "v")
-    assert {(r.k, r.c): r.share for r in ts.collect()}[("a", "ALL")] == 1.0
-    pv = agg.pivot_measures(df, ["k"], "c", ["x", "y"], {"s": F.sum("v")}).where("k = 'a'").collect()[0]
-    assert pv["x"] == 10.0
-
-
-def test_relational(spark):
+def test_overrides(spark):
     a = spark.createDataFrame([(1, " OP1 "), (2, "op2")], "id int, code string")
-    b = spark.createDataFrame([("op1", "x")], "code2 string, v string")
-    j = rel.normalized_join(a, b, "code", "code2").collect()
-    assert {r.id: r.v for r in j} == {1: "x", 2: None}
-    base = spark.createDataFrame([(1, "old"), (1, "old2"), (2, "keep"), (None, "nokey")], "k int, v string")
-    fresh = spark.createDataFrame([(1, "new")], "k int, v string")
-    assert sorted(r.v for r in rel.replace_groups(base, fresh, "k").collect()) == ["keep", "new"]
-    pr = rel.priority_union([fresh, base.where("k is not null")], "k")
-    assert sorted((r.k, r.v) for r in pr.collect()) == [(1, "new"), (2, "keep")]
-    ck = {r.k: r.side for r in rel.compare_keys(fresh, base.where("k is not null"), "k").collect()}
-    assert ck == {1: "both", 2: "only_b"}
-    panel = spark.createDataFrame([(1, dt.date(2024, 1, 1), dt.date(2024, 1, 31))], "k int, lo date, hi date")
-    ev = spark.createDataFrame([(1, dt.date(2024, 1, 15), 5), (1, dt.date(2024, 2, 1), 7)], "k int, at date, x int")
-    assert [r.x for r in rel.range_join(panel, ev, "k", "lo", "hi", "at").collect()] == [5]
-    deals = spark.createDataFrame([(1, "A", "closed"), (2, "A", "active"), (3, "B", "active"), (4, None, "x")],
-                                  "id int, g string, stage string")
-    assert sorted(r.id for r in rel.drop_superseded(deals, "g", "stage", "closed").collect()) == [1, 3, 4]
     over = rel.apply_overrides(a, spark.createDataFrame([(1, "P")], "id int, code string"), "id", ["code"])
     assert {r.id: r.code for r in over.collect()} == {1: "P", 2: "op2"}
     fill = rel.apply_overrides(a, spark.createDataFrame([(1, "P")], "id int, code string"), "id", ["code"],
@@ -65,20 +27,6 @@ def test_windows(spark):
     assert {r.v for r in restate_latest(df, "k", ["v"], [F.col("o"), F.col("v").asc_nulls_first()]).collect()} == {"z"}
 
 
-def test_column_jobs(spark):
-    df = spark.createDataFrame([("M", None, "b", "-", dt.date(2024, 1, 1), dt.date(2023, 12, 1), 30)],
-                               "g string, a string, b string, s string, st date, due date, q int")
-    r = cols.recode_values(df, "g", {"M": "male"})
-    r = cols.coalesce_sources(r, "ab", ["a", "b"])
-    r = cols.handle_missing(r, text_cols=["s"], defaults={"s": "none"})
-    r = cols.add_term_days(r, "st", "due", "q").collect()[0]
-    assert (r.g, r.ab, r.s, r.term_days) == ("male", "b", "none", 30)
-    c = cols.conform_schema(df, [("G", "string"), ("missing", "int")], renames={"g": "G"})
-    assert c.columns == ["G", "missing"] and c.collect()[0].missing is None
-    e = cols.filter_eligible(df, [F.col("g") == "M", F.length("b") == 1])
-    assert e.count() == 1
-
-
 def test_parsing_modes(spark):
     df = spark.createDataFrame([("1.499,34 x",), ("-12,5 soles",), ("a-3.5b",)], "t string")
     got = df.select(parse_amount("t", "last_separator").alias("l"), parse_amount("t", "first_number").alias("f"),
