@@ -34,7 +34,7 @@ from creditflow.sources import csv_exchange as _csv
 from creditflow.sources import month_store as _months_store
 from creditflow.sources import sinks as _sinks
 from creditflow.sources import workbooks as _workbooks
-from creditflow.session import cut_lineage, scratch_path, work_path
+from creditflow.session import cut_lineage, scratch_path, store, work_path
 from creditflow.sources.tables import TableSource, define_view
 from creditflow.streaming import daily_collections as _live
 
@@ -460,12 +460,12 @@ def repurchase_panel(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     return _fp.repurchase_panel(t.deals, t.watch_lists, t.fx_daily, as_of)
 
 
-def _unified(t: TableSource, as_of) -> DataFrame:
+def _unified(t: TableSource, as_of, columns: list[str] | None = None) -> DataFrame:
     from creditflow.plans import factoring_panel as _fp
     online = _online(t, as_of)
     offline = _fp.offline_panel(t.deals, t.watch_lists, t.fx_daily, t.requests, as_of)
     rep = _fp.repurchase_panel(t.deals, t.watch_lists, t.fx_daily, as_of)
-    return _fp.unified_panel(online, offline, rep)
+    return _fp.unified_panel(online, offline, rep, columns)
 
 
 def unified_factoring_panel(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
@@ -531,39 +531,56 @@ def factoring_month_close(spark: SparkSession, root: str, period: int = PERIOD,
     return snap.withColumn("stored", F.lit(passed))
 
 
-def _with_commercial_owner(t: TableSource, panel: DataFrame) -> DataFrame:
+def _commission_panel(t: TableSource, as_of) -> DataFrame:
+    """The unified panel with what the commission snapshot shows beside it: who sold the operation, what it
+    earns, how it is funded, and the groups and sectors of its parties."""
     from pyspark.sql import functions as F
-    ex = t.requests.select("code", "executive")
-    owner = (t.deals.where(F.col("auction_code").isNotNull())
-             .groupBy(F.trim("auction_code").alias("code"))
-             .agg(F.min_by("owner_id", "deal_id").alias("owner_id")))
-    return panel.join(ex, "code", "left").join(owner, "code", "left")
-
-
-# Fixed column layout of the commission snapshot.
+    first = t.deals.where(F.col("auction_code").isNotNull()).groupBy(F.trim("auction_code").alias("code")).agg(
+        F.min_by(F.struct("owner_id", F.lower(F.trim("operation_type")).alias("operation_type")), "deal_id").alias("d"))
+    earned = _reports.operation_profitability(t.requests, t.deals, t.fx_daily).select(
+        "code", F.col("channel").alias("source"), "commission", "commission_pen", "all_in_rate", "profit_pen")
+    panel = _funding.funding_attribution(_unified(t, as_of), _funding.funding_mix(t.bids, t.requests), t.deals, ("financed_pen", "balance_pen"))
+    panel = (panel.join(t.requests.select("code", "executive", "advance"), "code", "left")
+             .join(first.select("code", "d.*"), "code", "left").join(earned, "code", "left"))
+    companies = _companies.with_sector_group(_companies.latest_company(t.companies))
+    for party in ("debtor", "seller"):
+        panel = panel.join(companies.select(F.col("tax_id").alias(f"{party}_tax_id"), F.col("sector_group").alias(f"{party}_sector"),
+                                            F.trim("economic_group").alias(f"{party}_economic_group")), f"{party}_tax_id", "left")
+    return panel
+
+
+# Fixed column layout of the commission snapshot.  No table holds the confirmation of invoices and the risk class yet.
 COMMISSION_LAYOUT = [
-    ("period", "int"), ("cut", "date"), ("code", "string"), ("channel", "string"),
-    ("product", "string"), ("executive", "string"), ("owner_id", "string"),
-    ("debtor_tax_id", "string"), ("debtor_name", "string"), ("seller_tax_id", "string"),
-    ("seller_name", "string"), ("currency", "string"), ("disbursed_on", "date"),
-    ("disbursement_period", "int"), ("due_date", "date"), ("term_days", "int"), ("rate", "double"),
-    ("financed", "decimal(18,2)"), ("financed_pen", "decimal(18,2)"), ("balance", "decimal(18,2)"),
-    ("balance_pen", "decimal(18,2)"), ("status", "string"), ("dpd", "int"), ("dpd_band", "string"),
-    ("disbursed_count", "int"), ("disbursed_amount", "decimal(18,2)"),
-    ("disbursed_amount_pen", "decimal(18,2)"), ("new_debtors", "int"), ("recurrent_debtors", "int"),
-    ("new_sellers", "int"), ("recurrent_sellers", "int"), ("par30", "decimal(18,2)"),
-    ("par30_pen", "decimal(18,2)"), ("judicial", "boolean"), ("exchange_rate", "decimal(12,6)"),
+    ("period", "int"), ("cut", "date"), ("code", "string"), ("channel", "string"), ("source", "string"),
+    ("product", "string"), ("operation_type", "string"), ("executive", "string"), ("owner_id", "string"),
+    ("debtor_tax_id", "string"), ("debtor_name", "string"), ("debtor_economic_group", "string"), ("debtor_sector", "string"),
+    ("seller_tax_id", "string"), ("seller_name", "string"), ("seller_sector", "string"), ("currency", "string"),
+    ("disbursed_on", "date"), ("disbursement_period", "int"), ("due_date", "date"), ("term_days", "int"), ("rate", "double"),
+    ("invoice_unpaid", "decimal(18,2)"), ("advance", "decimal(18,2)"), ("financed", "decimal(18,2)"), ("financed_pen", "decimal(18,2)"),
+    ("total_paid", "decimal(18,2)"), ("capital_paid", "decimal(18,2)"), ("interest_paid", "decimal(18,2)"),
+    ("balance", "decimal(18,2)"), ("balance_pen", "decimal(18,2)"), ("status", "string"), ("dpd", "int"), ("dpd_band", "string"),
+    ("disbursed_count", "int"), ("disbursed_amount", "decimal(18,2)"), ("disbursed_amount_pen", "decimal(18,2)"),
+    ("new_debtors", "int"), ("recurrent_debtors", "int"), ("new_sellers", "int"), ("recurrent_sellers", "int"),
+    *((f"par{days}_pen", "decimal(18,2)") for days in (1, 15, 30, 60, 90, 120, 180, 360)),
+    ("par30", "decimal(18,2)"), ("par180", "decimal(18,2)"), ("judicial", "boolean"), ("exchange_rate", "decimal(12,6)"),
+    ("commission", "decimal(18,2)"), ("commission_pen", "decimal(18,2)"), ("all_in_rate", "double"), ("profit_pen", "decimal(18,2)"),
+    *((f"{amount}_pen_{funder}", "decimal(18,2)") for amount in ("financed", "balance") for funder in ("own", "fund", "crowd")),
+    ("cut_year", "int"), ("cut_quarter", "int"), ("cut_month", "int"), ("cut_week", "int"), ("cut_weekday", "int"),
+    ("invoices_confirmed", "string"), ("confirmation_email", "string"), ("risk_class", "string"),
 ]
 
 
 def commission_snapshot(spark: SparkSession, root: str, period: int = PERIOD,
                         history_path: str | None = None) -> DataFrame:
+    """Sales-commission snapshot up to ``period``, in its fixed layout."""
+    from pyspark.sql import functions as F
     from creditflow.plans import snapshots as _snap
     t = TableSource(spark, root)
-    # The unified panel is already materialised; the owner joins on top of it
-    # are small, so they are planned twice (history and new month) rather
-    # than written out again.
-    live = _with_commercial_owner(t, _unified(t, _period_cut(period)))
+    cut = F.col("cut")
+    # Stored once: it stands for the history and gives the new month.
+    live = store(_commission_panel(t, _period_cut(period)).select(
+        "*", F.year(cut).alias("cut_year"), F.quarter(cut).alias("cut_quarter"), F.month(cut).alias("cut_month"),
+        F.weekofyear(cut).alias("cut_week"), (F.weekday(cut) + 1).alias("cut_weekday")), "commission-panel")
     history = spark.read.parquet(history_path) if history_path else live.where(f"period < {period}")
     return _snap.commission_snapshot(history, live, period, COMMISSION_LAYOUT)
 
@@ -630,6 +647,9 @@ def _factoring_tape_tables(t: TableSource, period: int) -> dict[str, DataFrame]:
         loans.select("code", F.col("closed_on").alias("paid_date")), "code")
     panel = _fp.online_panel(t.requests, t.payment_headers, t.payments, t.notices, t.watch_lists,
                              t.fx_daily, t.deals, _period_cut(period))
+    # Three tables of the tape read the panel.
+    panel = store(panel.select("code", "period", "balance", "balance_pen", "dpd", "disbursement_period", "disbursed_amount_pen", "par30_pen"),
+                  "tape-panel")
     tape_panel = panel.join(loans.select("code"), "code", "left_semi")
     buckets = _lending.lending_dpd_buckets(tape_panel.withColumn("balance", F.col("balance_pen")))
     default = (tape_panel.groupBy("disbursement_period").agg(
@@ -789,7 +809,7 @@ def assign_zone(spark: SparkSession, root: str) -> DataFrame:
 def funding_attribution(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     t = TableSource(spark, root)
     mix = _funding.funding_mix(t.bids, t.requests)
-    panel = _unified(t, as_of).select("code", "channel", "period", "currency", "financed", "balance")
+    panel = _unified(t, as_of, ["code", "channel", "period", "currency", "financed", "balance"])
     return _funding.funding_attribution(panel, mix, t.deals)
 
 

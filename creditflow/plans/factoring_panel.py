@@ -31,7 +31,7 @@ from creditflow.operators.fx import monthly_rates, with_monthly_rate
 from creditflow.operators.relational import union_tagged
 from creditflow.operators.running import cumulative_at_cuts
 from creditflow.operators.windows import first_per_key_flag
-from creditflow.session import cut_lineage
+from creditflow.session import store
 from creditflow.plans.factoring import (decompose_payments, financed_amount, latest_notified_due_date,
                                         live_requests, parents_of_live, with_disbursement_date)
 
@@ -292,19 +292,28 @@ def repurchase_panel(deals: DataFrame, watch_lists: DataFrame, fx_daily: DataFra
                       term_zero=True)
 
 
-def unified_panel(online: DataFrame, offline: DataFrame, repurchased: DataFrame) -> DataFrame:
+def unified_panel(online: DataFrame, offline: DataFrame, repurchased: DataFrame,
+                  columns: list[str] | None = None) -> DataFrame:
     """Tagged union of the channels.  Offline codes present in another
     channel are dropped (online and repurchase rows may share a code).  New
     and recurrent debtors and sellers are renumbered over operation-months by
-    cut and disbursement date; rows without code or disbursement period go."""
+    cut and disbursement date; rows without code or disbursement period go.
+
+    With ``columns`` only these are computed and stored, and parties are not renumbered."""
     # The union feeds the duplicate test and two party aggregates; it is
-    # materialised once in the checkpoint folder so the channel panels (and
-    # their payment shuffles) are computed once, not once per consumer.
-    u = cut_lineage(union_tagged([online, offline, repurchased]))
+    # stored once, as Parquet, so the channel panels (and their payment
+    # shuffles) are computed once and each consumer reads its own columns.
+    channels = [online, offline, repurchased]
+    if columns is not None:
+        needed = list(dict.fromkeys(["code", "channel", "disbursement_period", *columns]))
+        channels = [c.select([n for n in needed if n in c.columns]) for c in channels]
+    u = store(union_tagged(channels), "factoring-panel")
     u = u.where(F.col("code").isNotNull() & F.col("disbursement_period").isNotNull())
     others = u.where(F.col("channel") != "offline").select("code").distinct()
     u = u.where(F.col("channel") != "offline").unionByName(
         u.where(F.col("channel") == "offline").join(others, "code", "left_anti"))
+    if columns is not None:
+        return u.select(columns)
     order = ["period", "disbursed_on", "code", "channel"]
     u = first_per_key_flag(u, "debtor_tax_id", order, "_first_debtor")
     u = first_per_key_flag(u, "seller_tax_id", order, "_first_seller")
