@@ -33,8 +33,8 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
 def register_table(df: DataFrame, name: str, key: str, buckets: int, path: str | None = None) -> DataFrame:
     """Store ``df`` in the catalog as ``name``, cut into ``buckets`` by ``key`` and sorted by it.
 
-    Joins and groupings by ``key`` then need no shuffle of this table.  A table of that name is replaced."""
-    writer = df.write.mode("overwrite").bucketBy(buckets, key).sortBy(key)
+    Joins and groupings by ``key`` then need no shuffle of this table.  An existing table is left alone: its name is an error."""
+    writer = df.write.bucketBy(buckets, key).sortBy(key)
     (writer.option("path", path) if path else writer).saveAsTable(name)
     return df.sparkSession.table(name)
 
@@ -52,7 +52,7 @@ def conform(df: DataFrame, layout: list[tuple[str, str]]) -> DataFrame:
 
 def publish_bundle(tables: dict[str, DataFrame], layouts: dict[str, list[tuple[str, str]]],
                    root: str, fmt: str = "parquet") -> dict[str, str]:
-    """Write each table of a bundle in its fixed layout under ``root``;
+    """Write each table of a bundle in its fixed layout under the new folder ``root``;
     returns the path of each table."""
     paths = {}
     for name, df in tables.items():
@@ -61,6 +61,6 @@ def publish_bundle(tables: dict[str, DataFrame], layouts: dict[str, list[tuple[s
         if fmt == "csv":
             write_csv(out, path)
         else:
-            out.write.mode("overwrite").parquet(path)
+            out.write.parquet(path)
         paths[name] = path
     return paths
