@@ -1,6 +1,6 @@
 """Removing passages that repeat across documents.
 
-Every run of ``window`` words is hashed (Rabin-Karp).  A window is repeated in a document
+Every run of ``window`` words is hashed (Rabin-Karp) in two independent ways.  A window is repeated in a document
 if its words also start in a document with a smaller id; repeated windows that touch or
 overlap merge into maximal intervals, which are removed.
 
@@ -14,6 +14,7 @@ packed for groups of documents.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,42 +23,62 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditflow.llm.words import SPACE_BYTES, rolling_hash, text_blocks, word_spans
+from creditflow.llm.words import SPACE_BYTES, prime_hash, rolling_hash, text_blocks, word_spans
 
 BLOCK_WORDS = 1 << 20
 GROUP_BYTES = 64 << 20  # text that one group of documents holds on average, at most
 
 
 def packed(*columns: np.ndarray) -> bytes:
-    """64-bit columns of one length, byte by byte position (which compresses sorted and small values)."""
+    """64-bit columns of one length, byte by byte position (which compresses small values).
+
+    The first column ascends and is kept as the steps between its values."""
+    columns = (np.diff(columns[0], prepend=np.uint64(0)), *columns[1:])
     planes = [np.ascontiguousarray(c.view(np.uint8).reshape(-1, 8).T).tobytes() for c in columns]
     return zstandard.ZstdCompressor(level=1).compress(b"".join(planes))
 
 
 def unpacked(data: bytes, columns: int) -> list[np.ndarray]:
     planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(columns, 8, -1)
-    return [np.ascontiguousarray(p.T).view(np.uint64).reshape(-1) for p in planes]
+    first, *others = (np.ascontiguousarray(p.T).view(np.uint64).reshape(-1) for p in planes)
+    return [np.cumsum(first, dtype=np.uint64), *others]
+
+
+class Windows(NamedTuple):
+    """All windows of some texts."""
 
+    hashes: np.ndarray
+    checks: np.ndarray  # 24 bits of a second, independent hash
+    text: np.ndarray  # number of the text that a window is in
+    at: np.ndarray  # word that it starts at, counted over all texts
+    word_starts: np.ndarray
 
-def window_hashes(data: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hash of each window, the text it is in, the word it starts at, and the words' spans."""
+
+def windows_of(data: np.ndarray, offsets: np.ndarray, window: int) -> Windows:
     starts, ends, first = word_spans(data, offsets, SPACE_BYTES)
-    words = rolling_hash(data + np.uint8(1), starts, ends)  # a NUL must count too; UTF-8 has no byte 255
+    values = data + np.uint8(1)  # a NUL must count too; UTF-8 has no byte 255
+    words, word_checks = rolling_hash(values, starts, ends), prime_hash(values, starts, ends)
     text = np.repeat(np.arange(len(first) - 1), np.diff(first))
     at = np.arange(max(0, len(words) - window + 1))
     at = at[text[at] == text[at + window - 1]]
-    return rolling_hash(words, at, at + window), text[at], at, starts, ends
+    checks = prime_hash(word_checks, at, at + window) & np.uint64(2**24 - 1)
+    return Windows(rolling_hash(words, at, at + window), checks, text[at], at, starts)
+
 
+def marks(hashes: np.ndarray, checks: np.ndarray) -> np.ndarray:
+    """Both hashes in one number, which tells the windows of one document apart."""
+    return hashes ^ (checks << np.uint64(40))
 
-def _firsts(hashes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct (hash, id) pairs by hash, then id, and which of them have their hash's smallest id."""
-    order = np.lexsort((ids, hashes))
-    hashes, ids = hashes[order], ids[order]
+
+def _firsts(hashes: np.ndarray, checks: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct windows and ids by hash, check, then id, and which of them have their window's smallest id."""
+    order = np.lexsort((ids, checks, hashes))
+    hashes, checks, ids = hashes[order], checks[order], ids[order]
     new = np.ones(len(hashes), bool)
-    new[1:] = hashes[1:] != hashes[:-1]
+    new[1:] = (hashes[1:] != hashes[:-1]) | (checks[1:] != checks[:-1])
     distinct = new.copy()
     distinct[1:] |= ids[1:] != ids[:-1]
-    return hashes[distinct], ids[distinct], new[distinct]
+    return hashes[distinct], checks[distinct], ids[distinct], new[distinct]
 
 
 def doc_group(ids: np.ndarray, groups: int) -> np.ndarray:
@@ -66,52 +87,52 @@ def doc_group(ids: np.ndarray, groups: int) -> np.ndarray:
 
 
 def repeated_windows(docs: DataFrame, window: int, ranges: int) -> DataFrame:
-    """Packed pairs of window hash and id of a document that repeats it, by ``doc_group`` of the id."""
+    """Packed pairs of the id of a document and the mark of a window that it repeats, by ``doc_group`` of the id."""
     width = np.uint64(-(-2**64 // ranges))
 
-    def rows(hashes: np.ndarray, ids: np.ndarray, to: np.ndarray, known: bool) -> pa.RecordBatch:
+    def parts(to: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+        """Distinct values of ``to``, whose equal values are adjacent, and the packed columns of each."""
         cuts = np.flatnonzero(np.concatenate(([True], to[1:] != to[:-1], [True]))) if len(to) else np.zeros(1, int)
-        return pa.record_batch({
-            "range": pa.array(to[cuts[:-1]].astype(np.int32)), "known": pa.array([known] * (len(cuts) - 1), pa.bool_()),
-            "windows": pa.array([packed(hashes[a:b], ids[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary())})
-
-    def settle(hashes: list[np.ndarray], ids: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        h, d, first = _firsts(np.concatenate(hashes), np.concatenate(ids))
-        yield rows(h[first], d[first].view(np.uint64), h[first] // width, False)
-        h, d = h[~first], d[~first]
-        to = d.view(np.uint64) % np.uint64(ranges)
-        order = np.lexsort((d, to))
-        yield rows(h[order], d[order].view(np.uint64), to[order], True)
+        return to[cuts[:-1]], pa.array([packed(*(c[a:b] for c in columns)) for a, b in zip(cuts, cuts[1:])], pa.binary())
+
+    def by_group(ids: np.ndarray, found: np.ndarray, to: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+        order = np.lexsort((ids.view(np.uint64), to))
+        return parts(to[order], ids[order].view(np.uint64), found[order])
+
+    def rows(to: np.ndarray, windows: pa.Array, known: bool) -> pa.RecordBatch:
+        return pa.record_batch({"range": pa.array(to.astype(np.int32)), "known": pa.array([known] * len(to), pa.bool_()),
+                                "windows": windows})
+
+    def settle(blocks: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        h, c, d, first = _firsts(*map(np.concatenate, zip(*blocks)))
+        yield rows(*parts(h[first] // width, h[first], c[first], d[first].view(np.uint64)), False)
+        h, c, d = h[~first], c[~first], d[~first]
+        yield rows(*by_group(d, marks(h, c), d.view(np.uint64) % np.uint64(ranges)), True)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, ids, held = [], [], 0
+        blocks, held = [], 0
         for batch in batches:
             doc = batch["doc_id"].to_numpy(zero_copy_only=False)
             for row, _, data, offsets in text_blocks(batch["text"]):
-                h, text, *_ = window_hashes(data, offsets, window)
-                hashes.append(h)
-                ids.append(doc[row + text])
-                held += len(h)
+                w = windows_of(data, offsets, window)
+                blocks.append((w.hashes, w.checks, doc[row + w.text]))
+                held += len(w.hashes)
                 if held >= BLOCK_WORDS:
-                    yield from settle(hashes, ids)
-                    hashes, ids, held = [], [], 0
+                    yield from settle(blocks)
+                    blocks, held = [], 0
         if held:
-            yield from settle(hashes, ids)
+            yield from settle(blocks)
 
     def answer(table: pa.Table) -> pa.Table:
-        asked = [np.zeros((2, 0), np.uint64)]
-        found = [np.zeros((2, 0), np.uint64)]
+        asked, found = [np.zeros((3, 0), np.uint64)], [np.zeros((2, 0), np.uint64)]
         for known, windows in zip(table["known"].to_pylist(), table["windows"].to_pylist()):
-            (found if known else asked).append(np.stack(unpacked(windows, 2)))
-        h, d, first = _firsts(*(x.view(np.int64) if k else x for k, x in enumerate(np.concatenate(asked, axis=1))))
-        later = np.stack([h[~first], d[~first].view(np.uint64)])
-        h, d = np.concatenate([later, *found], axis=1)
-        to = doc_group(d.view(np.int64), ranges)
-        order = np.lexsort((d, to))
-        h, d, to = h[order], d[order], to[order]
-        cuts = np.flatnonzero(np.concatenate(([True], to[1:] != to[:-1], [True]))) if len(d) else np.zeros(1, int)
-        return pa.table({"doc_group": pa.array(to[cuts[:-1]]),
-                         "repeated": pa.array([packed(h[a:b], d[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary())})
+            (found if known else asked).append(np.stack(unpacked(windows, 2 if known else 3)))
+        h, c, d = np.concatenate(asked, axis=1)
+        h, c, d, first = _firsts(h, c, d.view(np.int64))
+        later = np.stack([d[~first].view(np.uint64), marks(h[~first], c[~first])])
+        d, found = np.concatenate([later, *found], axis=1)
+        to, repeated = by_group(d.view(np.int64), found, doc_group(d.view(np.int64), ranges))
+        return pa.table({"doc_group": pa.array(to), "repeated": repeated})
 
     return (
         docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
@@ -127,8 +148,8 @@ def remove_repeats(docs: DataFrame, window: int = 13, doc_id: str = "doc_id", te
     excluded), ``n_removed`` and ``kept_text`` (the other words, joined by one space).  Windows are
     judged on the input.  Null texts have no words; rows without an id take no part and keep
     all; rows repeating an id are not held against each other.  Two different windows are
-    taken for the same if their 64-bit hashes agree, for n windows with a chance of about
-    n * n / 2**65.
+    taken for the same only if 88 bits of two independent hashes agree, which n windows are
+    expected to do n * n / 2**89 times: about once in 100 TB of text.
     """
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("binary").alias("text"))
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -138,20 +159,21 @@ def remove_repeats(docs: DataFrame, window: int = 13, doc_id: str = "doc_id", te
 
     def clean(texts: pa.Table, answers: pa.Table) -> pa.Table:
         pairs = [np.zeros((2, 0), np.uint64), *(np.stack(unpacked(a, 2)) for a in answers["repeated"].to_pylist())]
-        hashes, ids = np.concatenate(pairs, axis=1)
+        ids, found = np.concatenate(pairs, axis=1)
         order = np.argsort(ids.view(np.int64), kind="stable")
-        hashes, ids = hashes[order], ids.view(np.int64)[order]
-        return pa.concat_tables(without(batch["doc_id"], batch["text"], hashes, ids) for batch in texts.to_batches())
+        ids, found = ids.view(np.int64)[order], found[order]
+        return pa.concat_tables(without(batch["doc_id"], batch["text"], ids, found) for batch in texts.to_batches())
 
-    def without(doc: pa.Array, text: pa.Array, hashes: np.ndarray, ids: np.ndarray) -> pa.Table:
-        """Texts less the windows in ``hashes``, which are sorted by the ``ids`` they belong to."""
+    def without(doc: pa.Array, text: pa.Array, ids: np.ndarray, found: np.ndarray) -> pa.Table:
+        """Texts less the windows marked in ``found``, which are sorted by the ``ids`` they belong to."""
         known = pc.fill_null(doc, 0).to_numpy()
         low, high = (np.where(doc.is_valid(), np.searchsorted(ids, known, side), 0) for side in ("left", "right"))
         n_words, spans, kept = [], [], []
         for row, end, data, offsets in text_blocks(text):
-            own, of, at, starts, _ = window_hashes(data, offsets, window)
-            first = np.searchsorted(starts, offsets)
-            bounds = np.searchsorted(of, np.arange(end - row + 1))
+            w = windows_of(data, offsets, window)
+            own = marks(w.hashes, w.checks)
+            first = np.searchsorted(w.word_starts, offsets)
+            bounds = np.searchsorted(w.text, np.arange(end - row + 1))
             raw = data.tobytes()
             for i in range(end - row):
                 words = raw[offsets[i]:offsets[i + 1]].split()
@@ -159,11 +181,11 @@ def remove_repeats(docs: DataFrame, window: int = 13, doc_id: str = "doc_id", te
                 edges = []
                 if low[row + i] < high[row + i]:
                     mine = slice(bounds[i], bounds[i + 1])
-                    hit = at[mine][np.isin(own[mine], hashes[low[row + i]:high[row + i]])] - first[i]
-                    marks = np.zeros(len(words) + 2, np.int64)
-                    marks[hit + 1] += 1
-                    marks[hit + window + 1] -= 1
-                    edges = np.flatnonzero(np.diff(np.cumsum(marks) > 0)).tolist()
+                    hit = w.at[mine][np.isin(own[mine], found[low[row + i]:high[row + i]])] - first[i]
+                    steps = np.zeros(len(words) + 2, np.int64)
+                    steps[hit + 1] += 1
+                    steps[hit + window + 1] -= 1
+                    edges = np.flatnonzero(np.diff(np.cumsum(steps) > 0)).tolist()
                 spans.append([{"start": a, "end": b} for a, b in zip(edges[::2], edges[1::2])])
                 for a, b in zip(edges[-2::-2], edges[::-2]):
                     del words[a:b]

@@ -56,6 +56,27 @@ def rolling_hash(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     return h ^ (h >> np.uint64(29))
 
 
+_PRIME = 2**31 - 1
+_prime_powers = [np.ones(1, np.uint32), np.ones(1, np.uint32)]
+
+
+def prime_hash(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Rabin-Karp hashes modulo the prime 2**31 - 1 of ``values[start:end]`` for all spans at once.
+
+    Values must be below the prime.  Sequences that ``rolling_hash`` takes for equal, as it does with
+    some regular ones of over a thousand values, are told apart here."""
+    for k, base in enumerate((48271, pow(48271, -1, _PRIME))):
+        while len(_prime_powers[k]) <= len(values):
+            known = _prime_powers[k].astype(np.uint64)
+            more = known * np.uint64(pow(base, len(known), _PRIME)) % np.uint64(_PRIME)
+            _prime_powers[k] = np.concatenate([known, more]).astype(np.uint32)
+    power, inverse = _prime_powers
+    terms = np.multiply(values, power[:len(values)], dtype=np.uint64)
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum((terms & np.uint64(_PRIME)) + (terms >> np.uint64(31)), out=sums[1:])
+    return (sums[ends] - sums[starts]) % np.uint64(_PRIME) * inverse[starts] % np.uint64(_PRIME)
+
+
 def word_spans(data: np.ndarray, offsets: np.ndarray, is_space: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of each word in a buffer of joined texts, and the number of the first
     word of each text (with the total at the end).

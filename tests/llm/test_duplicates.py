@@ -10,6 +10,7 @@ from creditflow.llm import near_dedup
 from creditflow.llm.exact_dedup import mark_duplicates
 from creditflow.llm.near_dedup import components, near_duplicates
 from creditflow.llm.passages import remove_repeats
+from creditflow.llm.words import prime_hash, rolling_hash
 from creditflow.sources.tables import read_table
 
 
@@ -166,3 +167,16 @@ def test_words_that_differ_by_a_nul(spark):
     rows = [(1, " ".join(words)), (2, " ".join(words[:5] + ["w5\0"] + words[6:])), (3, " ".join(words))]
     got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id: r.n_removed for r in got} == {1: 0, 2: 0, 3: 13}
+
+
+def test_long_regular_words_are_told_apart(spark):
+    # Made up: a Thue-Morse word and its complement have the same hash modulo 2**64 for any odd step.
+    one = "".join("ab"[i.bit_count() % 2] for i in range(2048))
+    two = one.translate(str.maketrans("ab", "ba"))
+    spans = np.array([0, 2048]), np.array([2048, 4096])
+    both = np.frombuffer((one + two).encode(), np.uint8)
+    assert len(set(rolling_hash(both, *spans))) == 1 and len(set(prime_hash(both, *spans))) == 2
+    start = " ".join(f"w{i}" for i in range(12))
+    rows = [(1, f"{start} {one}"), (2, f"{start} {two}"), (3, f"{start} {two}")]
+    got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.n_removed for r in got} == {1: 0, 2: 0, 3: 13}
