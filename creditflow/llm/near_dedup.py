@@ -93,7 +93,7 @@ def in_blocks(keyed: DataFrame) -> DataFrame:
                   .where("blocks > 1"), "large-buckets")
     others = F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("own"))
     return (
-        keyed.join(F.broadcast(large), ["way", "key"], "left")
+        keyed.join(large, ["way", "key"], "left")
         .withColumn("own", F.coalesce(F.pmod(F.xxhash64("print"), F.col("blocks")), F.lit(0)).cast("int"))
         .withColumn("other", F.explode(F.when(F.col("blocks").isNull(), F.array(F.lit(0))).otherwise(others)))
         .select("print", "id", "way", "key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
