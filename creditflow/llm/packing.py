@@ -91,7 +91,7 @@ def pack_documents(docs: DataFrame, capacities: Sequence[int] = (512, 1024, 2048
         .withColumn("piece", F.explode(F.sequence(F.lit(0), F.greatest(F.ceil(F.col("size") / most) - 1, F.lit(0)).cast("int"))))
         .withColumn("piece_start", F.col("piece").cast("long") * most)
         .withColumn("length", F.least(F.col("size") - F.col("piece_start"), F.lit(most)).cast("int"))
-        .withColumn("shard", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shards)))
+        .withColumn("shard", F.pmod(F.xxhash64("doc_id", "size", "piece"), F.lit(shards)))
         .drop("size")
     )
 
