@@ -20,6 +20,17 @@ from pyspark.sql import functions as F
 from creditflow.session import store
 
 KEY_RANGES = 4096
+RATES = (0.01, 0.03, 0.1, 0.3, 1.0)  # qualities for which key ranges are even
+
+
+def key_range(key: Column) -> Column:
+    """Range of a sampling key, from 0 to ``KEY_RANGES``, ascending with the key.
+
+    Keys of documents of one quality are distributed exponentially.  Ranges are even in the average of
+    these distributions over ``RATES``, so none gets more than 17 / ``KEY_RANGES`` of the documents of
+    any quality between the lowest and the highest rate."""
+    above = sum((F.exp(-key * F.lit(rate)) for rate in RATES[1:]), F.exp(-key * F.lit(RATES[0]))) / len(RATES)
+    return F.floor((1 - above) * KEY_RANGES).cast("int")
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, cap: float) -> DataFrame:
@@ -63,16 +74,19 @@ def mix_sources(docs: DataFrame, size: Column, quality: Column, weights: Sequenc
     document.  A document's draw depends on ``seed`` and its id alone, so reruns
     agree.  Documents of size 0 never change a sum; null sources form one source;
     rows repeating an id are separate documents with the same draw.  To tell these apart,
-    name a column that is unique as ``row_key``: it is returned too and settles their order.
+    name a column that is unique as ``row_key``: it is returned too, settles their order and
+    gives rows without an id draws of their own.
     """
     keys = [] if row_key is None else ["row_key"]
-    draw = (F.shiftrightunsigned(F.xxhash64(F.col(doc_id), F.lit(seed)), 11) + F.lit(0.5)) / F.lit(float(2**53))
-    # Key ranges of even width in exp(-key), which is uniform for quality 1.
-    key = -F.log(draw) / F.greatest(F.coalesce(quality, F.lit(0.0)), F.lit(0.01))
+    drawn = F.xxhash64(F.col(doc_id), F.lit(seed))
+    if row_key is not None:
+        drawn = F.when(F.col(doc_id).isNull(), F.xxhash64(F.col(row_key), F.lit(seed))).otherwise(drawn)
+    draw = (F.shiftrightunsigned(drawn, 11) + F.lit(0.5)) / F.lit(float(2**53))
+    key = -F.log(draw) / F.greatest(F.coalesce(quality, F.lit(0.0)), F.lit(RATES[0]))
     items = store(
         docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), size.cast("long").alias("size"),
                     key.alias("key"), *[F.col(row_key).alias(k) for k in keys])
-        .withColumn("range", F.floor((1 - F.exp(-F.col("key"))) * KEY_RANGES).cast("int")), "mix-items")
+        .withColumn("range", key_range(F.col("key"))), "mix-items")
     ranges = items.groupBy("source", "range").agg(F.sum("size").alias("range_size"))
     targets = source_targets(ranges.groupBy("source").agg(F.sum("range_size").alias("source_size")),
                              weights, share, cap)

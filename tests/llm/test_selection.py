@@ -1,12 +1,15 @@
+import math
+import struct
 from collections import defaultdict
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from creditflow.llm import queries
-from creditflow.llm.mixing import mix_sources, source_targets
+from creditflow.llm import packing, queries
+from creditflow.llm.mixing import KEY_RANGES, key_range, mix_sources, source_targets
 from creditflow.llm.packing import pack, pack_documents, sequence_cost
 from creditflow.llm.vector_search import top_matches
 from creditflow.llm.words import word_count
@@ -57,6 +60,37 @@ def test_mix(spark, odd_docs, no_docs, root):
     assert mix_sources(no_docs, word_count(F.col("text")), F.lit(None)).count() == 0
 
 
+def test_mix_takes_the_smallest_keys(spark):
+    rows = [(i, f"s{i % 3}", i % 11, [None, 0.0, 0.05, 0.4, 1.0][i % 5]) for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, words long, good double").repartition(5)
+    got = {r.doc_id: r.copies for r in mix_sources(docs, F.col("words"), F.col("good")).collect()}
+    sizes = {s: sum(n for _, t, n, _ in rows if t == s) for s in ("s0", "s1", "s2")}
+    for source, target in shared_targets(sizes).items():
+        keyed = []
+        for i, s, n, good in rows:
+            if s == source:
+                drawn = xxhash.xxh64_intdigest(struct.pack("<i", 17), xxhash.xxh64_intdigest(struct.pack("<q", i), 42))
+                keyed.append((-math.log(((drawn >> 11) + 0.5) / 2**53) / max(good or 0, 0.01), i, n))
+        epochs, before = int(target // sizes[source]), 0
+        for _, i, n in sorted(keyed):
+            assert n == 0 or got[i] == epochs + (0 < before + n / 2 <= target - epochs * sizes[source])
+            before += n
+
+
+@pytest.mark.parametrize("quality", [0.01, 0.02, 0.2, 1.0])
+def test_key_ranges_are_even_for_any_quality(spark, quality):
+    key = -F.log((F.col("id") + 0.5) / 100_000) / quality
+    sizes = spark.range(100_000).groupBy(key_range(key).alias("range")).count().agg(F.max("count"), F.max("range")).first()
+    assert sizes[0] <= 100_000 * 17 / KEY_RANGES + 1 and sizes[1] <= KEY_RANGES
+
+
+def test_rows_without_an_id_spread_over_shards(spark, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD", 100)
+    docs = spark.range(1000).select(F.lit(None).cast("long").alias("doc_id"), (F.col("id") + 1).alias("length"))
+    placed = pack_documents(docs).groupBy(F.shiftright("sequence_id", 24)).count().collect()
+    assert len(placed) == 10 and max(r["count"] for r in placed) < 200
+
+
 def test_pack_fits_and_wastes_little():
     lengths = np.random.default_rng(1).lognormal(6, 1.2, 4000).astype(int).clip(1, 8192)
     bins, starts, sizes = pack(lengths, (512, 1024, 2048, 4096, 8192), sequence_cost)
