@@ -32,16 +32,20 @@ GROUP_BYTES = 64 << 20  # text that one group of documents holds on average, at
 def packed(*columns: np.ndarray) -> bytes:
     """64-bit columns of one length, byte by byte position (which compresses small values).
 
-    The first column ascends and is kept as the steps between its values."""
-    columns = (np.diff(columns[0], prepend=np.uint64(0)), *columns[1:])
+    The first column ascends and is kept as the steps between its values, the others as what they
+    exceed their least value by: ids of documents that lie together take few bytes."""
+    least = np.array([c.min() for c in columns[1:]], np.uint64)
+    columns = (np.diff(columns[0], prepend=np.uint64(0)), *(c - low for c, low in zip(columns[1:], least)))
     planes = [np.ascontiguousarray(c.view(np.uint8).reshape(-1, 8).T).tobytes() for c in columns]
-    return zstandard.ZstdCompressor(level=1).compress(b"".join(planes))
+    return zstandard.ZstdCompressor(level=1).compress(b"".join([least.tobytes(), *planes]))
 
 
 def unpacked(data: bytes, columns: int) -> list[np.ndarray]:
-    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(columns, 8, -1)
+    data = zstandard.ZstdDecompressor().decompress(data)
+    least = np.frombuffer(data, np.uint64, columns - 1)
+    planes = np.frombuffer(data, np.uint8, offset=least.nbytes).reshape(columns, 8, -1)
     first, *others = (np.ascontiguousarray(p.T).view(np.uint64).reshape(-1) for p in planes)
-    return [np.cumsum(first, dtype=np.uint64), *others]
+    return [np.cumsum(first, dtype=np.uint64), *(c + low for c, low in zip(others, least))]
 
 
 class Windows(NamedTuple):
@@ -72,7 +76,10 @@ def marks(hashes: np.ndarray, checks: np.ndarray) -> np.ndarray:
 
 def _firsts(hashes: np.ndarray, checks: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Distinct windows and ids by hash, check, then id, and which of them have their window's smallest id."""
-    order = np.lexsort((ids, checks, hashes))
+    order = np.lexsort((ids, hashes))
+    same = hashes[order[1:]] == hashes[order[:-1]]
+    if (same & (checks[order[1:]] != checks[order[:-1]])).any():  # hardly ever, so the shorter sort comes first
+        order = np.lexsort((ids, checks, hashes))
     hashes, checks, ids = hashes[order], checks[order], ids[order]
     new = np.ones(len(hashes), bool)
     new[1:] = (hashes[1:] != hashes[:-1]) | (checks[1:] != checks[:-1])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from creditflow.llm import near_dedup
 from creditflow.llm.exact_dedup import mark_duplicates
 from creditflow.llm.near_dedup import components, near_duplicates
-from creditflow.llm.passages import remove_repeats
+from creditflow.llm.passages import packed, remove_repeats, unpacked
 from creditflow.llm.words import prime_hash, rolling_hash
 from creditflow.sources.tables import read_table
 
@@ -180,3 +180,8 @@ def test_long_regular_words_are_told_apart(spark):
     rows = [(1, f"{start} {one}"), (2, f"{start} {two}"), (3, f"{start} {two}")]
     got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id: r.n_removed for r in got} == {1: 0, 2: 0, 3: 13}
+
+
+def test_packed_columns_come_back():
+    columns = np.array([3, 3, 2**64 - 1], np.uint64), np.array([7, -5, 7]).view(np.uint64), np.array([9, 8, 2**40], np.uint64)
+    assert [c.tolist() for c in unpacked(packed(*columns), 3)] == [c.tolist() for c in columns]
