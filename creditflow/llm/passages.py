@@ -33,15 +33,17 @@ def packed(*columns: np.ndarray) -> bytes:
     """64-bit columns of one length, byte by byte position (which compresses small values).
 
     The first column ascends and is kept as the steps between its values, the others as what they
-    exceed their least value by: ids of documents that lie together take few bytes."""
+    exceed their least value by: ids of documents that lie together take few bytes.  Every byte
+    position is compressed by itself, as each has its own distribution."""
     least = np.array([c.min() for c in columns[1:]], np.uint64)
     columns = (np.diff(columns[0], prepend=np.uint64(0)), *(c - low for c, low in zip(columns[1:], least)))
-    planes = [np.ascontiguousarray(c.view(np.uint8).reshape(-1, 8).T).tobytes() for c in columns]
-    return zstandard.ZstdCompressor(level=1).compress(b"".join([least.tobytes(), *planes]))
+    planes = [plane.tobytes() for c in columns for plane in c.view(np.uint8).reshape(-1, 8).T]
+    compress = zstandard.ZstdCompressor(level=1).compress
+    return b"".join(map(compress, [least.tobytes(), *planes]))
 
 
 def unpacked(data: bytes, columns: int) -> list[np.ndarray]:
-    data = zstandard.ZstdDecompressor().decompress(data)
+    data = zstandard.ZstdDecompressor().stream_reader(data, read_across_frames=True).read()
     least = np.frombuffer(data, np.uint64, columns - 1)
     planes = np.frombuffer(data, np.uint8, offset=least.nbytes).reshape(columns, 8, -1)
     first, *others = (np.ascontiguousarray(p.T).view(np.uint64).reshape(-1) for p in planes)
@@ -52,7 +54,7 @@ class Windows(NamedTuple):
     """All windows of some texts."""
 
     hashes: np.ndarray
-    checks: np.ndarray  # 24 bits of a second, independent hash
+    checks: np.ndarray  # 20 bits of a second, independent hash
     text: np.ndarray  # number of the text that a window is in
     at: np.ndarray  # word that it starts at, counted over all texts
     word_starts: np.ndarray
@@ -65,13 +67,13 @@ def windows_of(data: np.ndarray, offsets: np.ndarray, window: int) -> Windows:
     text = np.repeat(np.arange(len(first) - 1), np.diff(first))
     at = np.arange(max(0, len(words) - window + 1))
     at = at[text[at] == text[at + window - 1]]
-    checks = prime_hash(word_checks, at, at + window) & np.uint64(2**24 - 1)
+    checks = prime_hash(word_checks, at, at + window) & np.uint64(2**20 - 1)
     return Windows(rolling_hash(words, at, at + window), checks, text[at], at, starts)
 
 
 def marks(hashes: np.ndarray, checks: np.ndarray) -> np.ndarray:
     """Both hashes in one number, which tells the windows of one document apart."""
-    return hashes ^ (checks << np.uint64(40))
+    return hashes ^ (checks << np.uint64(44))
 
 
 def _firsts(hashes: np.ndarray, checks: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -155,8 +157,8 @@ def remove_repeats(docs: DataFrame, window: int = 13, doc_id: str = "doc_id", te
     excluded), ``n_removed`` and ``kept_text`` (the other words, joined by one space).  Windows are
     judged on the input.  Null texts have no words; rows without an id take no part and keep
     all; rows repeating an id are not held against each other.  Two different windows are
-    taken for the same only if 88 bits of two independent hashes agree, which n windows are
-    expected to do n * n / 2**89 times: about once in 100 TB of text.
+    taken for the same only if 84 bits of two independent hashes agree, which n windows are
+    expected to do n * n / 2**85 times: a dozen times in 100 TB of text.
     """
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("binary").alias("text"))
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
