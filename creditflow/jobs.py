@@ -592,12 +592,13 @@ def lending_month_close(spark: SparkSession, root: str, period: int = PERIOD,
     The month's panel with provisions, write-offs, recoveries, PEN amounts and
     vintage is written into the history at ``history_path``, replacing that
     month only.  Loans that the history or the watch lists wrote off earlier
-    stay written off.
+    stay written off.  Only the first close computes the months before its own.
     """
     t = TableSource(spark, root)
     path = history_path or work_path(spark, f"lending_history-{uuid.uuid4().hex}")
-    rows = _lending.month_close(t.loans, t.fx_daily, t.watch_lists, _panel(t, _period_cut(period)),
-                                _months_store.read_months(spark, path), period)
+    history = _months_store.read_months(spark, path)
+    panel = _lending.closing_panel(t.loans, t.ledger, t.watch_lists, history, _period_cut(period))
+    rows = _lending.month_close(t.loans, t.fx_daily, t.watch_lists, panel, history, period)
     return _months_store.store_month(rows, path, period)
 
 

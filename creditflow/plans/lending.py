@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditflow.functions.common import MONEY, money, norm_text, zero_if_null
-from creditflow.functions.dates import add_periods, latest_cut_on_or_before, period_cut, period_of
+from creditflow.functions.dates import add_periods, latest_cut_on_or_before, period_of
 from creditflow.functions.finance import (LENDING_DPD_EDGES, TAPE_DPD_EDGES, WRITE_OFF_DPD,
                                           assign_band, provision_class, range_labels)
 from creditflow.operators.calendar import _date_lit, expand_active_months
@@ -27,7 +27,7 @@ from creditflow.plans.ledger import current_ledger
 DEFAULT_AS_OF = dt.date(2025, 12, 31)
 
 
-def lending_panel(loans: DataFrame, ledger: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+def lending_panel(loans: DataFrame, ledger: DataFrame, as_of=DEFAULT_AS_OF, since: dt.date | None = None) -> DataFrame:
     """One row per loan and month-end with payments to date, balance and DPD.
 
     * Cuts run from the disbursement month through the earlier of the finish
@@ -40,8 +40,12 @@ def lending_panel(loans: DataFrame, ledger: DataFrame, as_of=DEFAULT_AS_OF) -> D
       strictly before the cut, floored at 0; 0 in the finish month or when
       nothing is unpaid.  A payment made on the cut lowers the balance but the
       instalment still counts as unpaid that day.
+    * ``since`` leaves out the months before its own; the totals still count everything paid earlier.
     """
     as_of_c = _date_lit(as_of)
+    if since is not None:
+        start = F.col("disbursed_on")
+        loans = loans.withColumn("disbursed_on", F.when(start < F.lit(since), F.lit(since)).otherwise(start))
     lo = loans.select(
         "loan_id", "disbursed_on", "finished_on",
         period_of("disbursed_on").alias("_first"),
@@ -171,6 +175,33 @@ def write_off_recoveries(write_offs: DataFrame) -> DataFrame:
         monthly.cast(MONEY).alias("monthly_recovery"))
 
 
+def known_write_offs(loans: DataFrame, watch_lists: DataFrame, history: DataFrame | None, period: int) -> DataFrame:
+    """Loans listed as written off up to ``period``, or written off in an earlier month of ``history``, with the
+    first such month as ``known_period``."""
+    listed = (watch_lists.where((norm_text("list_type") == "write_off") & (F.col("period") <= period))
+              .groupBy("contract_id").agg(F.min("period").alias("known_period"))
+              .join(loans.select("loan_id", "contract_id"), "contract_id").select("loan_id", "known_period"))
+    if history is not None:
+        frozen = history.where((F.col("period") < period) & F.col("write_off_period").isNotNull())
+        listed = listed.unionByName(frozen.select("loan_id", F.col("write_off_period").alias("known_period")))
+    return listed.groupBy("loan_id").agg(F.min("known_period").alias("known_period"))
+
+
+def closing_panel(loans: DataFrame, ledger: DataFrame, watch_lists: DataFrame, history: DataFrame | None,
+                  cut: dt.date) -> DataFrame:
+    """Panel rows that the close of the month ending on ``cut`` needs.
+
+    The first close takes every month from the ledger.  Later ones take only their own from it; the earlier
+    months come from ``history``, as published, and only those of written-off loans matter to the new one."""
+    if history is None:
+        return lending_panel(loans, ledger, cut)
+    month = lending_panel(loans, ledger, cut, since=cut.replace(day=1))
+    period = cut.year * 100 + cut.month
+    lost = known_write_offs(loans, watch_lists, history, period).select("loan_id")
+    earlier = history.where(F.col("period") < period).join(lost, "loan_id", "left_semi")
+    return month.unionByName(earlier.select(month.columns))
+
+
 def month_close(loans: DataFrame, fx_daily: DataFrame, watch_lists: DataFrame, panel: DataFrame,
                 history: DataFrame | None, period: int) -> DataFrame:
     """Panel rows of a monthly close: provisions, write-offs and recoveries with PEN amounts and
@@ -179,13 +210,7 @@ def month_close(loans: DataFrame, fx_daily: DataFrame, watch_lists: DataFrame, p
     A loan listed as written off, or written off in an earlier month of ``history``, is so
     from that month even when today's ledger no longer shows it late.
     """
-    listed = (watch_lists.where((norm_text("list_type") == "write_off") & (F.col("period") <= period))
-              .groupBy("contract_id").agg(F.min("period").alias("known_period"))
-              .join(loans.select("loan_id", "contract_id"), "contract_id").select("loan_id", "known_period"))
-    if history is not None:
-        frozen = history.where((F.col("period") < period) & F.col("write_off_period").isNotNull())
-        listed = listed.unionByName(frozen.select("loan_id", F.col("write_off_period").alias("known_period")))
-    known = listed.groupBy("loan_id").agg(F.min("known_period").alias("known_period"))
+    known = known_write_offs(loans, watch_lists, history, period)
     lost = sticky_write_offs(lending_provisions(panel), known=known)
     recovered = write_off_recoveries(lost)
     started = F.col("disbursed_on")

@@ -70,6 +70,19 @@ def test_factoring_months_are_closed_unless_dates_are_missing(spark, root, tmp_p
     assert read_months(spark, path).where("period = 202507").count() == 0
 
 
+def test_closing_lending_months_one_by_one_equals_closing_them_at_once(spark, root, tmp_path):
+    for period in (202508, 202509, 202510, 202509):
+        by_month = jobs.lending_month_close(spark, root, period, str(tmp_path / "by-month"))
+        assert by_month.agg(F.max("period")).first()[0] == period
+    by_month = read_months(spark, str(tmp_path / "by-month"))
+    at_once = jobs.lending_month_close(spark, root, 202510, str(tmp_path / "at-once"))
+    shown = [c for c in at_once.columns if c != "write_off_period"]  # known in earlier months only if closed at once
+    assert by_month.count() == at_once.count() > 0 < at_once.where("written_off and period = 202510").count()
+    assert by_month.select(shown).exceptAll(at_once.select(shown)).count() == 0
+    last = "period = 202510"
+    assert by_month.where(last).exceptAll(at_once.where(last)).count() == 0
+
+
 def test_write_offs_of_the_history_and_the_lists_stay(spark):
     loans = spark.createDataFrame([(i, f"C{i}", "USD", "sme", False, D(2025, 1, 5)) for i in (1, 2, 3)],
                                   "loan_id long, contract_id string, currency string, loan_type string, "
