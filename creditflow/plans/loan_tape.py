@@ -153,16 +153,13 @@ def mortgage_panel(loans: DataFrame, ledger: DataFrame, fx_daily: DataFrame,
     each payment month's rate, rounded after summing; the balance is principal minus capital
     paid, in PEN at the month's own rate.
     """
-    from creditflow.operators.calendar import expand_active_months
     from creditflow.operators.fx import monthly_rates, to_pen, with_monthly_rate
-    from creditflow.operators.running import cumulative_at_cuts
+    from creditflow.operators.running import months_with_totals, running_steps
     lo = loans.where(norm_text("loan_type").isin(*loan_types)).select("loan_id", "currency", "principal", "disbursed_on")
     rates = monthly_rates(fx_daily)
     # Other loans leave before the ledger is shuffled.
     own = ledger.join(lo.select("loan_id"), "loan_id", "left_semi")
     finished = finished_loans(own, lo).select("loan_id", "finished_on_ledger")
-    months = expand_active_months(lo.join(finished, "loan_id", "left"), "disbursed_on", "finished_on_ledger",
-                                  _date_lit(as_of))
     paid = current_ledger(own, lo).where(F.col("paid_on").isNotNull()).select(
         "loan_id", "paid_on", "instalment_no", "capital_paid", "interest_paid", "scheduled_balance").join(
         lo.select("loan_id", "currency", "disbursed_on"), "loan_id")
@@ -173,9 +170,10 @@ def mortgage_panel(loans: DataFrame, ledger: DataFrame, fx_daily: DataFrame,
     events = paid.select("loan_id", period_of(F.greatest("paid_on", "disbursed_on")).alias("period"),
                          F.struct("paid_on", "instalment_no").alias("_order"), *amounts,
                          *[(F.col(c) * factor).alias(f"{c}_pen") for c in amounts])
-    p = cumulative_at_cuts(months, events, ["loan_id"], order="_order",
-                           sums=["capital_paid", "capital_paid_pen", "interest_paid", "interest_paid_pen"],
-                           latest=["scheduled_balance", "scheduled_balance_pen"])
+    sums, latest = ["capital_paid", "capital_paid_pen", "interest_paid", "interest_paid_pen"], ["scheduled_balance", "scheduled_balance_pen"]
+    steps = running_steps(events, ["loan_id"], sums, latest, "_order")
+    p = months_with_totals(lo.join(finished, "loan_id", "left").join(steps, "loan_id", "left"), "disbursed_on", "finished_on_ledger",
+                           _date_lit(as_of), sums, latest)
     p = with_monthly_rate(p, "period", rates, "_rate")
     p = p.withColumn("balance", F.greatest(F.col("principal") - F.col("capital_paid"), F.lit(0)).cast(MONEY))
     closed = F.coalesce(F.col("period") == period_of("finished_on_ledger"), F.lit(False))

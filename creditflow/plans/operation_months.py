@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from creditflow.functions.common import MONEY, norm_text
 from creditflow.functions.dates import local_date, period_of
 from creditflow.operators.calendar import _date_lit, expand_active_months
-from creditflow.operators.running import cumulative_at_cuts
+from creditflow.operators.running import months_with_totals, running_steps
 from creditflow.plans import factoring_panel
 from creditflow.plans.factoring import (crm_only_deals, decompose_payments, financed_amount, live_requests,
                                         parents_of_live, with_disbursement_date)
@@ -32,15 +32,12 @@ def platform_months(requests: DataFrame, deals: DataFrame, headers: DataFrame, p
     header = headers.select("header_id", "code", (norm_text("status") == "finished").alias("_finished"))
     paid = (decompose_payments(payments).select("header_id", "paid_on", "capital").join(header, "header_id")
             .join(ops.select("code", "disbursed_on"), "code").where(F.col("paid_on") >= F.col("disbursed_on"))
-            .groupBy("code", period_of("paid_on").alias("period"))
-            .agg(F.sum("capital").alias("capital_paid"), F.max("paid_on").alias("_last"),
-                 F.max("_finished").alias("_finished")))
-    ends = paid.groupBy("code").agg(F.max("_last").alias("_last"), F.max("_finished").alias("_finished"))
-    ops = ops.join(ends, "code", "left").withColumn("_closed_on", F.when(F.col("_finished"), F.col("_last")))
-    months = expand_active_months(ops.withColumn("_closed_period", period_of("_closed_on")),
-                                  "disbursed_on", "_closed_on", _date_lit(as_of))
-    months = cumulative_at_cuts(months, paid, ["code"], sums=["capital_paid"])
-    return factoring_panel.operation_status(months, watch_lists).select(
+            .select("code", period_of("paid_on").alias("period"), F.col("capital").alias("capital_paid"), "paid_on", "_finished"))
+    ops = ops.join(running_steps(paid, ["code"], sums=["capital_paid"], maxima=["paid_on", "_finished"]), "code", "left")
+    ops = ops.withColumn("_closed_on", F.when(F.col("_finished"), F.col("paid_on")))
+    ops = factoring_panel.with_listed_periods(ops.withColumn("_closed_period", period_of("_closed_on")), watch_lists)
+    months = months_with_totals(ops, "disbursed_on", "_closed_on", _date_lit(as_of), sums=["capital_paid"])
+    return factoring_panel.operation_status(months).select(
         "code", "period", "cut", "status", "currency", "executive", "due_date",
         "financed", F.col("capital_paid").cast(MONEY).alias("capital_paid"))
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from creditflow.functions.numbers import parse_amount, parse_rate_percent
 from creditflow.operators import relational as rel
+from creditflow.operators.running import months_with_totals, running_steps
 from creditflow.operators.windows import keep_extreme_ties, keep_one_per_key, restate_latest
 from creditflow.plans.quality import check_duplicate_keys, check_required
 from creditflow.sources.tables import define_view, extract_documents
@@ -50,3 +51,18 @@ def test_views_and_documents(spark):
     out = extract_documents(docs, "doc", {"code": ("$.code", "string"), "d": ("$.d['$date']", "epoch_ms")}).collect()
     assert out[0].code == "A" and out[0].d == dt.datetime(2023, 11, 14, 22, 13, 20)
     assert out[1].code is None and out[1].d is None
+
+
+def test_months_are_generated_after_all_sorting(spark):
+    """An operation's months carry the totals to date, and no shuffle, sort or join has to hold them."""
+    day = dt.date
+    ops = spark.createDataFrame([("A", day(2024, 1, 9), None), ("B", day(2024, 3, 1), day(2024, 3, 5))], "k string, start date, stop date")
+    paid = spark.createDataFrame([("A", 202402, 1, 5, 9), ("A", 202402, 2, 7, None), ("A", 202404, 3, None, 4)],
+                                 "k string, period int, seq int, amount int, left int")
+    steps = running_steps(paid, ["k"], ["amount"], ["left"], "seq", ["seq"])
+    months = months_with_totals(ops.join(steps, "k", "left"), "start", "stop", day(2024, 4, 30), ["amount"], ["left"])
+    assert sorted((r.k, r.period, r.amount, r.left, r.seq) for r in months.collect()) == [
+        ("A", 202401, 0, None, 3), ("A", 202402, 12, None, 3), ("A", 202403, 12, None, 3), ("A", 202404, 12, 4, 3), ("B", 202403, 0, None, None)]
+    plan = months._jdf.queryExecution().optimizedPlan().toString()
+    above = plan[:plan.index("Generate explode")]
+    assert not any(step in above for step in ("Join", "Window", "Sort", "Aggregate"))
