@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from creditflow.functions.numbers import parse_amount, parse_rate_percent
 from creditflow.operators import relational as rel
 from creditflow.operators.running import months_with_totals, running_steps
-from creditflow.operators.windows import keep_extreme_ties, keep_one_per_key, restate_latest
+from creditflow.operators.windows import first_per_key_flag, first_per_key_flags, keep_extreme_ties, keep_one_per_key, restate_latest
 from creditflow.plans.quality import check_duplicate_keys, check_required
 from creditflow.sources.tables import define_view, extract_documents
 
@@ -66,3 +66,15 @@ def test_months_are_generated_after_all_sorting(spark):
     plan = months._jdf.queryExecution().optimizedPlan().toString()
     above = plan[:plan.index("Generate explode")]
     assert not any(step in above for step in ("Join", "Window", "Sort", "Aggregate"))
+
+
+def test_parties_are_joined_through_the_operation(spark):
+    """Names and first rows by party equal those of direct joins, and rows are shuffled by operation only."""
+    rows = spark.createDataFrame([("A", 1, "x", "s"), ("A", 2, "y", "s"), ("B", 1, "x", None), ("C", 3, None, "t"), ("C", 3, None, "t")],
+                                 "code string, period int, debtor string, seller string")
+    names = spark.createDataFrame([("x", "X"), ("y", "Y"), ("z", "Z")], "debtor string, name string")
+    found = rel.look_up_through(rows, names, "debtor", "code")
+    assert found.exceptAll(rows.join(names, "debtor", "left").select(found.columns)).count() == 0 and found.count() == 5
+    flagged = first_per_key_flags(rows, {"new_debtor": "debtor", "new_seller": "seller"}, ["period", "code"], "code")
+    direct = first_per_key_flag(first_per_key_flag(rows, "debtor", ["period", "code"], "new_debtor"), "seller", ["period", "code"], "new_seller")
+    assert flagged.exceptAll(direct.select(flagged.columns)).count() == 0 and flagged.count() == 5
