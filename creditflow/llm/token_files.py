@@ -11,11 +11,12 @@ from __future__ import annotations
 import re
 import zlib
 from array import array
+from codecs import charmap_decode
 from collections.abc import Iterator
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,61 +28,71 @@ FORMAT = {
     "parquet.page.row.count.limit": "1000",
 }
 CACHED = 400_000  # pieces of text whose ids a worker remembers, twice
+LONGEST = 64  # bytes of a piece worth remembering
 # Byte-level models name a byte by its Latin-1 character if that is visible, others by the characters from U+0100 on.
-_VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-_BYTE_NAMES = {b: 0x100 + i for i, b in enumerate(b for b in range(256) if b not in _VISIBLE)}
-_RARE_SPACE = re.compile(r"[^\S \n]")
+_HIDDEN = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_NAMES = "".join(chr(0x100 + _HIDDEN.index(b) if b in _HIDDEN else b) for b in range(256))
+# White space in UTF-8, and a word: a line end or none, letters after a space or none, the rest from an ASCII sign or digit on.
+_SPACE = rb"[\t-\r ]|\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80"
+_WORD = re.compile(r"(\n?)( ?([^\W\d_]+))([!-@\[-`{-~].*)?", re.DOTALL)
+_CUT = b"\xff"  # never part of UTF-8
 _encoders: dict[str, Encoder] = {}
 
 
-class Encoder:
+class Encoder(dict):
     """Ids of texts from a byte-level BPE tokenizer file of the tokenizers library.
 
-    Such a tokenizer never joins across a single space or line end between two words, nor a
-    letter with a stop or comma after it or a line end before it.  Texts are cut there, and ids of pieces
-    seen before are reused; other texts are encoded whole."""
+    Such a tokenizer never joins white space to what stands before it, nor a letter to a sign or digit
+    after it.  Texts are cut there, and each different piece is encoded once: this dictionary holds the ids
+    of pieces seen before, as little-endian unsigned 32-bit integers."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
-        self.marks = {m: array("I", self.tokenizer.encode(m, add_special_tokens=False).ids).tobytes() for m in ("", "\n", ".", ",")}
-        self.known: dict[str, bytes] = {}
-        self.before: dict[str, bytes] = {}
-
-    def word(self, word: str) -> bytes:
-        """Ids of letters, after a space or none.  No rule of such a tokenizer cuts them, so its model takes them directly."""
-        return array("I", [t.id for t in self.model.tokenize(word.encode().decode("latin-1").translate(_BYTE_NAMES))]).tobytes()
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers."""
-        known, before = self.known, self.before
-        split = [[] if any(run in t for run in ("  ", " \n", "\n ", "\n\n", "\0")) else t.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
-                 for t in texts]
-        new = set().union(*split).difference(known)
-        for piece in [p for p in new if p in before]:
-            known[piece] = before[piece]
-            new.remove(piece)
-        other = []
-        for piece in new:
-            line, stop = piece[:1] == "\n", piece[-1:] in (".", ",")
-            word = piece[line:len(piece) - stop]
-            if word.removeprefix(" ").isalpha():
-                ids = known.get(word) or self.word(word)
-                known[piece] = self.marks["\n" * line] + ids + self.marks[piece[-1:] * stop] if line or stop else ids
-            else:
-                other.append(piece)
-        odd = {p for p in other if _RARE_SPACE.search(p)}
-        for part in batched(set(other) - odd, 10_000):
-            for piece, code in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                known[piece] = array("I", code.ids).tobytes()
-        out = [b"".join(map(known.__getitem__, pieces)) if pieces and not (odd and odd.intersection(pieces))
-               else array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-               for text, pieces in zip(texts, split)]
-        if len(known) > CACHED:
-            self.known, self.before = {}, known
-        return out
+        self.before: dict[bytes, bytes] = {}
+
+    def __missing__(self, piece: bytes) -> bytes:
+        ids = self.before.get(piece) or self.new(piece)
+        if len(piece) <= LONGEST:
+            self[piece] = ids
+        return ids
+
+    def new(self, piece: bytes) -> bytes:
+        if not piece.removeprefix(b" ").isalpha():  # true of ASCII letters only
+            text = piece.decode()
+            word = _WORD.fullmatch(text)
+            if not word or not word[3].isalpha():
+                return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+            if word[1] or word[4]:
+                return b"".join([self[part.encode()] for part in word.group(1, 2, 4) if part])
+        # No rule of such a tokenizer cuts letters, so its model takes them directly.
+        return array("I", [t.id for t in self.model.tokenize(charmap_decode(piece, "strict", _BYTE_NAMES)[0])]).tobytes()
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """Ids of each text; a null counts as empty, and bytes that are not UTF-8 raise an error."""
+        texts.validate(full=True)
+        cut = texts.cast(pa.binary()).fill_null(b"")
+        for space in (b" ", b"\n"):
+            cut = pc.replace_substring(cut, space, _CUT + space)
+        # A run of white space stays whole, as its length matters.
+        pieces = pc.split_pattern(pc.replace_substring_regex(cut, b"(" + _SPACE + b")" + _CUT, rb"\1"), _CUT)
+        coded = pieces.values.dictionary_encode()
+        ids = [self[piece] for piece in coded.dictionary.to_numpy(zero_copy_only=False)]
+        if len(self) > CACHED:
+            self.before = dict(self)
+            self.clear()
+        found = id_lists(ids).take(coded.indices)
+        return pa.ListArray.from_arrays(found.offsets.take(pieces.offsets), found.values)
+
+
+def id_lists(ids: list[bytes]) -> pa.ListArray:
+    """Ids in bytes as an array of lists."""
+    offsets = np.cumsum([0, *map(len, ids)]) // 4
+    values = pa.Array.from_buffers(pa.int32(), int(offsets[-1]), [None, pa.py_buffer(b"".join(ids))])
+    return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), values)
 
 
 def encoder(path: str) -> Encoder:
@@ -101,16 +112,16 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, end = encoder(tokenizer), np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            for at in range(0, len(batch), 512):
-                part = batch.slice(at, 512)
-                ids = [x + end for x in own.encode([t or "" for t in part["text"].to_pylist()])]
-                offsets = np.cumsum([0, *map(len, ids)]) // 4
-                values = pa.Array.from_buffers(pa.int32(), int(offsets[-1]), [None, pa.py_buffer(b"".join(ids))])
+            for at in range(0, len(batch), 1024):
+                part = batch.slice(at, 1024)
+                ids = encoder(tokenizer).encode(part["text"])
+                ends = ids.offsets.to_numpy()
+                offsets = ends + np.arange(len(ends), dtype=np.int32)
+                values = pa.array(np.insert(ids.values.to_numpy(), ends[1:], end_id))
                 yield pa.record_batch({
-                    "doc_id": part["doc_id"], "part": part["part"], "n_tokens": pa.array(np.diff(offsets).astype(np.int32)),
-                    "tokens": pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), values)})
+                    "doc_id": part["doc_id"], "part": part["part"], "n_tokens": pa.array(np.diff(offsets)),
+                    "tokens": pa.ListArray.from_arrays(pa.array(offsets), values)})
 
     kind = dict(docs.dtypes)[doc_id]
     (

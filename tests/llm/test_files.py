@@ -5,7 +5,9 @@ import os
 import struct
 import zipfile
 import zlib
+from itertools import product
 
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from creditflow.llm import token_files, web_archive
@@ -40,6 +42,20 @@ def test_tokens_of_repeated_ids(spark):
     assert sorted(r.start for r in token_files.token_index(spark, folder).collect()) == [0, 2, 5]
 
 
+def test_ids_equal_those_of_whole_texts():
+    parts = [" ", "\n", "\t", "\u00a0", "\u3000", "\0", "\x1c", "a", "\u00e9", "\u1c89", "\u00b2", "7", ",", "'s", "<|endoftext|>"]
+    texts = ["".join(p) for p in product(parts, repeat=4)] + ["a   b", "a \n \n b", "x" * 100 + "  ", ""]
+    whole = Tokenizer.from_file(TOKENIZER).encode_batch(texts, add_special_tokens=False)
+    assert token_files.Encoder(TOKENIZER).encode(pa.array(texts)).to_pylist() == [t.ids for t in whole]
+
+
+def test_known_pieces_are_not_encoded_again():
+    encoder, text = token_files.Encoder(TOKENIZER), "One  two,\n\nthree!"
+    ids = encoder.encode(pa.array([text, None])).to_pylist()
+    encoder.tokenizer = encoder.model = None
+    assert encoder.encode(pa.array([text, None], pa.large_string())).to_pylist() == ids
+
+
 def archived(spark, pages):
     packages = web_archive.write_archives(web_archive.mark_revisits(pages), scratch_path(spark, "archives"))
     return packages, web_archive.read_archives(packages).collect()
