op5_nearest_vectors: score many queries at once and read each vector once

Symptom: the vector search used about 1,400 task seconds per GB of input, nearly all of it in Python.
Evidence: on 0.02 GB, 1097 of 1434 s a GB were Python CPU, where every query picked its remaining candidates out of the matrix again for each block of dimensions; in the plan the vector expression was evaluated three times per row, twice of these in filters.
Fix: the branch and bound now adds up a block of dimensions for 64 queries with one matrix product and drops candidates that are out of reach for all of them, in single precision where integers stay exact. Odd vectors are sorted out in the search itself, blocks of queries and candidates are closer in size, so fewer copies are sent, and ids above 2**53 are no longer rounded.
Effect: at 0.6 GB of input CPU 189 -> 125 s, shuffle 0.07 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.05 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 68 -> 70 MB; at 6 GB of input CPU 5880 -> 754 s, shuffle 6.12 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.52 GB, longest task 73 -> 23 s, peak JVM execution memory of a task 294 -> 377 MB; with hot keys, at 0.6 GB of input CPU 186 -> 114 s, shuffle 0.05 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.05 GB, longest task 10 -> 3 s, peak JVM execution memory of a task 68 -> 70 MB.

@@ -1,9 +1,9 @@
 """Exact nearest vectors by inner product, with branch and bound over blocks of dimensions.
 
-Candidates are kept dimension by dimension.  A query adds up one block of dimensions
-after another; what the remaining dimensions can still add lies between minus and plus the
-product of the two remaining lengths.  Candidates whose best case is below the worst
-case of the k-th best are dropped, and the others move together.
+Candidates are kept dimension by dimension.  Queries add up one block of dimensions
+after another, many at a time; what the remaining dimensions can still add is at most the
+product of the two remaining lengths.  Candidates whose best case is, for all these queries,
+below a score that ``k`` candidates reach are dropped, and the others move together.
 
 Queries and candidates meet in pairs of blocks, so that no task holds all of either.
 """
@@ -15,27 +15,42 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-QUERY_BLOCK, CANDIDATE_BLOCK, DIMENSIONS = 1024, 16_384, 16
+QUERY_BLOCK, CANDIDATE_BLOCK, DIMENSIONS = 4096, 12_288, 16
+QUERIES_TOGETHER, CANDIDATES_TOGETHER = 64, 2048
 
 
-def best_candidates(query: np.ndarray, candidates: np.ndarray, rest: np.ndarray, ids: np.ndarray,
-                    own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and scores of the ``k`` best of ``candidates`` (one row per dimension), ties to smaller ids.
+def rest_lengths(columns: np.ndarray) -> np.ndarray:
+    """Length of each vector (a column) over every block of dimensions and the blocks after it."""
+    squares = np.add.reduceat(columns**2, np.arange(0, len(columns), DIMENSIONS), axis=0)
+    return np.sqrt(np.cumsum(squares[::-1], axis=0, dtype=float)[::-1])
 
-    ``rest[b]`` is each candidate's length over block ``b`` and the blocks after it."""
-    alive = np.flatnonzero(ids != own)
-    score = np.zeros(len(alive))
-    for b, start in enumerate(range(0, len(query), DIMENSIONS)):
-        part = candidates[start:start + DIMENSIONS]
-        score += query[start:start + DIMENSIONS] @ (part if len(alive) == part.shape[1] else part[:, alive])
-        if start + DIMENSIONS < len(query) and len(alive) > k:
-            reach = rest[b + 1][alive] * np.linalg.norm(query[start + DIMENSIONS:])
-            reach += 1e-9 * np.abs(reach) + 1e-6  # rounding
-            least = np.partition(score - reach, len(alive) - k)[len(alive) - k]
-            stay = score + reach >= least
-            alive, score = alive[stay], score[stay]
-    order = np.lexsort((ids[alive], -score))[:k]
-    return ids[alive][order], score[order]
+
+def best_candidates(queries: np.ndarray, own: np.ndarray, candidates: np.ndarray, rest: np.ndarray,
+                    ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query ids, ids and scores of the ``k`` best of ``candidates`` (one row per dimension) for each of
+    ``queries``, ties to smaller ids.  ``own`` has the queries' ids, ``rest`` the candidates' ``rest_lengths``."""
+    first = queries @ candidates[:, :CANDIDATES_TOGETHER]
+    first[own[:, None] == ids[:CANDIDATES_TOGETHER]] = -np.inf
+    least = np.partition(first, -k)[:, [-k]] if first.shape[1] >= k else -np.inf  # k candidates reach it
+    reach = rest_lengths(queries.T).max(axis=1) * (1 + 1e-9)  # rounding
+    found = []
+    for start in range(0, len(ids), CANDIDATES_TOGETHER):
+        alive, score = np.arange(start, min(start + CANDIDATES_TOGETHER, len(ids))), 0
+        for b in range(len(rest)):
+            if b:
+                gone = (score - least).max(axis=0) + reach[b] * rest[b][alive] < -1e-6
+                if gone.any():
+                    alive, score = alive[~gone], score[:, ~gone]
+            block = slice(b * DIMENSIONS, (b + 1) * DIMENSIONS)
+            score = score + queries[:, block] @ candidates[block, alive]
+        query, place = np.nonzero(score >= least)
+        found.append((query, ids[alive[place]], score[query, place]))
+    query, near, score = (np.concatenate(part) for part in zip(*found))
+    order = np.lexsort((near, -score, query))
+    order = order[near[order] != own[query[order]]]
+    query, near, score = query[order], near[order], score[order]
+    best = np.arange(len(query)) - np.searchsorted(query, query) < k
+    return own[query[best]], near[best], score[best].astype(np.int64)
 
 
 def top_matches(vectors: DataFrame, is_query: Column, k: int = 20,
@@ -48,32 +63,35 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 20,
     Vectors are compared with those of their own length.  Rows that repeat an id are one another's
     own row and can each be a match.
     """
-    finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
-    valid = (vectors.where(F.col(vec_id).isNotNull() & (F.size(vector) > 0) & finite)
+    keyed = (vectors.where(F.col(vec_id).isNotNull())
              .select(F.col(vec_id).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("v"),
                      F.coalesce(is_query, F.lit(False)).alias("asks")))
-    rows = vectors.count()
-    queries = max(1, -(-valid.where("asks").count() // QUERY_BLOCK))
+    rows, asking = vectors.agg(F.count("*"), F.count_if(is_query)).first()
+    queries = max(1, -(-asking // QUERY_BLOCK))
     blocks = max(1, -(-rows // CANDIDATE_BLOCK))
 
     def meet(side: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
         return (side.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(own_blocks)).cast("int"))
                 .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1)))))
 
-    pairs = (meet(valid.where("asks"), "q", queries, "c", blocks)
-             .unionByName(meet(valid.withColumn("asks", F.lit(False)), "c", blocks, "q", queries)))
+    pairs = (meet(keyed.where("asks"), "q", queries, "c", blocks)
+             .unionByName(meet(keyed.withColumn("asks", F.lit(False)), "c", blocks, "q", queries)))
 
     def search(table: pa.Table) -> pa.Table:
         asks, ids = table["asks"].to_numpy(), table["id"].to_numpy()
-        data = table["v"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
-        columns, known = np.ascontiguousarray(data[~asks].T), ids[~asks]
-        squares = np.add.reduceat(columns**2, np.arange(0, len(columns), DIMENSIONS), axis=0)
-        rest = np.sqrt(np.cumsum(squares[::-1], axis=0)[::-1])
-        found = [(q, *best_candidates(v, columns, rest, known, q, k)) for q, v in zip(ids[asks], data[asks])] if len(known) else []
-        return pa.table({
-            "query_id": pa.array(np.concatenate([[], *(np.full(len(i), q) for q, i, _ in found)]).astype(np.int64)),
-            "vec_id": pa.array(np.concatenate([[], *(i for _, i, _ in found)]).astype(np.int64)),
-            "score": pa.array(np.concatenate([[], *(s for *_, s in found)]).astype(np.int64))})
+        data = table["v"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(ids), -1)
+        usable = np.isfinite(data).all(axis=1) & (data.shape[1] > 0)  # null components are read as NaN
+        asks, ids, data = asks[usable], ids[usable], data[usable]
+        found = [(np.zeros(0, np.int64),) * 3]
+        if asks.any() and not asks.all():
+            if (data == np.rint(data)).all() and (data**2).sum(axis=1).max() < 2**24:
+                data = data.astype(np.float32)  # adds up such integers exactly
+            own, queries, known, columns = ids[asks], data[asks], ids[~asks], np.ascontiguousarray(data[~asks].T)
+            rest = rest_lengths(columns)
+            for start in range(0, len(own), QUERIES_TOGETHER):
+                some = slice(start, start + QUERIES_TOGETHER)
+                found.append(best_candidates(queries[some], own[some], columns, rest, known, k))
+        return pa.table(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)))))
 
     matches = (pairs.withColumn("size", F.size("v")).groupBy("q", "c", "size")
                .applyInArrow(search, "query_id long, vec_id long, score long"))

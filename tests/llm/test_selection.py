@@ -8,7 +8,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from creditflow.llm import packing, queries
+from creditflow.llm import packing, queries, vector_search
 from creditflow.llm.mixing import KEY_RANGES, key_range, mix_sources, source_targets
 from creditflow.llm.packing import pack, pack_documents, sequence_cost
 from creditflow.llm.vector_search import top_matches
@@ -142,6 +142,27 @@ def test_bounds_drop_nothing_over_many_dimensions(spark):
     assert {tuple(r) for r in top_matches(docs, F.col("vec_id") % 20 == 0).collect()} == best_by_definition(rows)
 
 
+@pytest.mark.parametrize("kind", [np.float32, np.float64])
+def test_queries_searched_together_find_their_own_best(monkeypatch, kind):
+    monkeypatch.setattr(vector_search, "CANDIDATES_TOGETHER", 32)
+    values = (np.random.default_rng(5).normal(0, 20, (300, 50)) * 0.9 ** np.arange(50)).round().astype(kind)
+    values[::7] = values[0]  # a common vector
+    ids = np.arange(300) // 2 * 3 + 2**60  # each id twice
+    columns = np.ascontiguousarray(values.T)
+    for k in (5, 40, 400):
+        found = vector_search.best_candidates(values[:40], ids[:40], columns, vector_search.rest_lengths(columns), ids, k)
+        assert list(zip(*(part.tolist() for part in found))) == [
+            (own, i, -s) for own, v in zip(ids[:40].tolist(), values)
+            for s, i in sorted((-int(v @ w), i) for i, w in zip(ids.tolist(), values) if i != own)[:k]]
+
+
+def test_matches_keep_ids_too_long_for_a_double(spark):
+    rows = [(2**60 + i, [float(i), 1.0]) for i in range(4)] + [(2**60 + 1, [1.0, 1.0]), (2**60 + 9, None), (2**60 + 10, [None, 1.0])]
+    found = top_matches(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 2**60 + 3, k=3)
+    assert [tuple(r) for r in found.orderBy("rank").collect()] == [
+        (2**60 + 3, 1, 2**60 + 2, 7), (2**60 + 3, 2, 2**60 + 1, 4), (2**60 + 3, 3, 2**60 + 1, 4)]
+
+
 def test_pipeline(spark, root, odd_docs, no_docs, tmp_path):
     docs = read_table(spark, root, "documents")
     placed = corpus_pipeline.run(spark, root)
