@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from creditflow import jobs
 from creditflow.functions.finance import accrue_interest, implied_days
 from creditflow.functions.numbers import parse_cash_amount, parse_rate
 from creditflow.functions.parsing import parse_date_text
@@ -16,6 +17,7 @@ from creditflow.operators.running import asof_carry
 from creditflow.operators.windows import allocate_pro_rata
 from creditflow.plans import factoring_panel as fp
 from creditflow.plans import lending, ledger as led, reports, snapshots
+from creditflow.sources.tables import TableSource
 
 D = dt.date
 LEDGER_SCHEMA = ("loan_id bigint, instalment_no int, loaded_at timestamp, due_on date, paid_on date, "
@@ -127,6 +129,21 @@ def test_unified_panel_drops_offline_duplicates_only(spark):
     assert sum(r.new_debtors for r in u.collect()) == 1
 
 
+def test_offline_operations_found_elsewhere_are_dropped_before_their_months(spark, root):
+    t = TableSource(spark, root)
+    deals = t.deals.withColumn("auction_code", F.concat(F.lit(" "), "auction_code"))
+    panel = fp.offline_panel(deals, t.watch_lists, t.fx_daily).select("code", "period", "balance")
+    given = panel.select("code").distinct().orderBy("code").limit(5).union(spark.createDataFrame([(None,)], "code string"))
+    codes = {r.code for r in given.collect()}
+    left = fp.offline_panel(deals, t.watch_lists, t.fx_daily, elsewhere=given).select(panel.columns)
+    assert len(codes) == 6 and sorted(left.collect()) == sorted(r for r in panel.collect() if r.code not in codes)
+
+
+def test_portfolio_at_risk_neither_shuffles_nor_sorts_operation_months(spark, root):
+    plan = jobs.par_columns(spark, root)._jdf.queryExecution().executedPlan().toString()
+    assert "Scan parquet" in plan and "Exchange" not in plan and "Sort" not in plan
+
+
 def test_close_restates_names_and_keeps_amounts(spark):
     schema = ("code string, channel string, period int, disbursed_on date, debtor_tax_id string, "
               "debtor_name string, seller_tax_id string, seller_name string, term_days int, "
