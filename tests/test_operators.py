@@ -68,6 +68,22 @@ def test_months_are_generated_after_all_sorting(spark):
     assert not any(step in above for step in ("Join", "Window", "Sort", "Aggregate"))
 
 
+def test_entries_generate_the_months_they_are_valid_for(spark):
+    """Totals to date equal those by definition, whatever lies between start, stop and events; no month searches the entries."""
+    day = dt.date
+    dates = [None, day(2023, 12, 31), day(2024, 2, 1), day(2024, 2, 29), day(2024, 5, 7)]
+    ops = [(f"{i}{j}{n}", a, b) for i, a in enumerate(dates) for j, b in enumerate(dates) for n in range(4)]
+    paid = [(k, p, p % 7 + 1) for k, *_ in ops for p in (202311, 202402, 202402, 202404, 202406)[:int(k[2]) * 2]]
+    steps = running_steps(spark.createDataFrame(paid, "k string, period int, amount int"), ["k"], ["amount"])
+    months = months_with_totals(spark.createDataFrame(ops, "k string, start date, stop date").join(steps, "k", "left"),
+                                "start", "stop", day(2024, 4, 30), ["amount"])
+    spine = [202311, 202312, 202401, 202402, 202403, 202404]
+    assert sorted((r.k, r.period, r.amount) for r in months.collect()) == sorted(
+        (k, p, sum(x for key, q, x in paid if key == k and q <= p)) for k, a, b in ops if a for p in spine
+        if a.year * 100 + a.month <= p and (b is None or p <= b.year * 100 + b.month))
+    assert "filter(_steps" not in months._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_parties_are_joined_through_the_operation(spark):
     """Names and first rows by party equal those of direct joins, and rows are shuffled by operation only."""
     rows = spark.createDataFrame([("A", 1, "x", "s"), ("A", 2, "y", "s"), ("B", 1, "x", None), ("C", 3, None, "t"), ("C", 3, None, "t")],
